@@ -1,0 +1,22 @@
+"""Size-checked broadcast of dimension tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimensions here (cohort, aliases, bridge, renames) hold tens of rows; the bound leaves
+# room for a whole package index while keeping the broadcast well under executor memory.
+DEFAULT_BROADCAST_ROWS = 200_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only after proving it has at most ``max_rows`` rows.
+
+    The check is a bounded count (``limit(max_rows + 1)``), so it stops early on a big
+    input.  Beyond the bound the frame is returned unchanged and Spark chooses a
+    shuffle join instead.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
