@@ -9,14 +9,26 @@ from pyspark.sql import functions as F
 # room for a whole package index while keeping the broadcast well under executor memory.
 DEFAULT_BROADCAST_ROWS = 200_000
 
+# Outcome of earlier checks, by the plan's semantic hash and the bound: a dimension
+# used by several joins of one job is counted once.
+_checked: dict[tuple[int, int], bool] = {}
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (a bounded count that stops early)."""
+    key = (df.semanticHash(), max_rows)
+    if key not in _checked:
+        _checked[key] = df.limit(max_rows + 1).count() <= max_rows
+    return _checked[key]
+
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only after proving it has at most ``max_rows`` rows.
 
-    The check is a bounded count (``limit(max_rows + 1)``), so it stops early on a big
-    input.  Beyond the bound the frame is returned unchanged and Spark chooses a
-    shuffle join instead.
+    Beyond the bound the frame is returned unchanged and Spark plans a shuffle join,
+    so a dimension that outgrows executor memory degrades to a slower plan instead of
+    failing.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if fits_broadcast(df, max_rows):
         return F.broadcast(df)
     return df

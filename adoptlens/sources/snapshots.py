@@ -12,15 +12,12 @@ columns are bound by header name.
 
 from __future__ import annotations
 
-import csv
-import io
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from adoptlens.sources import csv_records
+
 SNAPSHOT_FILE = "top-packages-30d.min.json"
 
 # Document status values.
@@ -88,7 +85,7 @@ def explode_entries(documents: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- ranking CSV files
 
-RANKING_FIELDS = ["rank", "item", "repo_name", "repo_url", "stars", "language", "description"]
+RANKING_FIELDS = csv_records.RANKING_FIELDS
 
 RANKING_RECORD = T.StructType(
     [T.StructField("sha", T.StringType()), T.StructField("path", T.StringType()),
@@ -96,36 +93,11 @@ RANKING_RECORD = T.StructType(
     + [T.StructField(name, T.StringType()) for name in RANKING_FIELDS])
 
 
-def _parse_ranking_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    columns = [f.name for f in RANKING_RECORD.fields]
-    for batch in batches:
-        out = []
-        for sha, path, content in zip(batch["sha"], batch["path"], batch["content"]):
-            if content is None:
-                continue
-            reader = csv.reader(io.StringIO(content, newline=""))
-            header = next(reader, None)
-            if not header or "repo_url" not in header:
-                continue
-            index = {name: header.index(name) for name in RANKING_FIELDS if name in header}
-            ordinal = 0
-            for fields in reader:
-                if not fields:
-                    continue
-                ordinal += 1
-                row = [sha, path, ordinal]
-                for name in RANKING_FIELDS:
-                    i = index.get(name)
-                    row.append(fields[i] if i is not None and i < len(fields) else None)
-                out.append(row)
-        yield pd.DataFrame(out, columns=columns)
-
-
 def parse_ranking_files(files: DataFrame) -> DataFrame:
     """One row per CSV record of each ranking file, fields bound by header name.
 
     Input columns: ``sha``, ``path``, ``content``.  Files whose header has no
     ``repo_url`` column give no rows.  Values stay text exactly as in the field.
     """
-    return files.select("sha", "path", "content").mapInPandas(_parse_ranking_batches,
-                                                              RANKING_RECORD)
+    return files.select("sha", "path", "content").mapInPandas(
+        csv_records.parse_ranking_batches, RANKING_RECORD)
