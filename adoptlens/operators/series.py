@@ -156,13 +156,13 @@ def lead_changes(series: DataFrame) -> DataFrame:
                .select("month", "old_leader", F.col("leader").alias("new_leader")))
 
 
-def leader_margin(series: DataFrame) -> DataFrame:
-    """Who leads at the series' latest month, by how much and since when.
+def leader_margin(series: DataFrame, end: Column | None = None) -> DataFrame:
+    """Who leads at ``end`` (default: the series' latest month), by how much and since when.
 
     No row when the end month is tied for first or has no rows.  ``leading_since`` is
     the earliest month from which every led month up to the end has this leader.
     """
-    end = end_month(series)
+    end = end if end is not None else end_month(series)
     at_end = series.where(F.col("month") == end)
     ordered = Window.orderBy(F.desc("value"), F.asc("key"))  # at most one row per key
     top2 = (at_end.withColumn("r", F.row_number().over(ordered)).where(F.col("r") <= 2)

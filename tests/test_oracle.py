@@ -2,10 +2,11 @@
 
 import pytest
 
-from adoptlens.plans import oracle, report_jobs, rollup_jobs
+from adoptlens.plans import (approx_jobs, oracle, replay_jobs, report_jobs, rollup_jobs,
+                             series_jobs, stream_jobs)
 from tests.compare import assert_same
 
-MODULES = [rollup_jobs, report_jobs]
+MODULES = [rollup_jobs, report_jobs, series_jobs, replay_jobs, approx_jobs, stream_jobs]
 
 
 def _job(name):
