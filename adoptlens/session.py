@@ -6,6 +6,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Off-heap, disk-backed store for streaming state (dedupe sets, running aggregates).
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def build_session(app_name: str = "adoptlens", master: str | None = None,
                   shuffle_partitions: int | None = None) -> SparkSession:
@@ -13,12 +16,15 @@ def build_session(app_name: str = "adoptlens", master: str | None = None,
 
     Adaptive execution coalesces small shuffle partitions and splits skewed ones at run
     time, which matters because one package can hold a large share of all downloads.
+    Streaming state lives in RocksDB: the star stream keeps every event id it has seen
+    (a redelivery may come at any time), which must not sit on the executor heap.
     """
     builder = (SparkSession.builder.appName(app_name)
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
+               .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
                .config("spark.ui.enabled", "false"))
     if master:
         builder = builder.master(master)

@@ -2,17 +2,13 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import SparkSession
+
+from adoptlens.session import build_session
 
 
 @pytest.fixture(scope="session")
 def spark():
-    builder = (SparkSession.builder.master("local[4]").appName("adoptlens-tests")
-               .config("spark.sql.shuffle.partitions", "8")
-               .config("spark.sql.adaptive.enabled", "true")
-               .config("spark.sql.session.timeZone", "UTC")
-               .config("spark.ui.enabled", "false"))
-    session = builder.getOrCreate()
+    session = build_session("adoptlens-tests", master="local[4]", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
     conf = session.sparkContext.getConf()
     if not conf.get("spark.checkpoint.dir", None) and session.sparkContext.getCheckpointDir() is None:
