@@ -112,7 +112,7 @@ def test_archive_records(spark, data_root, folder):
 
 
 def brute_replay_stars(tables):
-    """month, repo -> (cumulative_stars, new_stars) straight from the contract's steps."""
+    """month, repo -> (cumulative_stars, new_stars) following the definition step by step."""
     _, revisions = duck_rows(tables, "SELECT seq, sha, authored FROM revision_log "
                                      "WHERE archive = 'stars'")
     _, files = duck_rows(tables, "SELECT sha, path, content FROM rank_archive")
