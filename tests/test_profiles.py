@@ -18,8 +18,6 @@ from adoptlens.plans import approx_jobs, oracle, report_build
 from adoptlens.sources import read_table
 from tests.compare import duck_rows
 
-UTC = dt.timezone.utc
-
 
 def brute_lateness(path):
     """month -> (rows, late delays in hours) walking the file in stored order."""
