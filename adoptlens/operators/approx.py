@@ -6,7 +6,7 @@ These answer questions about every project in the index, where the number of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adoptlens.functions import bounded_broadcast, utc_month
@@ -36,11 +36,26 @@ def heavy_hitters(log: DataFrame, support: float = 0.01, max_items: int = 200) -
                   .select("month", "project", F.col("downloads").alias("est_downloads")))
 
 
-def distinct_projects(log: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog++ estimate of distinct projects per month (relative std. error ``rsd``)."""
+# log2 of the HLL sketch's register count: relative standard error about
+# 1.04 / sqrt(2 ** 16) = 0.4%, a 32 KiB sketch per month and map task at most.
+HLL_LG_K = 16
+
+
+def hll_estimate(col: str, lg_k: int = HLL_LG_K) -> Column:
+    """Distinct count of ``col`` from a DataSketches HLL sketch.
+
+    The sketch is exact while small (list and set modes) and switches to a fixed-size
+    register array beyond that; sketches of map tasks are merged, so the shuffle carries
+    one sketch per group and task whatever the input size.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
+
+
+def distinct_projects(log: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
+    """HLL estimate of distinct projects per month (relative standard error about 0.4%)."""
     return (log.select("ts", "project").where(F.col("project").isNotNull())
                .groupBy(utc_month("ts").alias("month"))
-               .agg(F.approx_count_distinct("project", rsd).cast("double").alias("distinct_projects")))
+               .agg(hll_estimate("project", lg_k).alias("distinct_projects")))
 
 
 def package_rank(log: DataFrame, cohort: DataFrame) -> DataFrame:
@@ -72,13 +87,12 @@ def project_size_quantiles(log: DataFrame, accuracy: int = 10_000) -> DataFrame:
                           F.col("q")[2].cast("long").alias("p99")))
 
 
-def approx_stargazers(star_rows: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog++ estimate of distinct actors per repo and month.
+def approx_stargazers(star_rows: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
+    """HLL estimate of distinct actors per repo and month.
 
     ``star_rows`` has created_at, repo, actor_id.  The sketch is merged map-side, so a
     hot repository costs one sketch per task rather than a shuffle of its users.
     """
     return (star_rows.where(F.col("actor_id").isNotNull())
                      .groupBy(utc_month("created_at").alias("month"), "repo")
-                     .agg(F.approx_count_distinct("actor_id", rsd).cast("double")
-                          .alias("est_stargazers")))
+                     .agg(hll_estimate("actor_id", lg_k).alias("est_stargazers")))
