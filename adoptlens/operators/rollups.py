@@ -152,7 +152,7 @@ def near_miss_names(log: DataFrame, cohort: DataFrame) -> DataFrame:
     packages = cohort.select("package").where(F.col("package").isNotNull()).distinct()
     keyed = bounded_broadcast(packages.withColumn("norm", normalize_name("package")))
     matches = (per_project.where(F.col("project").isNotNull())
-               .join(F.broadcast(packages.withColumnRenamed("package", "project")),
+               .join(bounded_broadcast(packages.withColumnRenamed("package", "project")),
                      "project", "left_anti")
                .withColumn("norm", normalize_name("project"))
                .join(keyed, "norm"))

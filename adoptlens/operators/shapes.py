@@ -84,6 +84,7 @@ def trajectory_clusters(series: DataFrame, k: int = 4, seed: int = 7) -> DataFra
                    predictionCol="cluster").fit(scaled)
     assigned = model.transform(scaled).select("key", "cluster", *FEATURES)
     centres = assigned.groupBy("cluster").agg(*[F.avg(f).alias("c_" + f) for f in FEATURES])
+    # One row per cluster: at most k rows, whatever the number of packages.
     named = assigned.join(F.broadcast(centres.withColumn("shape", _shape_name())
                                               .select("cluster", "shape")), "cluster")
     feats.unpersist()

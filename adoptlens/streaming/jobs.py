@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adoptlens import schemas
-from adoptlens.functions import utc_instant, utc_month
+from adoptlens.functions import bounded_broadcast, utc_instant, utc_month
 from adoptlens.operators import report, rollups
 from adoptlens.streaming.versioned import VersionedTable, upsert
 
@@ -108,8 +108,8 @@ def segment_series_stream(spark: SparkSession, source_dir: str, cohort: DataFram
     """Monthly downloads per non-baseline segment, kept current from the log."""
     rows = _download_rows(spark, source_dir, cohort, rollups.HISTORY_START, True,
                           max_files_per_trigger)
-    dim = F.broadcast(cohort.select(F.col("package").alias("project"), "category")
-                            .where(report.is_ai()))
+    dim = bounded_broadcast(cohort.select(F.col("package").alias("project"), "category")
+                                  .where(report.is_ai()))
     totals = (rows.join(dim, "project")
                   .groupBy(utc_month("ts").alias("month"), report.segment_of().alias("segment"))
                   .agg(F.count(F.lit(1)).alias("downloads")))
@@ -133,7 +133,7 @@ def monthly_stars_stream(spark: SparkSession, source_dir: str, aliases: DataFram
                          max_files_per_trigger: int | None = None):
     """Monthly new stars and running totals of tracked repositories (current names)."""
     events = read_stream(spark, source_dir, "repo_events", max_files_per_trigger)
-    tracked = F.broadcast(aliases.select(F.col("repo").alias("repo_name")).distinct())
+    tracked = bounded_broadcast(aliases.select(F.col("repo").alias("repo_name")).distinct())
     rows = rollups.star_rows(events).join(tracked, "repo_name", "left_semi")
     totals = (rows.groupBy(utc_month("created_at").alias("month"),
                            F.col("repo_name").alias("repo"))
@@ -152,7 +152,7 @@ def unique_star_events_stream(spark: SparkSession, source_dir: str, aliases: Dat
                    .where(F.col("created_at") >= utc_instant(rollups.HISTORY_START))
                    .select("event_id", "created_at", "repo_name")
                    .dropDuplicates(["event_id"]))
-    mapping = F.broadcast(aliases.select(F.col("alias").alias("repo_name"), "repo"))
+    mapping = bounded_broadcast(aliases.select(F.col("alias").alias("repo_name"), "repo"))
     totals = (stars.join(mapping, "repo_name")
                    .groupBy(utc_month("created_at").alias("month"), "repo")
                    .agg(F.count(F.lit(1)).alias("new_stars")))
