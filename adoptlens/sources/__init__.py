@@ -1,5 +1,6 @@
 """Readers for the input tables and archive files, and writers for results."""
 
-from adoptlens.sources.tables import read_table, register_tables
+from adoptlens.sources.tables import (read_dimension_csv, read_table, register_tables,
+                                     write_dimension_parquet)
 
-__all__ = ["read_table", "register_tables"]
+__all__ = ["read_dimension_csv", "read_table", "register_tables", "write_dimension_parquet"]

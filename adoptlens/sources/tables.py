@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adoptlens import schemas
 
@@ -25,6 +26,29 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(tables_dir, name))
 
 
+def read_dimension_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read a dimension table kept as CSV with a header (the cohort list, aliases, ...).
+
+    Columns bind by header name and are cast to the table's declared types, so a
+    reordered file still reads correctly and a file missing a column fails instead of
+    shifting values.  Spaces inside values are kept: package labels may end in a space.
+    """
+    raw = (spark.read.option("header", "true").option("multiLine", "true")
+                .option("escape", '"').option("mode", "FAILFAST").csv(path))
+    schema = schemas.TABLES[name]
+    missing = [f.name for f in schema if f.name not in raw.columns]
+    if missing:
+        raise ValueError(f"{path}: header lacks {', '.join(missing)}")
+    return raw.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema])
+
+
+def write_dimension_parquet(df: DataFrame, path: str, name: str) -> None:
+    """Mirror a dimension table to Parquet with its declared schema, replacing the old copy."""
+    schema = schemas.TABLES[name]
+    df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema]) \
+      .coalesce(1).write.mode("overwrite").parquet(path)
+
+
 def register_tables(spark: SparkSession, tables_dir: str,
                     names: Iterable[str] | None = None) -> dict[str, DataFrame]:
     """Expose each table as a temporary view so that ``spark.sql`` can query it by name."""
