@@ -95,7 +95,7 @@ def daily_download_cube(spark: SparkSession, tables_dir: str,
     out_path = out_path or new_run_dir(spark, "daily_download_cube")
     cube = rollups.daily_download_cube(table(spark, tables_dir, "download_log"))
     sinks.write_partitioned_parquet(cube.withColumn("month", F.trunc("date", "month")),
-                                    out_path, ["month"])
+                                    out_path, ["month"], cluster_by=["date", "project"])
     return spark.read.parquet(out_path).select(
         "date", "project", "version", "installer", "python", "country_code", "file_type",
         "downloads")

@@ -26,12 +26,17 @@ def write_sorted_parquet(df: DataFrame, path: str, keys: Sequence[str],
        .write.mode("overwrite").parquet(path))
 
 
-def write_partitioned_parquet(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+def write_partitioned_parquet(df: DataFrame, path: str, partition_by: Sequence[str],
+                              cluster_by: Sequence[str] = ()) -> None:
     """Replace the table at ``path``, one folder per value of ``partition_by``.
 
-    Rows are clustered by the partition columns first so each task writes few files.
+    Rows are range-partitioned on the partition columns followed by ``cluster_by``, so
+    a large partition value (a busy month) is split over many tasks instead of landing
+    in one, while each task still covers a narrow key range and writes to few folders.
+    Within a task rows are sorted the same way, which keeps row-group statistics tight.
     """
-    (df.repartition(*partition_by).sortWithinPartitions(*partition_by)
+    keys = [*partition_by, *cluster_by]
+    (df.repartitionByRange(*keys).sortWithinPartitions(*keys)
        .write.mode("overwrite").partitionBy(*partition_by).parquet(path))
 
 
