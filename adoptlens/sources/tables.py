@@ -49,6 +49,40 @@ def write_dimension_parquet(df: DataFrame, path: str, name: str) -> None:
       .coalesce(1).write.mode("overwrite").parquet(path)
 
 
+def write_revision_log_text(log: DataFrame, path: str) -> None:
+    """Export a revision log as text, one revision per line:
+    ``<seq> <archive> <sha> <YYYY-MM-DD> <message as a JSON string>``.
+
+    The message is JSON-escaped, so a message spanning lines stays on one line and
+    quotes and backslashes survive; a missing field is written as ``null``.
+    """
+    def field(c):
+        return F.coalesce(c.cast("string"), F.lit("null"))
+
+    # to_json gives '{"m":<literal>}'; the line keeps only the JSON string literal.
+    wrapped = F.to_json(F.struct(F.col("message").alias("m")), {"ignoreNullFields": "false"})
+    literal = F.expr("substring(_wrapped, 6, length(_wrapped) - 6)")
+    line = F.concat_ws(" ", field(F.col("seq")), field(F.col("archive")), field(F.col("sha")),
+                       field(F.date_format("authored", "yyyy-MM-dd")), literal)
+    (log.withColumn("_wrapped", wrapped).select(line.alias("value"))
+        .write.mode("overwrite").text(path))
+
+
+def read_revision_log_text(spark: SparkSession, path: str) -> DataFrame:
+    """Read a revision log exported by :func:`write_revision_log_text` into the
+    ``revision_log`` table shape (seq, archive, sha, authored, message)."""
+    parts = F.split(F.col("value"), " ", 5)
+
+    def field(i):
+        return F.nullif(parts[i], F.lit("null"))
+
+    message = F.from_json(F.concat(F.lit('{"m":'), parts[4], F.lit("}")), "m string")["m"]
+    return (spark.read.text(path).where(F.length("value") > 0)
+                 .select(field(0).cast("long").alias("seq"), field(1).alias("archive"),
+                         field(2).alias("sha"), F.to_date(field(3), "yyyy-MM-dd").alias("authored"),
+                         message.alias("message")))
+
+
 def register_tables(spark: SparkSession, tables_dir: str,
                     names: Iterable[str] | None = None) -> dict[str, DataFrame]:
     """Expose each table as a temporary view so that ``spark.sql`` can query it by name."""

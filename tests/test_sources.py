@@ -1,11 +1,16 @@
-"""Dimension tables survive a CSV round trip and mirror back to Parquet unchanged."""
+"""Dimension tables survive a CSV round trip and mirror back to Parquet unchanged; the
+revision log survives a round trip through its text export."""
 
+import datetime as dt
 import tempfile
 
 import pytest
 
-from adoptlens.sources import (read_dimension_csv, read_table, register_tables,
-                               write_dimension_parquet)
+from adoptlens import schemas
+from adoptlens.operators import replay
+from adoptlens.sources import (read_dimension_csv, read_revision_log_text, read_table,
+                               register_tables, write_dimension_parquet,
+                               write_revision_log_text)
 
 
 @pytest.mark.parametrize("name", ["cohort", "aliases", "bridge"])
@@ -33,3 +38,30 @@ def test_register_tables_for_sql(spark, sf001):
     register_tables(spark, sf001, ["cohort", "aliases"])
     n = spark.sql("SELECT COUNT(*) AS n FROM cohort").first().n
     assert n == read_table(spark, sf001, "cohort").count()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_revision_log_text_round_trip(spark, data_root, folder):
+    tables = f"{data_root}/{folder}"
+    log = read_table(spark, tables, "revision_log")
+    out = tempfile.mkdtemp(prefix="adoptlens-revlog-")
+    write_revision_log_text(log, f"{out}/log")
+    back = read_revision_log_text(spark, f"{out}/log")
+    assert back.schema == log.schema
+    assert sorted(back.collect(), key=repr) == sorted(log.collect(), key=repr)
+    manifest_a = replay.revision_manifest(log).collect()
+    manifest_b = replay.revision_manifest(back).collect()
+    assert sorted(manifest_a, key=repr) == sorted(manifest_b, key=repr)
+
+
+def test_revision_log_text_odd_messages(spark):
+    # Made-up revisions: a multi-line message, quotes, a backslash, Unicode, an empty
+    # message and a missing one.
+    rows = [(1, "downloads", "a" * 40, dt.date(2024, 1, 15), 'Deploy\nsecond "line"'),
+            (2, "stars", "b" * 40, dt.date(2024, 2, 1), 'Fix "typo"\n\tin README \\ \u00e9'),
+            (3, "downloads", "c" * 40, dt.date(2024, 3, 15), ""),
+            (4, "downloads", "d" * 40, dt.date(2024, 4, 15), None)]
+    log = spark.createDataFrame(rows, schemas.REVISION_LOG)
+    out = tempfile.mkdtemp(prefix="adoptlens-revlog-")
+    write_revision_log_text(log, f"{out}/log")
+    assert sorted(read_revision_log_text(spark, f"{out}/log").collect()) == sorted(log.collect())
