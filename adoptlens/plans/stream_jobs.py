@@ -65,8 +65,8 @@ def stream_unique_star_events(spark: SparkSession, tables_dir: str) -> DataFrame
 def stream_top_n_from_log(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
     """Monthly top-``n`` busiest projects maintained from the log stream."""
     state = new_run_dir(spark, "stream_top_n_from_log")
-    counts = streams.project_counts_stream(spark, tables_dir, state).read()
-    return streams.top_n(counts, n)
+    top = streams.top_projects_stream(spark, tables_dir, state, n).read()
+    return streams.top_n(top, n)
 
 
 def incremental_replay_downloads(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -117,14 +117,24 @@ def segment_series_stream(spark: SparkSession, source_dir: str, cohort: DataFram
                              available_now=available_now)
 
 
-def project_counts_stream(spark: SparkSession, source_dir: str, state_dir: str,
-                          available_now: bool = True,
-                          max_files_per_trigger: int | None = None):
-    """Monthly row counts of every project (every row counts), kept current."""
+def top_projects_stream(spark: SparkSession, source_dir: str, state_dir: str, n: int = 100,
+                        available_now: bool = True,
+                        max_files_per_trigger: int | None = None):
+    """Monthly top-``n`` projects by row count, kept current from the log stream.
+
+    The log only grows, so a project's monthly count never falls.  A project outside a
+    month's top ``n`` whose count a batch did not change therefore cannot enter it: each
+    batch merges its changed counts into the stored top ``n`` and keeps ``n`` per month.
+    The stored table stays at months x ``n`` rows, while the full per-project counts
+    live only in the (distributed) streaming state.
+    """
     rows = read_stream(spark, source_dir, "download_log", max_files_per_trigger)
     totals = (rows.groupBy(utc_month("ts").alias("month"), "project")
                   .agg(F.count(F.lit(1)).alias("downloads")))
-    return run_upsert_stream(totals, ["month", "project"], state_dir,
+
+    def keep_top(table: DataFrame) -> DataFrame:
+        return rollups.top_projects(table, n).select("month", "project", "downloads")
+    return run_upsert_stream(totals, ["month", "project"], state_dir, finish=keep_top,
                              available_now=available_now)
 
 

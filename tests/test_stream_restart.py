@@ -1,8 +1,9 @@
-"""Streamed star counts survive a stop and restart without loss or double counting.
+"""Streams survive stops and restarts without loss or double counting.
 
-The events below are made up for the test: two drops of files land in a source folder,
-the second one redelivering some events of the first.  The stream is stopped after the
-first drop and restarted on the same checkpoint for the second.
+The events below are made up for the test: drops of files land in a source folder, the
+second one redelivering some events of the first.  The stream is stopped after each drop
+and restarted on the same checkpoint.  The top-N stream keeps only N rows per month yet
+matches a brute-force count over everything seen so far.
 """
 
 import datetime as dt
@@ -13,7 +14,7 @@ from collections import defaultdict
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from adoptlens.streaming.jobs import unique_star_events_stream
+from adoptlens.streaming.jobs import top_n, top_projects_stream, unique_star_events_stream
 
 UTC = dt.timezone.utc
 ALIASES = [("acme/agent", "acme/agent"), ("old-owner/agent", "acme/agent"),
@@ -86,3 +87,53 @@ def test_restart_resumes_without_loss_or_double_counting(spark):
     _write(source, "repo_events-0003.parquet", SECOND)
     second = unique_star_events_stream(spark, source, aliases, state)
     assert _rows(second.read()) == _expected(FIRST + SECOND)
+
+
+def _write_downloads(folder, name, rows):
+    cols = list(zip(*rows))
+    table = pa.table({
+        "ts": pa.array(cols[0], pa.timestamp("us", tz="UTC")),
+        "project": pa.array(cols[1], pa.string()),
+        "version": pa.array(["1.0"] * len(rows), pa.string()),
+        "installer": pa.array(["pip"] * len(rows), pa.string()),
+        "python": pa.array(["3.12"] * len(rows), pa.string()),
+        "country_code": pa.array(["DE"] * len(rows), pa.string()),
+        "file_type": pa.array(["bdist_wheel"] * len(rows), pa.string()),
+    })
+    pq.write_table(table, os.path.join(folder, name))
+
+
+def _brute_top(rows, n):
+    counts = defaultdict(int)
+    for ts, project in rows:
+        counts[(dt.date(ts.year, ts.month, 1), project)] += 1
+    by_month = defaultdict(list)
+    for (month, project), c in counts.items():
+        by_month[month].append((-c, project))
+    out = set()
+    for month, items in by_month.items():
+        for rank, (neg, project) in enumerate(sorted(items)[:n], start=1):
+            out.add((month, rank, project, -neg))
+    return out
+
+
+def test_top_projects_stream_across_batches(spark):
+    # Made-up downloads in four drops: a late climber overtakes earlier leaders, a
+    # project ties the boundary, and one drop lands rows in an earlier month.
+    source = tempfile.mkdtemp(prefix="adoptlens-src-")
+    state = tempfile.mkdtemp(prefix="adoptlens-state-")
+    jan, feb = _ts(2024, 1, 10), _ts(2024, 2, 10)
+    drops = [
+        [(jan, "alpha")] * 5 + [(jan, "beta")] * 4 + [(jan, "gamma")] * 1 + [(feb, "alpha")] * 2,
+        [(jan, "delta")] * 3 + [(feb, "beta")] * 2 + [(feb, "gamma")] * 2,
+        [(jan, "gamma")] * 6 + [(feb, "delta")] * 1,
+        [(jan, "delta")] * 1 + [(feb, "epsilon")] * 3 + [(jan, "beta")] * 1,
+    ]
+    seen = []
+    for i, drop in enumerate(drops):
+        _write_downloads(source, f"download_log-{i:04d}.parquet", drop)
+        seen += drop
+        table = top_projects_stream(spark, source, state, n=2).read()
+        assert table.count() <= 2 * 2
+        got = {(r.month, r.rank, r.project, r.downloads) for r in top_n(table, 2).collect()}
+        assert got == _brute_top(seen, 2)
