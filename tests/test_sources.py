@@ -2,12 +2,14 @@
 revision log survives a round trip through its text export."""
 
 import datetime as dt
+import glob
 import tempfile
 
 import pytest
 
 from adoptlens import schemas
 from adoptlens.operators import replay
+from adoptlens.sources import sinks
 from adoptlens.sources import (read_dimension_csv, read_revision_log_text, read_table,
                                register_tables, write_dimension_parquet,
                                write_revision_log_text)
@@ -65,3 +67,16 @@ def test_revision_log_text_odd_messages(spark):
     out = tempfile.mkdtemp(prefix="adoptlens-revlog-")
     write_revision_log_text(log, f"{out}/log")
     assert sorted(read_revision_log_text(spark, f"{out}/log").collect()) == sorted(log.collect())
+
+
+def test_json_result_keeps_nulls_and_order_and_caps(spark):
+    rows = [("b", 2, None), ("a", 3, "x"), ("c", 1, "y")]
+    df = spark.createDataFrame(rows, "k string, v int, note string")
+    out = tempfile.mkdtemp(prefix="adoptlens-json-")
+    sinks.write_json_result(df, f"{out}/all", ["v"])
+    back = spark.read.json(f"{out}/all")
+    assert sorted((r.k, r.v, r.note) for r in back.collect()) == sorted(rows)
+    text = "".join(open(f).read() for f in sorted(glob.glob(f"{out}/all/*.json")))
+    assert '"note":null' in text
+    sinks.write_json_result(df, f"{out}/top", ["v"], max_rows=2)
+    assert sorted(r.k for r in spark.read.json(f"{out}/top").collect()) == ["b", "c"]
