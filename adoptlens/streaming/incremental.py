@@ -66,7 +66,7 @@ def replay_downloads_incremental(spark: SparkSession, revision_log: DataFrame,
 
 
 class _Result(VersionedTable):
-    """The table view returned to callers: contract columns only."""
+    """The table view returned to callers: month, package and downloads only."""
 
     def __init__(self, table: VersionedTable):
         super().__init__(table.spark, table.root)
