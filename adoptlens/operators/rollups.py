@@ -100,6 +100,19 @@ def monthly_installer_mix(log: DataFrame, cohort: DataFrame,
     return counts.withColumn("share", F.col("downloads") / total)
 
 
+def python_version_mix(log: DataFrame, cohort: DataFrame,
+                       since: dt.date = HISTORY_START) -> DataFrame:
+    """Per month, cohort package and Python minor version (NULL its own group): downloads
+    and share of the package's month.  Mirror clients are left out: they copy files for
+    every interpreter and say nothing about who runs the package."""
+    rows = cohort_log_rows(log, cohort, since, columns=("ts", "project", "installer", "python"))
+    counts = (rows.groupBy(utc_month("ts").alias("month"), F.col("project").alias("package"),
+                           "python")
+                  .agg(F.count(F.lit(1)).alias("downloads")))
+    total = F.sum("downloads").over(Window.partitionBy("month", "package"))
+    return counts.withColumn("share", F.col("downloads") / total)
+
+
 def all_project_monthly(log: DataFrame, since: dt.date | None = HISTORY_START,
                         exclude_mirrors: bool = True) -> DataFrame:
     """Monthly downloads of every project in the log (``month, project, downloads``)."""

@@ -68,6 +68,12 @@ def monthly_installer_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
                                          table(spark, tables_dir, "cohort"))
 
 
+def python_version_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month by month, how each cohort package's downloads split across Python versions."""
+    return rollups.python_version_mix(table(spark, tables_dir, "download_log"),
+                                      table(spark, tables_dir, "cohort"))
+
+
 def near_miss_project_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log names that match a cohort package only after normalisation."""
     return rollups.near_miss_names(table(spark, tables_dir, "download_log"),
