@@ -113,6 +113,18 @@ def python_version_mix(log: DataFrame, cohort: DataFrame,
     return counts.withColumn("share", F.col("downloads") / total)
 
 
+def wheel_share(log: DataFrame, cohort: DataFrame, since: dt.date = HISTORY_START) -> DataFrame:
+    """Per month and cohort package: downloads, wheel (``bdist_wheel``) downloads and the
+    wheel share of the month.  Mirror clients are left out."""
+    rows = cohort_log_rows(log, cohort, since,
+                           columns=("ts", "project", "installer", "file_type"))
+    is_wheel = F.coalesce(F.col("file_type") == F.lit("bdist_wheel"), F.lit(False))
+    return (rows.groupBy(utc_month("ts").alias("month"), F.col("project").alias("package"))
+                .agg(F.count(F.lit(1)).alias("downloads"),
+                     F.count(F.when(is_wheel, F.lit(1))).alias("wheel_downloads"))
+                .withColumn("wheel_share", F.col("wheel_downloads") / F.col("downloads")))
+
+
 def all_project_monthly(log: DataFrame, since: dt.date | None = HISTORY_START,
                         exclude_mirrors: bool = True) -> DataFrame:
     """Monthly downloads of every project in the log (``month, project, downloads``)."""
