@@ -292,6 +292,28 @@ def unique_stargazers(events: DataFrame, aliases: DataFrame,
                            F.coalesce("new_stargazers", F.lit(0)).cast("long").alias("new_stargazers")))
 
 
+def repo_activity(events: DataFrame, aliases: DataFrame,
+                  since: dt.date | None = HISTORY_START) -> DataFrame:
+    """Per month and tracked repository (old names folded in): stars, pushes, forks and
+    all events, each event id counted once per repository.
+
+    Redeliveries are dropped by (event id, repository) first, a shuffle spread over
+    event ids whatever the repository; the monthly counts then combine map-side.
+    """
+    mapping = bounded_broadcast(aliases.select(F.col("alias").alias("repo_name"), "repo"))
+    rows = events.select("event_id", "created_at", "repo_name", "event_type").where(
+        F.col("event_id").isNotNull())
+    if since is not None:
+        rows = rows.where(F.col("created_at") >= utc_instant(since))
+    rows = rows.join(mapping, "repo_name").dropDuplicates(["event_id", "repo"])
+
+    def count_of(kind: str):
+        return F.count(F.when(F.col("event_type") == kind, F.lit(1)))
+    return (rows.groupBy(utc_month("created_at").alias("month"), "repo")
+                .agg(count_of(STAR_EVENT).alias("stars"), count_of("PushEvent").alias("pushes"),
+                     count_of("ForkEvent").alias("forks"), F.count(F.lit(1)).alias("events")))
+
+
 def dedupe_events(events: DataFrame) -> DataFrame:
     """One row per event id: redeliveries repeat the whole row, so any copy will do."""
     return events.dropDuplicates(["event_id"]).select(

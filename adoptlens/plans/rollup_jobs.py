@@ -80,6 +80,12 @@ def wheel_share(spark: SparkSession, tables_dir: str) -> DataFrame:
                                table(spark, tables_dir, "cohort"))
 
 
+def repo_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly stars, pushes and forks of each tracked repository, old names folded in."""
+    return rollups.repo_activity(table(spark, tables_dir, "repo_events"),
+                                 table(spark, tables_dir, "aliases"))
+
+
 def near_miss_project_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log names that match a cohort package only after normalisation."""
     return rollups.near_miss_names(table(spark, tables_dir, "download_log"),
