@@ -113,6 +113,17 @@ def python_version_mix(log: DataFrame, cohort: DataFrame,
     return counts.withColumn("share", F.col("downloads") / total)
 
 
+def country_mix(log: DataFrame, cohort: DataFrame, since: dt.date = HISTORY_START) -> DataFrame:
+    """Per month and country (NULL its own group): cohort downloads and share of the month.
+    Mirror clients are left out: a mirror's country says nothing about its users."""
+    rows = cohort_log_rows(log, cohort, since,
+                           columns=("ts", "project", "installer", "country_code"))
+    counts = (rows.groupBy(utc_month("ts").alias("month"), "country_code")
+                  .agg(F.count(F.lit(1)).alias("downloads")))
+    total = F.sum("downloads").over(Window.partitionBy("month"))
+    return counts.withColumn("share", F.col("downloads") / total)
+
+
 def wheel_share(log: DataFrame, cohort: DataFrame, since: dt.date = HISTORY_START) -> DataFrame:
     """Per month and cohort package: downloads, wheel (``bdist_wheel``) downloads and the
     wheel share of the month.  Mirror clients are left out."""

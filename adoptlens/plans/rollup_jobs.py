@@ -74,6 +74,12 @@ def python_version_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
                                       table(spark, tables_dir, "cohort"))
 
 
+def country_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month by month, how cohort downloads split across countries."""
+    return rollups.country_mix(table(spark, tables_dir, "download_log"),
+                               table(spark, tables_dir, "cohort"))
+
+
 def wheel_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Month by month, the share of each cohort package's downloads that were wheels."""
     return rollups.wheel_share(table(spark, tables_dir, "download_log"),

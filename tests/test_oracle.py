@@ -26,7 +26,8 @@ def test_matches_reference_sql(spark, sf001, name):
 
 @pytest.mark.parametrize("name", ["segment_series", "hype_gap", "category_leaders",
                                   "rollup_monthly_stars", "near_miss_project_names",
-                                  "python_version_mix", "wheel_share", "repo_activity"])
+                                  "python_version_mix", "wheel_share", "repo_activity",
+                                  "country_mix"])
 def test_dirty_tables(spark, data_root, name):
     odd = data_root + "/odd"
     assert_same(_job(name)(spark, odd), odd, oracle.sql_for(name))
