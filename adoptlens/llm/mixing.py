@@ -11,7 +11,7 @@ import heapq
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -64,14 +64,20 @@ def targets(sizes: np.ndarray, weights: np.ndarray, most: float = 3.0) -> np.nda
     return out
 
 
+def _place(seed: int) -> Column:
+    """Where a document stands in its shard's seeded order."""
+    return F.xxhash64(F.lit(seed), "doc_id", "text")
+
+
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: float = 3.0,
                 seed: int = 17) -> DataFrame:
     """Choose how many words of each document a mix of the sources takes.
 
     Sources in code-point order, null last, weigh ``weights`` in turn and together fill the
     size of all documents; no source takes more than ``most`` times its words. Returns one row
-    per document: doc_id, source, size (words), source_size, target (its source's) and taken
-    (words, repeats counted, at most ``most`` times the size rounded up to a whole pass).
+    per document: doc_id, source, size (words), source_size, target (its source's), taken (words,
+    repeats counted, at most ``most`` times the size rounded up to a whole pass) and place (its
+    hash in the seeded order).
     A null or empty text has size 0 and takes nothing. Repeated rows count as documents of
     their own. Reruns over the same rows give the same mix. Other columns are ignored.
 
@@ -80,7 +86,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: f
     """
     spark = docs.sparkSession
     sized = written(docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0))
-                                .cast("long").alias("size"), F.xxhash64(F.lit(seed), "doc_id", "text").alias("place")), "sizes")
+                                .cast("long").alias("size"), _place(seed).alias("place")), "sizes")
     per_source = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("docs")).toPandas()
     per_source = per_source.iloc[sorted(range(len(per_source)), key=lambda i: (
         pd.isna(per_source.source[i]), per_source.source[i] if not pd.isna(per_source.source[i]) else ""))].reset_index(drop=True)
@@ -110,9 +116,28 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: f
             .select("doc_id", "source", "size", "source_size", "target",
                     F.when(F.col("size") == 0, 0).otherwise(
                         F.expr("quota div nullif(shard_size, 0)") * F.col("size")
-                        + F.greatest(F.lit(0), F.least("size", rest - F.col("before")))).cast("long").alias("taken")))
+                        + F.greatest(F.lit(0), F.least("size", rest - F.col("before")))).cast("long").alias("taken"), "place"))
+
+
+def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: float = 3.0,
+                    seed: int = 17) -> DataFrame:
+    """The documents of the mix that :func:`mix_sources` chooses, with all columns of ``docs``.
+
+    A document that the mix takes several times gives as many rows. A text of which it takes a
+    part is cut after that many words. Documents without words are not in the mix. Repeated rows
+    share their words evenly. ``n_chars`` follows the text, if there is such a column.
+    """
+    chosen = mix_sources(docs, weights, most, seed).groupBy("place").agg(
+        F.expr("sum(taken) div count(*)").alias("taken"), F.min("size").alias("size")).where("taken > 0")
+    passes = docs.select(F.struct("*").alias("row"), _place(seed).alias("place")).join(chosen, "place").select(
+        "row", "size", "taken", F.explode(F.expr("sequence(0, (taken - 1) div size)")).alias("before"))
+    words = F.split("row.text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
+    here = F.expr("least(size, taken - before * size)").cast("int")
+    text = F.when(here == F.col("size"), F.col("row.text")).otherwise(F.array_join(F.slice(words, F.lit(1), here), ""))
+    changed = {"text": text} | ({"n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {})
+    return passes.select(*[changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a 1 : 2 : 3 mix of the sources takes from each document."""
-    return mix_sources(read_documents(spark, tables_dir))
+    return mix_sources(read_documents(spark, tables_dir)).drop("place")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +38,11 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def to_tasks(spark: SparkSession, value) -> Broadcast:
+    """Send an object of this package to all tasks, which read it with ``pickle.loads``."""
+    return spark.sparkContext.broadcast(cloudpickle.dumps(value))
+
+
 def join_keys(docs: DataFrame, keys: DataFrame, on: str, how: str = "inner") -> DataFrame:
     """Join documents with a table of keys without moving the texts where the keys are few.
 
