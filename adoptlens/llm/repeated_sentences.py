@@ -64,7 +64,7 @@ def drop_repeated_sentences(docs: DataFrame) -> DataFrame:
     Rows with a null doc_id, or one that stands for several texts, are neither searched nor cut.
     """
     clear, size = clear_ids(docs)
-    places = written(repeated_places(clear, _hashes, size / 30, later_only=True), "repeated_runs")
+    places = written(repeated_places(clear.select("doc_id", "text"), _hashes, size / 30, first="left out"), "repeated_runs")
     others = [c for c in docs.columns if c not in ("text", "n_removed")]
 
     def cut(batches):

@@ -40,17 +40,20 @@ def _packed(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
         None, pa.py_buffer((cuts * data.itemsize).astype(np.int32)), pa.py_buffer(data)])
 
 
-def repeated_places(docs: DataFrame, hashes: Callable, expected: float, later_only: bool) -> DataFrame:
+def repeated_places(docs: DataFrame, hashes: Callable, expected: float, first: str = "as others") -> DataFrame:
     """Places whose hash occurs elsewhere: (doc_id, places), one row per document.
 
     ``hashes(batch)`` gives the hash, document row and place in the document of every item of
-    an Arrow batch; about ``expected`` items are expected in all. With ``later_only`` the first
-    occurrence, by doc_id and place, is left out.
+    an Arrow batch of all columns of ``docs``; about ``expected`` items are expected in all. The
+    ``first`` occurrence of each, by doc_id and place, is given "as others", or "left out", or
+    "marked" by the place -1 - place.
     """
     ranges = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(expected / RANGE_HASHES))
 
+    docs_columns = docs.columns
+
     def send(batches):
-        for batch in arrays.chunks(batches, limit=4 << 20):
+        for batch in arrays.chunks(batches, limit=4 << 20) if "text" in docs_columns else batches:
             values, row, place = hashes(batch)
             order = np.argsort(values)
             values = values[order]
@@ -78,13 +81,16 @@ def repeated_places(docs: DataFrame, hashes: Callable, expected: float, later_on
         several[1:] |= same
         order = order[several]
         values, ids, places = values[order], ids[order], places[order]
-        if later_only and len(values):
+        if first != "as others" and len(values):
             order = np.lexsort((places, ids, values))
             values, ids, places = values[order], ids[order], places[order]
             new = np.append(True, values[1:] != values[:-1])
-            first = np.flatnonzero(new)[np.cumsum(new) - 1]
-            later = (ids != ids[first]) | (places != places[first])
-            ids, places = ids[later], places[later]
+            leader = np.flatnonzero(new)[np.cumsum(new) - 1]
+            later = (ids != ids[leader]) | (places != places[leader])
+            if first == "marked":
+                places = np.where(later, places, -1 - places)
+            else:
+                ids, places = ids[later], places[later]
         order = np.argsort(ids, kind="stable")
         ids, places = ids[order], places[order]
         starts = np.flatnonzero(np.append(True, ids[1:] != ids[:-1])) if len(ids) else np.zeros(0, np.int64)
@@ -94,6 +100,6 @@ def repeated_places(docs: DataFrame, hashes: Callable, expected: float, later_on
                 [pa.array(ids[cut[:-1]]), pa.ListArray.from_arrays(pa.array((cut - cut[0]).astype(np.int32)),
                                                                    pa.array(places[cut[0]:cut[-1]]))], ["doc_id", "places"])
 
-    return (docs.select("doc_id", "text").mapInArrow(send, "part int, hashes binary, ids binary, places binary")
+    return (docs.mapInArrow(send, "part int, hashes binary, ids binary, places binary")
             .repartitionById(ranges, F.col("part")).mapInArrow(find, "doc_id long, places array<int>")
             .groupBy("doc_id").agg(F.flatten(F.collect_list("places")).alias("places")))
