@@ -128,7 +128,7 @@ def _repeated_intervals(docs: DataFrame, size: int) -> DataFrame:
                       .withColumnRenamed("places", "strings"), "strings")
     state = split.select("doc_id", F.concat("begins", F.array("size")).alias("begins"), F.concat("phrases", F.array(F.lit(0).cast("long"))).alias("phrases"),
                          *[F.array_repeat(F.lit(0), F.size("begins") + 1).alias(c) for c in ("reach", "leads")])
-    columns, done = state.columns, None
+    columns, done, none = state.columns, None, F.array().cast("array<int>")
     for k in range(1, LENGTH // RADIUS + 2):
         found = _refine(state, k, size / 80 / (1 if k == 1 else 3))
 
@@ -141,62 +141,93 @@ def _repeated_intervals(docs: DataFrame, size: int) -> DataFrame:
                 reach[at], leads[at] = k, places < 0
                 yield pa.RecordBatch.from_arrays(
                     [*[batch.column(c) for c in ("doc_id", "begins", "phrases")],
-                     *[_lists(x, np.diff(offsets), pa.int32()) for x in (reach, leads)]], columns)
-
-        both = state.join(found, "doc_id", "inner" if k == 1 else "left").withColumn("more", F.col("places").isNotNull())
-        both = written(both, "suffixes")
-        if k > 1:
-            settled = both.where("not more").select(*columns)
-            done = settled if done is None else done.union(settled)
-        state = both.where("more").select(*columns, "places").mapInArrow(
-            update, "doc_id long, begins array<int>, phrases array<long>, reach array<int>, leads array<int>")
-        if both.where("more").isEmpty():
+                     *[_lists(x, np.diff(offsets), pa.int32()) for x in (reach, leads)],
+                     pa.array(np.logical_or.reduceat(_open(_flat(batch, "begins")[0], offsets, reach, k), offsets[:-1]))],
+                    [*columns, "open"])
+
+        # Only the first round drops documents: those without a repeated phrase.
+        state = state.join(found, "doc_id", "inner" if k == 1 else "left").select(
+            *columns, F.coalesce("places", none).alias("places")).mapInArrow(
+            update, "doc_id long, begins array<int>, phrases array<long>, reach array<int>, leads array<int>, open boolean")
+        state = written(state, "suffixes")
+        settled = state.where("not open").select(*columns)
+        done = settled if done is None else done.union(settled)
+        state = state.where("open").select(*columns)
+        if state.isEmpty():
             break
-    none = F.array().cast("array<int>")
-    return done.union(state).drop("phrases").distinct().join(strings, "doc_id", "full").select(
-        "doc_id", *[F.coalesce(c, none).alias(c) for c in ("begins", "reach", "leads", "strings")])
+    phrases = done.union(state).distinct()
+
+    def runs(batch):
+        here = _Intervals(batch)
+        _, run, first, last = here.edges()
+        _, one = np.unique(run, return_index=True)
+        run, first, last = run[one], first[one], last[one]
+        codes = _flat(batch, "phrases")[0].view(np.uint64)
+        total = np.append(np.uint64(0), np.cumsum(codes * arrays.powers("up", len(codes))))
+        hashes = arrays.mix((total[last] - total[first]) * arrays.powers("down", len(codes) + 1)[first] + (last - first).astype(np.uint64))
+        return hashes, run >> 32, run & 0x7FFFFFFF
+
+    edges = repeated_places(phrases, runs, size / 500).withColumnRenamed("places", "edges")
+    return phrases.drop("phrases").join(edges, "doc_id", "left").join(strings, "doc_id", "full").select(
+        "doc_id", *[F.coalesce(c, none).alias(c) for c in ("begins", "reach", "leads", "edges", "strings")]).where(
+        # A run of LENGTH bytes that occurs elsewhere, or strings that may.
+        F.expr(f"size(strings) + size(edges) > 0 or exists(sequence(0, size(reach) - 1), i -> begins[i + reach[i]] - begins[i] >= {LENGTH})"))
+
+
+def _open(begins: np.ndarray, offsets: np.ndarray, reach: np.ndarray, k: int) -> np.ndarray:
+    """Suffixes that agree with others in ``k`` phrases, and may do so in more before LENGTH bytes."""
+    at = np.flatnonzero((reach == k) & (np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(reach)) > k + 1))
+    out = np.zeros(len(reach), bool)
+    out[at[begins[at + k] - begins[at] < LENGTH]] = True
+    return out
 
 
 class _Intervals:
     """Repeated intervals of a batch of texts, in bytes of all texts together."""
 
     def __init__(self, batch: pa.RecordBatch):
-        self.data, self.offsets = arrays.text_bytes(batch.column("text"))
         begins, at = _flat(batch, "begins")
-        reach, row = _flat(batch, "reach")[0], np.repeat(np.arange(batch.num_rows), np.diff(at))
-        self.begins, self.reach, self.leads = begins + self.offsets[row], reach, _flat(batch, "leads")[0] > 0
+        if "text" in batch.schema.names:
+            self.data, self.offsets = arrays.text_bytes(batch.column("text"))
+        else:
+            self.offsets = arrays.fill(begins[at[1:] - 1].astype(np.int64))
+        reach, self.row = _flat(batch, "reach")[0], np.repeat(np.arange(batch.num_rows), np.diff(at))
+        self.at, self.begins, self.reach = at, begins + self.offsets[self.row], reach
+        self.leads = _flat(batch, "leads")[0] > 0
         self.end = self.begins[np.arange(len(reach)) + reach]
         self.long = self.end - self.begins >= LENGTH
-        strings, n = _flat(batch, "strings")
-        self.strings = strings + np.repeat(self.offsets[:-1], np.diff(n))
 
-    def edges(self) -> np.ndarray:
+    def edges(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Strings whose decided phrases occur elsewhere in this order, and that are not known to repeat.
 
         Strings known to repeat are given where they occur first, for others to be compared with.
+        Returns the place of each, a number for its text and decided phrases, and the first of
+        these phrases and the one after the last.
         """
-        size = len(self.data)
+        size = int(self.offsets[-1])
         places = np.arange(max(0, size - LENGTH + 1))
-        inner = np.flatnonzero(self.begins < np.append(self.begins[1:], size))  # without the ends of texts
+        inner = np.setdiff1d(np.arange(len(self.begins)), self.at[1:] - 1)  # without the ends of texts
         count = np.zeros(size + 1, np.int64)
         count[self.begins[inner] + 1] = 1
         count = np.cumsum(count)
         first, last = count[places + RADIUS], count[places + LENGTH - RADIUS - SEED + 1] - 1
         several = last > first
-        places, first, last = places[several], first[several], last[several]
-        known = self.long[inner][first] | (self.reach[inner][first] >= last - first)
-        places = places[known]
+        places, first, last = places[several], inner[first[several]], inner[last[several]]
         inside = np.zeros(size + 1, np.int64)
         again = self.long & ~self.leads
         np.add.at(inside, self.begins[again], 1)
         np.add.at(inside, self.end[again] - LENGTH + 1, -1)
-        places = places[np.cumsum(inside)[places] == 0]
-        return places[places + LENGTH <= self.offsets[np.searchsorted(self.offsets, places, "right")]]
-
-    def removed(self, edges: np.ndarray) -> np.ndarray:
-        """Whether each byte lies in a repeated string."""
+        open_ = (self.long[first] | (self.reach[first] >= last - first)) & (np.cumsum(inside)[places] == 0)
+        places, first, last = places[open_], first[open_], last[open_]
+        row = self.row[first]
+        whole = (places >= self.offsets[row]) & (places + LENGTH <= self.offsets[row + 1])
+        places, first, last, row = places[whole], first[whole], last[whole], row[whole]
+        return places, row << 32 | (first - self.at[row]) << 4 | (last - first), first, last
+
+    def removed(self, strings: np.ndarray) -> np.ndarray:
+        """Whether each byte lies in a repeated interval or in one of the ``strings``."""
         change = np.zeros(len(self.data) + 1, np.int64)
-        for start, end in ((self.begins[self.long], self.end[self.long]), (self.strings, self.strings + LENGTH), (edges, edges + LENGTH)):
+        for start, end in ((self.begins[self.long], self.end[self.long]), (strings, strings + LENGTH)):
             np.add.at(change, start, 1)
             np.add.at(change, end, -1)
         return np.cumsum(change)[:-1] > 0
@@ -220,17 +251,19 @@ def cut_repeated_strings(docs: DataFrame) -> DataFrame:
 
     def edges(batch):
         here = _Intervals(batch)
-        places = here.edges()
+        places, run, _, _ = here.edges()
+        wanted, n = _flat(batch, "edges")
+        places = places[np.isin(run, np.repeat(np.arange(batch.num_rows), np.diff(n)) << 32 | wanted)]
         row = np.searchsorted(here.offsets, places, "right") - 1
         return _windows(here.data, places), row, places - here.offsets[row]
 
-    more = repeated_places(found.select("doc_id", "text", "begins", "reach", "leads", "strings"), edges, size / 20)
+    more = repeated_places(found.where("size(edges) > 0").select("doc_id", "text", "begins", "reach", "leads", "edges"), edges, size / 50)
 
     def cut(batches):
         span = pa.struct([("begin", pa.int32()), ("end", pa.int32())])
         for batch in arrays.chunks(batches):
             here = _Intervals(batch)
-            places, n = _flat(batch, "edges")
+            places, n = _flat(batch, "places")
             gone = here.removed(places + np.repeat(here.offsets[:-1], np.diff(n)))
             out = []
             for a, b in zip(here.offsets, here.offsets[1:]):
@@ -241,8 +274,8 @@ def cut_repeated_strings(docs: DataFrame) -> DataFrame:
                  pa.array([s for _, s in out], pa.list_(span))], ["doc_id", "n_bytes", "kept", "spans"])
 
     kind = "doc_id long, n_bytes long, kept binary, spans array<struct<begin: int, end: int>>"
-    changed = (found.join(more.withColumnRenamed("places", "edges"), "doc_id", "left")
-               .withColumn("edges", F.coalesce("edges", F.array().cast("array<int>"))).mapInArrow(cut, kind))
+    changed = (found.drop("edges").join(more, "doc_id", "left")
+               .withColumn("places", F.concat("strings", F.coalesce("places", F.array().cast("array<int>")))).mapInArrow(cut, kind))
     same = join_keys(docs, intervals.select("doc_id"), "doc_id", "left_anti").select(
         F.col("id").alias("doc_id"), F.octet_length("text").cast("long").alias("n_bytes"),
         F.encode("text", "UTF-8").alias("kept"), F.array().cast("array<struct<begin: int, end: int>>").alias("spans"))

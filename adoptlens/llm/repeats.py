@@ -50,10 +50,10 @@ def repeated_places(docs: DataFrame, hashes: Callable, expected: float, first: s
     """
     ranges = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(expected / RANGE_HASHES))
 
-    docs_columns = docs.columns
+    column = "text" if "text" in docs.columns else docs.columns[1]
 
     def send(batches):
-        for batch in arrays.chunks(batches, limit=4 << 20) if "text" in docs_columns else batches:
+        for batch in arrays.chunks(batches, column, limit=2 << 20):
             values, row, place = hashes(batch)
             order = np.argsort(values)
             values = values[order]
