@@ -1,7 +1,8 @@
 """Find hashes that occur more than once among all documents.
 
 Tasks send their hashes in packed arrays, one for each range of hash values, with the place
-each hash came from. The task that receives a range sorts it and reports the repeated places.
+each hash came from. The task that receives a range sorts it and reports the repeated places,
+which are packed and dealt in the same way to be listed by document.
 A frequent hash weighs no more than its occurrences: 20 bytes each, in no group of its own.
 """
 
@@ -91,15 +92,28 @@ def repeated_places(docs: DataFrame, hashes: Callable, expected: float, first: s
                 places = np.where(later, places, -1 - places)
             else:
                 ids, places = ids[later], places[later]
+        part = (arrays.mix(ids.view(np.uint64)) % np.uint64(ranges)).astype(np.int64)
+        order = np.argsort(part, kind="stable")
+        cuts = np.searchsorted(part[order], np.arange(ranges + 1))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.arange(ranges, dtype=np.int32)), _packed(ids[order], cuts), _packed(places[order].astype(np.int32), cuts)],
+            ["part", "ids", "places"]).filter(pa.array(np.diff(cuts) > 0))
+
+    def gather(batches):
+        got = [(np.frombuffer(i.as_buffer(), np.int64), np.frombuffer(p.as_buffer(), np.int32))
+               for batch in batches for i, p in zip(batch.column("ids"), batch.column("places"))]
+        if not got:
+            return
+        ids, places = map(np.concatenate, zip(*got))
         order = np.argsort(ids, kind="stable")
         ids, places = ids[order], places[order]
-        starts = np.flatnonzero(np.append(True, ids[1:] != ids[:-1])) if len(ids) else np.zeros(0, np.int64)
-        for k in range(0, len(starts), 10_000):
-            cut = np.append(starts[k:k + 10_000], starts[k + 10_000] if k + 10_000 < len(starts) else len(ids))
+        starts = np.append(np.flatnonzero(np.append(True, ids[1:] != ids[:-1])), len(ids))
+        for k in range(0, len(starts) - 1, 10_000):
+            cut = starts[k:k + 10_001]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids[cut[:-1]]), pa.ListArray.from_arrays(pa.array((cut - cut[0]).astype(np.int32)),
                                                                    pa.array(places[cut[0]:cut[-1]]))], ["doc_id", "places"])
 
     return (docs.mapInArrow(send, "part int, hashes binary, ids binary, places binary")
-            .repartitionById(ranges, F.col("part")).mapInArrow(find, "doc_id long, places array<int>")
-            .groupBy("doc_id").agg(F.flatten(F.collect_list("places")).alias("places")))
+            .repartitionById(ranges, F.col("part")).mapInArrow(find, "part int, ids binary, places binary")
+            .repartitionById(ranges, F.col("part")).mapInArrow(gather, "doc_id long, places array<int>"))
