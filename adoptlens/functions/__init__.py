@@ -2,8 +2,7 @@
 
 from adoptlens.functions.dates import (month_index, month_of_index, utc_date, utc_instant,
                                        utc_month)
-from adoptlens.functions.joins import bounded_broadcast
 from adoptlens.functions.names import normalize_name
 
-__all__ = ["bounded_broadcast", "month_index", "month_of_index", "normalize_name",
+__all__ = ["month_index", "month_of_index", "normalize_name",
            "utc_date", "utc_instant", "utc_month"]

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adoptlens.functions import bounded_broadcast, utc_month
+from adoptlens.functions import utc_month
 
 
 def month_project_counts(log: DataFrame) -> DataFrame:
@@ -19,20 +19,17 @@ def month_project_counts(log: DataFrame) -> DataFrame:
                .agg(F.count(F.lit(1)).alias("downloads")))
 
 
-def heavy_hitters(log: DataFrame, support: float = 0.01, max_items: int = 200) -> DataFrame:
+def heavy_hitters(log: DataFrame, support: float = 0.01) -> DataFrame:
     """Per month, the projects holding at least ``support`` of the month's rows.
 
     Counts per (month, project) are exact: after map-side partial aggregation the
     shuffle carries one row per project and map task, which is smaller than shipping
     per-task frequency sketches.  Exact counts satisfy any additive error bound, and at
-    most 1 / support projects can pass the threshold (capped at ``max_items``).
+    most 1 / support projects can pass the threshold.
     """
     counts = month_project_counts(log)
-    total = F.sum("downloads").over(Window.partitionBy("month"))
-    ranked = (counts.withColumn("total", total)
-                    .where(F.col("downloads") >= F.lit(support) * F.col("total")))
-    top = Window.partitionBy("month").orderBy(F.desc("downloads"), F.asc("project"))
-    return (ranked.withColumn("r", F.row_number().over(top)).where(F.col("r") <= max_items)
+    total = counts.groupBy("month").agg(F.sum("downloads").alias("total"))
+    return (counts.join(total, "month").where(F.col("downloads") >= F.lit(support) * F.col("total"))
                   .select("month", "project", F.col("downloads").alias("est_downloads")))
 
 
@@ -67,7 +64,7 @@ def package_rank(log: DataFrame, cohort: DataFrame) -> DataFrame:
         "month", "project",
         F.rank().over(by_month.orderBy(F.desc("downloads"))).cast("long").alias("est_rank"),
         F.count(F.lit(1)).over(by_month).cast("long").alias("projects"))
-    members = bounded_broadcast(cohort.select(F.col("package").alias("project")).distinct())
+    members = cohort.select(F.col("package").alias("project")).distinct()
     return (ranked.join(members, "project", "left_semi")
                   .select("month", F.col("project").alias("package"), "est_rank", "projects"))
 

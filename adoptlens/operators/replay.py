@@ -14,7 +14,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adoptlens.functions import bounded_broadcast
 from adoptlens.operators.rollups import HISTORY_START
 from adoptlens.session import ensure_checkpoint_dir
 from adoptlens.sources import snapshots
@@ -72,10 +71,10 @@ def resolve_star_files(picks: DataFrame, archive: DataFrame) -> DataFrame:
     alphabetically first CSV directly under ``Data/``, else NULL; with ``used_fallback``."""
     expected = F.concat(F.lit("Data/ranking-"), F.date_format("authored", "yyyy-MM-dd"),
                         F.lit(".csv"))
-    p = bounded_broadcast(picks.select("month", "sha", expected.alias("expected")))
+    p = picks.select("month", "sha", expected.alias("expected"))
     csvs = (archive.select("sha", "path")
                    .where(F.col("path").startswith("Data/") & F.col("path").endswith(".csv")
-                          & ~F.substring("path", 6, 1 << 20).contains("/")))
+                          & ~F.expr("substring(path, 6)").contains("/")))
     cand = csvs.join(p, "sha")
     best = cand.groupBy("month").agg(
         F.max(F.when(F.col("path") == F.col("expected"), F.col("path"))).alias("exact"),
@@ -89,7 +88,7 @@ def resolve_star_files(picks: DataFrame, archive: DataFrame) -> DataFrame:
 def chosen_download_files(picks: DataFrame, archive: DataFrame) -> DataFrame:
     """Picks joined to their snapshot file (content NULL when the revision lacks it)."""
     files = (archive.where(F.col("path") == SNAPSHOT_FILE).select("sha", "content")
-                    .join(bounded_broadcast(picks.select("sha").distinct()), "sha", "left_semi"))
+                    .join(picks.select("sha").distinct(), "sha", "left_semi"))
     return picks.join(files, "sha", "left")
 
 
@@ -143,7 +142,7 @@ def replay_downloads(log: DataFrame, archive: DataFrame, cohort: DataFrame,
         check_chosen_documents(docs)
     ent = snapshots.explode_entries(docs.where(F.col("status") == snapshots.OK)
                                         .select("month", "doc", "entries"))
-    members = bounded_broadcast(cohort.select(F.col("package").alias("project")).distinct())
+    members = cohort.select(F.col("package").alias("project")).distinct()
     return (ent.join(members, "project", "left_semi")
                .select("month", F.col("project").alias("package"),
                        F.col("download_count").alias("downloads")))
@@ -154,7 +153,7 @@ def ingest_audit(log: DataFrame, archive: DataFrame, cohort: DataFrame) -> DataF
     picks = download_picks(log)
     files = chosen_download_files(picks, archive)
     docs = snapshots.parse_snapshot_documents(files.where(F.col("content").isNotNull()))
-    members = bounded_broadcast(cohort.select(F.col("package").alias("project")).distinct()
+    members = (cohort.select(F.col("package").alias("project")).distinct()
                                 .withColumn("member", F.lit(1)))
     ent = snapshots.explode_entries(docs.select("month", "doc", "entries"))
     matched = (ent.join(members, "project", "left")
@@ -201,13 +200,13 @@ def replay_stars(log: DataFrame, archive: DataFrame, aliases: DataFrame,
     """
     picks = star_picks(log)
     chosen = resolve_star_files(picks, archive).where(F.col("path").isNotNull())
-    files = (archive.join(bounded_broadcast(chosen.select("sha", "path", "month")),
+    files = (archive.join(chosen.select("sha", "path", "month"),
                           ["sha", "path"]))
     records = snapshots.parse_ranking_files(files.select("sha", "path", "content"))
-    records = records.join(bounded_broadcast(chosen.select("sha", "path", "month")), ["sha", "path"])
+    records = records.join(chosen.select("sha", "path", "month"), ["sha", "path"])
     url = F.coalesce(F.col("repo_url"), F.lit(""))
-    name = F.when(url.startswith(prefix), F.substring(url, len(prefix) + 1, 1 << 20)).otherwise(url)
-    mapping = bounded_broadcast(aliases.select(F.col("alias").alias("name"), "repo"))
+    name = F.when(url.startswith(prefix), F.substring(url, F.lit(len(prefix) + 1), F.length(url))).otherwise(url)
+    mapping = aliases.select(F.col("alias").alias("name"), "repo")
     tracked = records.select("month", name.alias("name"), "stars").join(mapping, "name")
     valid = F.col("stars").rlike(_INTEGER_TEXT) & F.trim("stars").try_cast("bigint").isNotNull()
     tracked = tracked.select("month", "repo", "stars",

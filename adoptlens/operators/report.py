@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adoptlens.functions import bounded_broadcast
 
 BASELINE = "baseline"
 
@@ -43,7 +42,7 @@ def is_ai(category: str = "category"):
 
 
 def with_cohort(monthly: DataFrame, cohort: DataFrame, columns: Sequence[str]) -> DataFrame:
-    dim = bounded_broadcast(cohort.select("package", *columns))
+    dim = cohort.select("package", *columns)
     return monthly.join(dim, "package")
 
 
@@ -125,7 +124,7 @@ def hype_gap(stars: DataFrame, bridge: DataFrame, monthly: DataFrame) -> DataFra
     latest_stars = latest_stars_per_repo(stars).withColumnRenamed("cumulative_stars", "stars")
     latest_dl = (monthly.where(F.col("month") == latest_month(monthly))
                         .select("package", "downloads"))
-    joined = (latest_stars.join(bounded_broadcast(bridge.select("repo", "package")), "repo")
+    joined = (latest_stars.join(bridge.select("repo", "package"), "repo")
                           .join(latest_dl, "package"))
     ratio = F.round(F.try_divide(F.col("downloads").cast("double"),
                                  F.col("stars").cast("double")), 0)
@@ -137,7 +136,7 @@ def hype_gap(stars: DataFrame, bridge: DataFrame, monthly: DataFrame) -> DataFra
 
 def hype_gap_monthly(stars: DataFrame, bridge: DataFrame, monthly: DataFrame) -> DataFrame:
     """Installs per star for each bridged repo in every month where both figures exist."""
-    joined = (stars.join(bounded_broadcast(bridge.select("repo", "package")), "repo")
+    joined = (stars.join(bridge.select("repo", "package"), "repo")
                    .join(monthly, ["package", "month"]))
     ratio = F.when(F.col("cumulative_stars") != 0,
                    F.col("downloads") / F.col("cumulative_stars"))
@@ -183,14 +182,14 @@ def baseline_multiple(monthly: DataFrame, cohort: DataFrame) -> DataFrame:
     """Latest-month downloads of each non-baseline package over each baseline package's.
 
     The pairing is an equi-join on the latest month; the baseline side is a handful of
-    packages and is broadcast after a size check.
+    packages and small.
     """
     latest = with_cohort(monthly.where(F.col("month") == latest_month(monthly)), cohort,
                          ["category"])
     ai = latest.where(is_ai()).select("month", "package", "downloads")
     base = latest.where(F.col("category") == BASELINE).select(
         "month", F.col("package").alias("baseline"), F.col("downloads").alias("base_downloads"))
-    pairs = ai.join(bounded_broadcast(base, 10_000), "month")
+    pairs = ai.join(base, "month")
     return pairs.select("package", "baseline",
                         F.try_divide(F.col("downloads").cast("double"),
                                      F.col("base_downloads").cast("double")).alias("ratio"))

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adoptlens.functions import (bounded_broadcast, normalize_name, utc_date, utc_instant,
+from adoptlens.functions import (normalize_name, utc_date, utc_instant,
                                  utc_month)
 
 # Installers that mirror whole indexes rather than install packages.
@@ -31,7 +31,7 @@ def _not_mirror(installer: str = "installer"):
 
 def cohort_members(cohort: DataFrame, column: str = "project") -> DataFrame:
     """The cohort's package ids as a one-column frame, ready for a semi join."""
-    return bounded_broadcast(cohort.select(F.col("package").alias(column)).where(
+    return (cohort.select(F.col("package").alias(column)).where(
         F.col(column).isNotNull()))
 
 
@@ -186,9 +186,9 @@ def near_miss_names(log: DataFrame, cohort: DataFrame) -> DataFrame:
     """
     per_project = log.groupBy("project").agg(F.count(F.lit(1)).alias("rows"))
     packages = cohort.select("package").where(F.col("package").isNotNull()).distinct()
-    keyed = bounded_broadcast(packages.withColumn("norm", normalize_name("package")))
+    keyed = packages.withColumn("norm", normalize_name("package"))
     matches = (per_project.where(F.col("project").isNotNull())
-               .join(bounded_broadcast(packages.withColumnRenamed("package", "project")),
+               .join(packages.withColumnRenamed("package", "project"),
                      "project", "left_anti")
                .withColumn("norm", normalize_name("project"))
                .join(keyed, "norm"))
@@ -261,7 +261,7 @@ def monthly_stars(events: DataFrame, aliases: DataFrame,
     Events under an old repository name are not counted, so totals start at zero at
     ``since`` and never fall.  Returns ``month, repo, new_stars, cumulative_stars``.
     """
-    tracked = bounded_broadcast(aliases.select(F.col("repo").alias("repo_name")).distinct())
+    tracked = aliases.select(F.col("repo").alias("repo_name")).distinct()
     rows = star_rows(events, since).join(tracked, "repo_name", "left_semi")
     counts = (rows.groupBy(utc_month("created_at").alias("month"), F.col("repo_name").alias("repo"))
                   .agg(F.count(F.lit(1)).alias("new_stars")))
@@ -272,7 +272,7 @@ def canonical_star_rows(events: DataFrame, aliases: DataFrame,
                         since: dt.date | None = HISTORY_START,
                         extra: Sequence[str] = ()) -> DataFrame:
     """Star events whose repo_name is a known alias, filed under the canonical repo."""
-    mapping = bounded_broadcast(aliases.select(F.col("alias").alias("repo_name"), "repo"))
+    mapping = aliases.select(F.col("alias").alias("repo_name"), "repo")
     rows = star_rows(events, since, columns=("created_at", "repo_name", *extra))
     return rows.join(mapping, "repo_name").drop("repo_name")
 
@@ -311,7 +311,7 @@ def repo_activity(events: DataFrame, aliases: DataFrame,
     Redeliveries are dropped by (event id, repository) first, a shuffle spread over
     event ids whatever the repository; the monthly counts then combine map-side.
     """
-    mapping = bounded_broadcast(aliases.select(F.col("alias").alias("repo_name"), "repo"))
+    mapping = aliases.select(F.col("alias").alias("repo_name"), "repo")
     rows = events.select("event_id", "created_at", "repo_name", "event_type").where(
         F.col("event_id").isNotNull())
     if since is not None:
@@ -350,7 +350,7 @@ def late_arrival_profile(log: DataFrame, block_rows: int = 1_000_000) -> DataFra
     # Blocks are few (input size / block size); a global window over them is cheap.
     before = Window.orderBy("file", "block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("prev_max_blocks", F.max("block_max").over(before))
-    joined = rows.join(bounded_broadcast(blocks.select("file", "block", "prev_max_blocks")),
+    joined = rows.join(blocks.select("file", "block", "prev_max_blocks"),
                        ["file", "block"])
     prev_max = F.greatest("prev_max_in_block", "prev_max_blocks")
     delay_h = (F.unix_micros(prev_max) - F.unix_micros("ts")) / F.lit(3_600_000_000)

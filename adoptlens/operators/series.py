@@ -15,7 +15,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adoptlens.functions import bounded_broadcast, month_index, month_of_index
+from adoptlens.functions import month_index, month_of_index
 
 
 def _with_t(series: DataFrame) -> DataFrame:
@@ -100,7 +100,8 @@ def _split_search(rows: DataFrame, min_segment: int) -> DataFrame:
     cand = (sums.where((F.col("i") >= min_segment) & (F.col("n_all") - F.col("i") >= min_segment))
                 .select("key", "i", ls.alias("left_slope"), rs.alias("right_slope"),
                         F.round(le + re_, 9).alias("sse"))
-                .where(F.col("right_slope") > F.col("left_slope")))
+                # A smaller gain is rounding noise of the prefix sums.
+                .where(F.col("right_slope") > F.col("left_slope") + 1e-9))
     best = cand.groupBy("key").agg(F.min_by(F.struct("i", "left_slope", "right_slope"),
                                             F.struct("sse", "i")).alias("b"))
     best = best.select("key", F.col("b.i").alias("k"), F.col("b.left_slope").alias("left_slope"),
@@ -305,7 +306,7 @@ def coverage_gaps(series: DataFrame, loaded_months: DataFrame) -> DataFrame:
     months = spans.select("key", F.explode(F.sequence(F.col("first"), end,
                                                       F.expr("INTERVAL 1 MONTH"))).alias("month"))
     missing = months.join(series.select("key", "month"), ["key", "month"], "left_anti")
-    loaded = bounded_broadcast(loaded_months.select("month").distinct()
+    loaded = (loaded_months.select("month").distinct()
                                .withColumn("loaded", F.lit(True)))
     return (missing.join(loaded, "month", "left")
                    .select("key", "month",
@@ -315,7 +316,7 @@ def coverage_gaps(series: DataFrame, loaded_months: DataFrame) -> DataFrame:
 
 def merge_renamed(series: DataFrame, renames: DataFrame) -> DataFrame:
     """Sum each renamed key's old and new names into one line; other keys pass through."""
-    mapping = bounded_broadcast(renames.select(F.col("old_package").alias("key"),
+    mapping = (renames.select(F.col("old_package").alias("key"),
                                                F.col("new_package").alias("new_key")))
     mapped = series.join(mapping, "key", "left").withColumn("key", F.coalesce("new_key", "key"))
     return mapped.groupBy("month", "key").agg(F.sum("value").cast("long").alias("downloads"))

@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 
 from adoptlens.functions import month_index, month_of_index
 
+#: Residual spread, in natural-log units, that may be rounding noise: the fits come from running
+#: sums, so a series that follows its trend exactly shows a spread of about 1e-7.
+NOISE = 1e-6
+
 
 def trailing_fit(series: DataFrame, lo: int, hi: int) -> DataFrame:
     """Add a trailing fit to each row of ``series`` (key, month, value).
@@ -97,7 +101,7 @@ def anomaly_months(series: DataFrame, window: int = 12, min_points: int = 6,
     r = F.log(F.col("value").cast("double")) - expected
     scored = fits.where(F.col("value") > 0).select(
         "key", "month", "value", s.alias("s"), expected.alias("ln_expected"), r.alias("r"))
-    flagged = scored.where((F.col("s") > 0) & (F.abs("r") > threshold * F.col("s")))
+    flagged = scored.where((F.col("s") > NOISE) & (F.abs("r") > threshold * F.col("s")))
     return flagged.select(F.col("key").alias("package"), "month",
                           F.exp("ln_expected").alias("expected"),
                           F.col("value").alias("actual"), (F.col("r") / F.col("s")).alias("z"),

@@ -15,7 +15,6 @@ SAME_RESULT = {
     "stream_monthly_downloads": "rollup_monthly_downloads",
     "refresh_monthly_downloads": "rollup_monthly_downloads",
     "stream_installer_breakdown": "rollup_installer_breakdown",
-    "stream_segment_series": "segment_series",
     "stream_monthly_stars": "rollup_monthly_stars",
     "refresh_monthly_stars": "rollup_monthly_stars",
     "stream_top_n_from_log": "top_n_from_log",

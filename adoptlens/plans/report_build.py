@@ -31,9 +31,9 @@ def report_queries(monthly: DataFrame, stars: DataFrame, cohort: DataFrame,
                                  ["month", "package"]),
         "compute_tell_series": (report.member_series(monthly, cohort, report.COMPUTE_TELL),
                                 ["month", "package"]),
-        "scale_check": (report.scale_check(monthly, cohort), ["downloads"]),
+        "scale_check": (report.scale_check(monthly, cohort), [F.desc("downloads")]),
         "star_curves": (report.star_curves(stars), ["month", "repo"]),
-        "hype_gap": (gap, ["installs_per_star"]),
+        "hype_gap": (gap, [F.desc("installs_per_star")]),
         "rank_divergence": (report.rank_divergence(gap), ["star_rank"]),
         "baseline_multiple": (report.baseline_multiple(monthly, cohort), ["package", "baseline"]),
         "lead_changes": (series.lead_changes(members), ["month"]),

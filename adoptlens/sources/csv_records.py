@@ -39,6 +39,7 @@ def file_records(content: str) -> Iterator[list]:
 
 def parse_ranking_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """``mapInPandas`` body: (sha, path, content) rows in, one row per record out."""
+    csv.field_size_limit(sys.maxsize)  # a description may be of any length
     for batch in batches:
         out = []
         for sha, path, content in zip(batch["sha"], batch["path"], batch["content"]):

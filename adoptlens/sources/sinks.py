@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import types as T
 
 
@@ -40,14 +40,7 @@ def write_partitioned_parquet(df: DataFrame, path: str, partition_by: Sequence[s
        .write.mode("overwrite").partitionBy(*partition_by).parquet(path))
 
 
-def write_json_result(df: DataFrame, path: str, order_by: Sequence[str] | None = None,
-                      max_rows: int | None = None) -> None:
-    """Freeze a (small) report result as JSON files, keeping NULL fields.
-
-    With ``max_rows`` only the first rows in ``order_by`` order are kept, for a report
-    that shows a top-k table; the ordering makes the cut deterministic.
-    """
+def write_json_result(df: DataFrame, path: str, order_by: Sequence[str | Column] | None = None) -> None:
+    """Freeze a (small) report result as JSON files in ``order_by`` order, keeping NULL fields."""
     out = df.orderBy(*order_by) if order_by else df
-    if max_rows is not None:
-        out = out.limit(max_rows)
     out.write.mode("overwrite").option("ignoreNullFields", "false").json(path)

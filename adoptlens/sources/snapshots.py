@@ -60,7 +60,7 @@ def parse_snapshot_documents(files: DataFrame) -> DataFrame:
     doc = F.try_parse_json("content")
     parsed = files.withColumn("doc", doc).withColumn(
         "entries", F.try_variant_get("doc", "$.rows", "array<variant>"))
-    all_ok = F.forall("entries", _entry_ok)
+    all_ok = F.forall("entries", lambda entry: F.coalesce(_entry_ok(entry), F.lit(False)))
     status = (F.when(F.col("doc").isNull(), F.lit(MALFORMED))
               .when(F.col("entries").isNull(), F.lit(MISSING_ROWS))
               .when(~all_ok, F.lit(BAD_ENTRY))

@@ -17,7 +17,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adoptlens.functions import bounded_broadcast
 from adoptlens.operators import replay
 from adoptlens.sources import snapshots
 from adoptlens.streaming.versioned import VersionedTable
@@ -42,13 +41,13 @@ def replay_downloads_incremental(spark: SparkSession, revision_log: DataFrame,
     else:
         same = (current.join(previous.select("month", "sha"), ["month", "sha"], "left_semi"))
         changed = current.join(same.select("month"), "month", "left_anti")
-    changed = bounded_broadcast(changed)
+    changed = changed
 
     files = replay.chosen_download_files(changed, archive).where(F.col("content").isNotNull())
     docs = snapshots.parse_snapshot_documents(files)
     replay.check_chosen_documents(docs)
     entries = snapshots.explode_entries(docs.select("month", "sha", "doc", "entries"))
-    members = bounded_broadcast(cohort.select(F.col("package").alias("project")).distinct())
+    members = cohort.select(F.col("package").alias("project")).distinct()
     fresh = (entries.join(members, "project", "left_semi")
                     .select("month", F.col("project").alias("package"),
                             F.col("download_count").alias("downloads"), "sha"))

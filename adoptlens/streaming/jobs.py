@@ -21,16 +21,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adoptlens import schemas
-from adoptlens.functions import bounded_broadcast, utc_instant, utc_month
+from adoptlens.functions import utc_instant, utc_month
 from adoptlens.operators import report, rollups
 from adoptlens.streaming.versioned import VersionedTable, upsert
 
 
 def read_stream(spark: SparkSession, source_dir: str, name: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files ``<source_dir>/<name>*.parquet`` with the table's schema."""
-    reader = (spark.readStream.schema(schemas.TABLES[name])
-                   .option("pathGlobFilter", f"{name}*.parquet"))
+    """Stream the table ``<source_dir>/<name>.parquet`` with its declared schema.
+
+    A large table is a folder of that name, and files added to it are picked up. Where the table
+    is a single file, files ``<name>-<suffix>.parquet`` beside it extend it.
+    """
+    reader = spark.readStream.schema(schemas.TABLES[name])
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{source_dir}/{name}.parquet")
+    files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if files.exists(path) and files.getFileStatus(path).isDirectory():
+        source_dir = path.toString()
+    else:
+        reader = reader.option("pathGlobFilter", f"{name}{{,-*}}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(source_dir)
@@ -50,10 +59,12 @@ def run_upsert_stream(totals: DataFrame, keys: list[str], state_dir: str,
     table = VersionedTable(spark, f"{state_dir}/table")
 
     def merge(batch: DataFrame, epoch: int) -> None:
+        batch.persist()  # the upsert reads it twice
         merged = upsert(table.read(before=epoch), batch, keys)
         if finish is not None:
             merged = finish(merged)
         table.write(epoch, merged)
+        batch.unpersist()
 
     writer = (totals.writeStream.outputMode("update").foreachBatch(merge)
                     .option("checkpointLocation", f"{state_dir}/checkpoint"))
@@ -108,7 +119,7 @@ def segment_series_stream(spark: SparkSession, source_dir: str, cohort: DataFram
     """Monthly downloads per non-baseline segment, kept current from the log."""
     rows = _download_rows(spark, source_dir, cohort, rollups.HISTORY_START, True,
                           max_files_per_trigger)
-    dim = bounded_broadcast(cohort.select(F.col("package").alias("project"), "category")
+    dim = (cohort.select(F.col("package").alias("project"), "category")
                                   .where(report.is_ai()))
     totals = (rows.join(dim, "project")
                   .groupBy(utc_month("ts").alias("month"), report.segment_of().alias("segment"))
@@ -143,7 +154,7 @@ def monthly_stars_stream(spark: SparkSession, source_dir: str, aliases: DataFram
                          max_files_per_trigger: int | None = None):
     """Monthly new stars and running totals of tracked repositories (current names)."""
     events = read_stream(spark, source_dir, "repo_events", max_files_per_trigger)
-    tracked = bounded_broadcast(aliases.select(F.col("repo").alias("repo_name")).distinct())
+    tracked = aliases.select(F.col("repo").alias("repo_name")).distinct()
     rows = rollups.star_rows(events).join(tracked, "repo_name", "left_semi")
     totals = (rows.groupBy(utc_month("created_at").alias("month"),
                            F.col("repo_name").alias("repo"))
@@ -158,13 +169,14 @@ def unique_star_events_stream(spark: SparkSession, source_dir: str, aliases: Dat
     """Monthly stars per tracked repository (old names folded in), each event id once,
     however late its redelivery arrives.  The set of seen event ids is streaming state."""
     events = read_stream(spark, source_dir, "repo_events", max_files_per_trigger)
+    mapping = aliases.select(F.col("alias").alias("repo_name"), "repo")
+    # Tracked repositories only, so the seen ids do not grow with all other events. Copies of an
+    # event agree in every column, so the join keeps all of them or none.
     stars = (events.where(F.col("event_type") == rollups.STAR_EVENT)
                    .where(F.col("created_at") >= utc_instant(rollups.HISTORY_START))
                    .select("event_id", "created_at", "repo_name")
-                   .dropDuplicates(["event_id"]))
-    mapping = bounded_broadcast(aliases.select(F.col("alias").alias("repo_name"), "repo"))
-    totals = (stars.join(mapping, "repo_name")
-                   .groupBy(utc_month("created_at").alias("month"), "repo")
+                   .join(mapping, "repo_name").dropDuplicates(["event_id"]))
+    totals = (stars.groupBy(utc_month("created_at").alias("month"), "repo")
                    .agg(F.count(F.lit(1)).alias("new_stars")))
     return run_upsert_stream(totals, ["month", "repo"], state_dir, finish=_star_running_total,
                              available_now=available_now)

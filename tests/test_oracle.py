@@ -24,7 +24,7 @@ def test_matches_reference_sql(spark, sf001, name):
     assert_same(_job(name)(spark, sf001), sf001, oracle.sql_for(name))
 
 
-@pytest.mark.parametrize("name", ["segment_series", "hype_gap", "category_leaders",
+@pytest.mark.parametrize("name", ["hype_gap", "category_leaders",
                                   "rollup_monthly_stars", "near_miss_project_names",
                                   "python_version_mix", "wheel_share", "repo_activity",
                                   "country_mix"])

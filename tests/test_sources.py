@@ -3,13 +3,15 @@ revision log survives a round trip through its text export."""
 
 import datetime as dt
 import glob
+import json
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from adoptlens import schemas
 from adoptlens.operators import replay
-from adoptlens.sources import sinks
+from adoptlens.sources import sinks, snapshots
 from adoptlens.sources import (read_dimension_csv, read_revision_log_text, read_table,
                                register_tables, write_dimension_parquet,
                                write_revision_log_text)
@@ -69,7 +71,7 @@ def test_revision_log_text_odd_messages(spark):
     assert sorted(read_revision_log_text(spark, f"{out}/log").collect()) == sorted(log.collect())
 
 
-def test_json_result_keeps_nulls_and_order_and_caps(spark):
+def test_json_result_keeps_nulls_and_order(spark):
     rows = [("b", 2, None), ("a", 3, "x"), ("c", 1, "y")]
     df = spark.createDataFrame(rows, "k string, v int, note string")
     out = tempfile.mkdtemp(prefix="adoptlens-json-")
@@ -78,5 +80,17 @@ def test_json_result_keeps_nulls_and_order_and_caps(spark):
     assert sorted((r.k, r.v, r.note) for r in back.collect()) == sorted(rows)
     text = "".join(open(f).read() for f in sorted(glob.glob(f"{out}/all/*.json")))
     assert '"note":null' in text
-    sinks.write_json_result(df, f"{out}/top", ["v"], max_rows=2)
-    assert sorted(r.k for r in spark.read.json(f"{out}/top").collect()) == ["b", "c"]
+    sinks.write_json_result(df, f"{out}/down", [F.desc("v")])
+    lines = "".join(open(f).read() for f in sorted(glob.glob(f"{out}/down/*.json"))).splitlines()
+    assert [json.loads(x)["k"] for x in lines] == ["a", "b", "c"]
+
+
+def test_ranking_field_of_any_length(spark):
+    files = spark.createDataFrame([("s", "p", "repo_url,description\nu,\"" + "x" * 200_000 + "\"\n")],
+                                  "sha string, path string, content string")
+    assert len(snapshots.parse_ranking_files(files).first().description) == 200_000
+
+
+def test_entry_without_project_is_bad(spark):
+    files = spark.createDataFrame([("s", '{"rows": [{"download_count": 5}]}')], "sha string, content string")
+    assert snapshots.parse_snapshot_documents(files).first().status == snapshots.BAD_ENTRY
