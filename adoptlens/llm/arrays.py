@@ -109,7 +109,7 @@ def shingles(words: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndar
     doc = np.repeat(np.arange(len(n)), n)
     left = offsets[1:][doc] - np.arange(len(words))
     out = np.zeros(len(words), _U)
-    for k in range(size):
+    for k in range(min(size, len(words))):
         here = words[k:] * powers("up", size + 1)[k + 1]
         if k:
             here = np.where(left[:len(words) - k] > k, here, _U(0))

@@ -65,7 +65,7 @@ class ItemIndex:
         full.sort(key=lambda i: common[i])
         self.ids = ids[full]
         self.parts = [tuple(_threes(x) if len(x) else None for x in parts[i]) for i in full]
-        lengths = np.array([sum(map(len, parts[i])) for i in full])
+        lengths = np.array([sum(map(len, parts[i])) for i in full], np.int64)
         self.step = max([LEAST_STEP, *lengths])
 
         self.terms = words
