@@ -147,8 +147,12 @@ def near_copy_groups(docs: DataFrame, words: int = 4) -> DataFrame:
         *_KEYS, F.col("least.doc_id").alias("node"), F.col("least.bands").alias("bands")), "classes")
     buckets = classes.where("node is not null").select("node", F.posexplode("bands").alias("band", "value"))
     leaders = buckets.groupBy("band", "value").agg(F.min("node").alias("leader"), F.count("*").alias("n")).where("n > 1")
-    families = written(components(buckets.join(leaders, ["band", "value"]).select(
-        F.col("node").alias("a"), F.col("leader").alias("b"))), "families")
+    # A document and all leaders of its buckets are tied to the least of these: few edges, as
+    # the members of a large group share their leaders.
+    led = buckets.join(leaders, ["band", "value"]).select(
+        "node", "leader", F.min("leader").over(Window.partitionBy("node")).alias("least"))
+    families = written(components(led.select(F.col("node").alias("a"), F.col("least").alias("b")).distinct().union(
+        led.select("leader", "least").distinct())), "families")
 
     wanted = classes.join(families, "node").select(
         F.col("node").alias("doc_id"), F.col("component").alias("family"), *[F.col(k).alias(f"own_{k}") for k in _KEYS])
