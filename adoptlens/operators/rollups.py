@@ -113,6 +113,21 @@ def python_version_mix(log: DataFrame, cohort: DataFrame,
     return counts.withColumn("share", F.col("downloads") / total)
 
 
+def version_adoption(log: DataFrame, since: dt.date = HISTORY_START) -> DataFrame:
+    """Per month, package and major version: downloads and share of the package's month.
+
+    The major version is the number at the very start of ``version``; versions without one, or
+    with one beyond 64 bits, form a NULL group.  Every project counts under the name it was sent
+    with.  Mirror clients are left out."""
+    major = F.regexp_extract("version", "^[0-9]+", 0).try_cast("bigint")
+    rows = log.where(F.col("ts") >= utc_instant(since)).where(_not_mirror())
+    counts = (rows.groupBy(utc_month("ts").alias("month"), F.col("project").alias("package"),
+                           major.alias("major"))
+                  .agg(F.count(F.lit(1)).alias("downloads")))
+    total = F.sum("downloads").over(Window.partitionBy("month", "package"))
+    return counts.withColumn("share", F.col("downloads") / total)
+
+
 def country_mix(log: DataFrame, cohort: DataFrame, since: dt.date = HISTORY_START) -> DataFrame:
     """Per month and country (NULL its own group): cohort downloads and share of the month.
     Mirror clients are left out: a mirror's country says nothing about its users."""

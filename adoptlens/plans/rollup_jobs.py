@@ -86,6 +86,11 @@ def wheel_share(spark: SparkSession, tables_dir: str) -> DataFrame:
                                table(spark, tables_dir, "cohort"))
 
 
+def version_adoption(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month by month, how each package's downloads split across its major versions."""
+    return rollups.version_adoption(table(spark, tables_dir, "download_log"))
+
+
 def repo_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly stars, pushes and forks of each tracked repository, old names folded in."""
     return rollups.repo_activity(table(spark, tables_dir, "repo_events"),
