@@ -12,7 +12,7 @@ are found and confirmed on the full shingle sets without comparing every pair:
 * if the left side is at most 0, both are also linked to the member nearest to the centre, so
   one comparison with that member settles all such pairs;
 * any other linked pair shares one of the ``|u| // 4 + 1`` rarest elements of its differences,
-  and only documents that share one are compared.
+  and only documents that share one, with enough other elements left to share, are compared.
 """
 
 from __future__ import annotations
@@ -110,17 +110,19 @@ def confirmed_links(members: DataFrame) -> DataFrame:
     apart = apart.join(nearest, "family").withColumn("tied", F.expr("excess + near.excess <= 0"))
     star = apart.where("tied and node != near.node").select(F.col("node").alias("a"), F.col("near.node").alias("b"))
 
-    each = apart.select("family", "node", "tied", "n_shingles", F.size("apart").alias("n_apart"),
+    each = apart.select("family", "node", "tied", "excess", "n_shingles", F.size("apart").alias("n_apart"),
                         F.explode("apart").alias("x"))
     shared = each.groupBy("family", "x").agg(F.count("*").alias("among"), F.min("tied").alias("all_tied")).where("among > 1")
     each = each.join(shared, ["family", "x"])
     mine = Window.partitionBy("node")
-    rare = (each.withColumn("rank", F.row_number().over(mine.orderBy("among", "x"))
-                            + F.col("n_apart") - F.count("*").over(mine))
-            .where("rank <= floor(n_shingles / 4) + 1 and not all_tied").select("family", "x", "node", "tied"))
-    pairs = (rare.where("not tied").select("family", "x", F.col("node").alias("a"))
-             .join(rare.select("family", "x", F.col("node").alias("b"), F.col("tied").alias("b_tied")), ["family", "x"])
-             .where("b_tied or a < b").select("a", "b").distinct())
+    rare = (each.withColumn("left", F.count("*").over(mine) - F.row_number().over(mine.orderBy("among", "x")) + 1)
+            .where("n_apart - left < floor(n_shingles / 4) + 1 and not all_tied"))
+    holder = lambda name: rare.select("family", "x", F.col("node").alias(name), *[
+        F.col(c).alias(f"{c}_{name}") for c in ("tied", "excess", "left")])
+    # Where x is the rarest element that two members share, they share no more than either has left.
+    pairs = (holder("a").where("not tied_a").join(holder("b"), ["family", "x"])
+             .where("(tied_b or a < b) and excess_a + excess_b <= 18 * least(left_a, left_b)")
+             .select("a", "b").distinct())
     side = lambda name: apart.select(F.col("node").alias(name), F.col("apart").alias(f"apart_{name}"),
                                      F.col("excess").alias(f"excess_{name}"))
     more = (pairs.join(side("a"), "a").join(side("b"), "b")
