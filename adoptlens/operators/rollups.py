@@ -222,13 +222,12 @@ def first_sighting(monthly: DataFrame) -> DataFrame:
                            F.col("peak.downloads").alias("peak_downloads")))
 
 
-def fastest_growing(log: DataFrame, min_end: int = 1000, months: int = 12) -> DataFrame:
+def fastest_growing(monthly: DataFrame, min_end: int = 1000, months: int = 12) -> DataFrame:
     """Rank every project with at least ``min_end`` downloads in the latest month by its
     growth multiple over ``months`` months (NULL multiples ranked last, tied)."""
-    monthly = all_project_monthly(log, since=None)
     end = monthly.agg(F.max("month")).first()[0]
     if end is None:
-        return log.sparkSession.createDataFrame(
+        return monthly.sparkSession.createDataFrame(
             [], "project string, end_downloads bigint, base_downloads bigint, "
                 "multiple double, growth_rank int")
     base = F.add_months(F.lit(end), -months)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adoptlens.operators import approx, quality, renames, rollups, shapes
-from adoptlens.plans.common import as_series, monthly_downloads, table
+from adoptlens.plans.common import as_series, stored_monthly_downloads, table
 from adoptlens.session import new_run_dir
 
 
@@ -53,4 +53,4 @@ def cohort_dimension_check(spark: SparkSession, tables_dir: str,
 
 def trajectory_clusters(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFrame:
     """Cohort packages grouped by the shape of their adoption curves."""
-    return shapes.trajectory_clusters(as_series(monthly_downloads(spark, tables_dir)), k)
+    return shapes.trajectory_clusters(as_series(stored_monthly_downloads(spark, tables_dir)), k)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adoptlens.operators import rollups
+from adoptlens.session import new_run_dir
 from adoptlens.sources import read_table
 
 
@@ -24,6 +25,18 @@ def monthly_stars(spark: SparkSession, tables_dir: str) -> DataFrame:
                                  table(spark, tables_dir, "aliases"))
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a rollup to the shared folder and read it back, so its raw table is scanned once."""
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def stored_monthly_downloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """:func:`monthly_downloads` for reports that use the table several times."""
+    return stored(monthly_downloads(spark, tables_dir), "monthly_downloads")
+
+
 def as_series(monthly: DataFrame, key: str = "package", value: str = "downloads") -> DataFrame:
     """A ``key, month, value`` series view of a monthly table."""
     return monthly.selectExpr(f"`{key}` AS key", "month", f"`{value}` AS value")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adoptlens.operators import report
-from adoptlens.plans.common import monthly_downloads, monthly_stars, table
+from adoptlens.plans.common import monthly_downloads, monthly_stars, stored_monthly_downloads, table
 
 
 def cohort_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -16,7 +16,7 @@ def cohort_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_month_ai_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Non-baseline downloads in the latest month."""
-    return report.latest_month_ai_total(monthly_downloads(spark, tables_dir),
+    return report.latest_month_ai_total(stored_monthly_downloads(spark, tables_dir),
                                         table(spark, tables_dir, "cohort"))
 
 
@@ -40,7 +40,7 @@ def compute_tell_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scale_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest-month downloads of ten packages, baselines against AI packages."""
-    return report.scale_check(monthly_downloads(spark, tables_dir),
+    return report.scale_check(stored_monthly_downloads(spark, tables_dir),
                               table(spark, tables_dir, "cohort"))
 
 
@@ -57,7 +57,7 @@ def latest_stars_per_repo(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hype_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Installs per star of each bridged repository."""
     return report.hype_gap(monthly_stars(spark, tables_dir), table(spark, tables_dir, "bridge"),
-                           monthly_downloads(spark, tables_dir))
+                           stored_monthly_downloads(spark, tables_dir))
 
 
 def hype_gap_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,11 +80,11 @@ def category_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def baseline_multiple(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each non-baseline package's latest downloads over each baseline's."""
-    return report.baseline_multiple(monthly_downloads(spark, tables_dir),
+    return report.baseline_multiple(stored_monthly_downloads(spark, tables_dir),
                                     table(spark, tables_dir, "cohort"))
 
 
 def run_rate(spark: SparkSession, tables_dir: str, target: float = 1e10) -> DataFrame:
     """Non-baseline share and months to add ``target`` downloads at the latest rate."""
-    return report.run_rate(monthly_downloads(spark, tables_dir),
+    return report.run_rate(stored_monthly_downloads(spark, tables_dir),
                            table(spark, tables_dir, "cohort"), target)

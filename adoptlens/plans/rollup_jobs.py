@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from adoptlens import schemas
 from adoptlens.operators import rollups
-from adoptlens.plans.common import monthly_downloads, monthly_stars, table
+from adoptlens.plans.common import monthly_downloads, monthly_stars, stored, table
 from adoptlens.session import new_run_dir
 from adoptlens.sources import sinks
 
@@ -147,7 +147,8 @@ def normalized_project_rollup(spark: SparkSession, tables_dir: str) -> DataFrame
 def fastest_growing_projects(spark: SparkSession, tables_dir: str,
                              min_end: int = 1000) -> DataFrame:
     """Every busy project ranked by growth over the last twelve months."""
-    return rollups.fastest_growing(table(spark, tables_dir, "download_log"), min_end)
+    monthly = rollups.all_project_monthly(table(spark, tables_dir, "download_log"), since=None)
+    return rollups.fastest_growing(stored(monthly, "project_months"), min_end)
 
 
 def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

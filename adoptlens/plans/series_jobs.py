@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adoptlens.operators import report, series, trends
-from adoptlens.plans.common import as_series, monthly_downloads, monthly_stars, table
+from adoptlens.plans.common import as_series, monthly_stars, stored_monthly_downloads, table
 
 # Baskets compared in the report.
 API_CLIENTS = ("promptly", "tokenwire", "routerly", "chainweave")
@@ -20,7 +20,7 @@ DEFAULT_EVENT_DATE = dt.date(2022, 12, 1)
 
 
 def _downloads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return as_series(monthly_downloads(spark, tables_dir))
+    return as_series(stored_monthly_downloads(spark, tables_dir))
 
 
 def year_over_year_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,7 +91,7 @@ def share_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def category_share_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly share of each non-baseline category and its change from the month before."""
-    monthly = monthly_downloads(spark, tables_dir)
+    monthly = stored_monthly_downloads(spark, tables_dir)
     rows = report.with_cohort(monthly, table(spark, tables_dir, "cohort"), ["category"]) \
         .where(report.is_ai()).select("month", "category", F.col("downloads").alias("value"))
     return series.shares_by_group(rows, "category")
@@ -105,7 +105,7 @@ def time_to_threshold(spark: SparkSession, tables_dir: str, threshold: float = 5
 
 def segment_ranking(spark: SparkSession, tables_dir: str, lookback: int = 18) -> DataFrame:
     """Segments present at the end ranked by size and by growth over ``lookback`` months."""
-    seg = report.segment_series(monthly_downloads(spark, tables_dir),
+    seg = report.segment_series(stored_monthly_downloads(spark, tables_dir),
                                 table(spark, tables_dir, "cohort"))
     return series.rank_keys(as_series(seg, key="segment"), lookback)
 
