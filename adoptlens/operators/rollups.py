@@ -380,3 +380,15 @@ def late_arrival_profile(log: DataFrame, block_rows: int = 1_000_000) -> DataFra
                            "max_delay_hours",
                            F.col("q")[0].alias("p50_delay_hours"),
                            F.col("q")[1].alias("p99_delay_hours")))
+
+
+def monthly_installer_counts(daily: DataFrame, cohort: DataFrame) -> DataFrame:
+    """Monthly downloads per cohort package and installer from daily counts.
+
+    A row of ``daily`` stands for as many downloads as its ``downloads`` says.  Mirrors and
+    all dates are included; a NULL installer is its own group.
+    """
+    rows = daily.join(cohort_members(cohort), "project", "left_semi")
+    return (rows.groupBy(F.trunc("date", "month").alias("month"), F.col("project").alias("package"),
+                         "installer")
+                .agg(F.sum("downloads").cast("long").alias("downloads")))

@@ -130,6 +130,28 @@ def daily_download_cube(spark: SparkSession, tables_dir: str,
         "downloads")
 
 
+def rollup_from_daily_counts(spark: SparkSession, tables_dir: str,
+                             out_dir: str | None = None) -> DataFrame:
+    """Monthly downloads per cohort package and installer from stored daily counts.
+
+    Under ``out_dir`` (or a fresh folder of the shared work folder) it writes ``daily_counts``
+    for later runs and, from these, ``monthly_downloads`` (from 2019, mirrors excluded) and
+    ``installer_breakdown`` (all time, mirrors included), without rereading the raw log.
+    """
+    out_dir = out_dir or new_run_dir(spark, "from_daily_counts")
+    daily = daily_download_cube(spark, tables_dir, f"{out_dir}/daily_counts")
+    counts = stored(rollups.monthly_installer_counts(daily, table(spark, tables_dir, "cohort")),
+                    "monthly_installer_counts")
+    counted = counts.where(F.col("month") >= F.lit(rollups.HISTORY_START)).where(
+        F.col("installer").isNull() | ~F.col("installer").isin(*rollups.MIRROR_INSTALLERS))
+    sinks.write_sorted_parquet(
+        counted.groupBy("month", "package").agg(F.sum("downloads").alias("downloads")),
+        f"{out_dir}/monthly_downloads", ["month", "package"], schemas.MONTHLY_DOWNLOADS)
+    (counts.groupBy("package", "installer").agg(F.sum("downloads").alias("downloads"))
+           .write.mode("overwrite").parquet(f"{out_dir}/installer_breakdown"))
+    return counts
+
+
 def rollup_all_projects(spark: SparkSession, tables_dir: str,
                         out_path: str | None = None) -> DataFrame:
     """Monthly downloads of every project in the log, mirrors excluded; written as Parquet."""
