@@ -92,6 +92,25 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray,
     return starts, np.flatnonzero(end) + 1, np.searchsorted(starts, offsets)
 
 
+def word_or_sign_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """As :func:`word_bounds`, but every character of a script written without spaces is a word."""
+    starts, ends, before = word_bounds(data, offsets)
+    lead = np.flatnonzero(data >= 0xE0)
+    if not len(lead):
+        return starts, ends, before
+    a, b = data[lead], data[lead + 1]
+    # Thai and Lao; Burmese and Khmer; kana and ideographs; their compatibility and wide forms; rare ideographs.
+    alone = (((a == 0xE0) & (b >= 0xB8) & (b <= 0xBB)) | ((a == 0xE1) & np.isin(b, [0x80, 0x81, 0x82, 0x9E, 0x9F]))
+             | ((a >= 0xE3) & (a <= 0xE9)) | ((a == 0xEF) & (b >= 0xA4) & (b <= 0xBE) & ~((b >= 0xAC) & (b <= 0xBB)))
+             | ((a == 0xF0) & (b >= 0xA0)))
+    lead = lead[alone]
+    cuts = np.union1d(lead, lead + np.where(data[lead] >= 0xF0, 4, 3))
+    word = np.searchsorted(starts, cuts, "right") - 1
+    cuts = cuts[(cuts > starts[word]) & (cuts < ends[word])]
+    starts, ends = np.sort(np.append(starts, cuts)), np.sort(np.append(ends, cuts))
+    return starts, ends, np.searchsorted(starts, offsets)
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the bytes of every span, from one running sum over the data."""
     total = np.zeros(len(data) + 1, _U)

@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from adoptlens.llm import (decontamination, licenses, mixing, near_copies, quality, repeated_sentences,
@@ -57,6 +58,26 @@ def test_licenses_with_span_and_coverage(spark):
     assert [tuple(r) for r in licenses.find_licenses(docs).collect()] == [(1, "MIT", 1.0, 3, 33)]
 
 
+def test_any_fifty_repeated_words_hold_a_common_run():
+    for gap in (0, 20):
+        words = lambda n: [RNG.choice(WORDS) + "." * (gap > 0 and RNG.randrange(gap) == 0) for _ in range(n)]
+        for _ in range(300):
+            copied = words(50)
+            texts = [" ".join(words(RNG.randint(1, 60)) + copied + words(RNG.randint(1, 60))) for _ in range(2)]
+            hashes, row, _ = repeated_sentences._hashes(pa.record_batch([pa.array(texts)], ["text"]))
+            assert np.isin(hashes[row == 0], hashes[row == 1]).any()
+
+
+def test_repeats_are_cut_in_text_without_spaces(spark):
+    # Random characters, made up for the test.
+    signs = lambda n: "".join(chr(RNG.randrange(0x4E00, 0x9000)) for _ in range(n))
+    copied, ends = signs(20) + "。" + signs(60), [signs(30) for _ in range(4)]
+    docs = spark.createDataFrame([(1, ends[0] + copied + ends[1]), (2, ends[2] + copied + ends[3])], "doc_id long, text string")
+    first, second = [r.text for r in repeated_sentences.drop_repeated_sentences(docs).orderBy("doc_id").collect()]
+    assert first == ends[0] + copied + ends[1]
+    assert second.startswith(ends[2]) and second.endswith(ends[3]) and len(second) < 60 + len(copied) / 2
+
+
 def test_leaks_need_question_and_answer(spark):
     items = [(k, _text(30)) for k in range(40)]
     half = " ".join(items[3][1].split()[:15])
