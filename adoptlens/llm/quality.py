@@ -1,16 +1,19 @@
 """Text quality by the perplexity of a Kneser-Ney language model.
 
-An interpolated modified Kneser-Ney model of order three is trained on trusted documents. Its
-units are characters, reduced to ``SYMBOLS`` classes of UTF-8 bytes, so the model has at most
-``SYMBOLS ** 3`` counts whatever the size of the corpus, and can be sent to every task. A
-document is poor if its perplexity lies far above what is usual among the trusted documents of
-its language.
+An interpolated Kneser-Ney model of words, of order three, is trained on all trusted documents.
+Its n-grams lie in a table dealt over the cluster, which grows with the text. The log
+probability of a text is a sum of one value for each of its n-grams in that table, so every
+document's n-grams are counted first and then joined with it. A document is poor if its
+perplexity lies far above what is usual among the trusted documents of its language.
+
+An n-gram that occurs once is discounted in full. It has no count left without its own
+document, so trusted documents are judged like all others.
 """
 
 from __future__ import annotations
 
+import math
 import pickle
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -20,121 +23,174 @@ from pyspark.sql import functions as F
 from adoptlens.llm import arrays
 from adoptlens.llm.tables import join_keys, read_documents, to_tasks, written
 
-SYMBOLS = 128
 #: A document is poor beyond the language's median by this many times its interquartile range.
-FENCE = 12.0
-#: The median counts as this many characters of every document, so that short texts vary less.
-PRIOR_CHARS = 100
+FENCE = 2.0
+#: The median counts as this many words of every document, so that short texts vary less.
+PRIOR_WORDS = 20
 #: A language with fewer trusted documents is judged by the quantiles of all languages.
 LEAST_DOCS = 100
+#: N-grams whose values every task holds, the most frequent ones: no key is left to weigh on one task.
+FREQUENT = 1 << 18
+#: Size of the filter that keeps most n-grams unknown to the model from being sent, in words of 64 bits.
+FILTER_WORDS = 1 << 21
+_BEGIN, _END = np.uint64(1), np.uint64(2)
 
 
-def _symbols() -> np.ndarray:
-    """Classes of bytes: printable ASCII as it is, digits, white space and line ends as one each."""
-    out = np.arange(256)
-    out[:32], out[127] = 0, 0
-    out[48:58] = 48
-    out[[9, 11, 12, 13, 32]], out[10] = 2, 1
-    out[128:192] = 3 + np.arange(64) % 16  # later bytes of a character
-    out[192:] = np.minimum(19 + np.arange(64) // 2, 31)  # first bytes of a character
-    return out.astype(np.uint32)
+def _sequences(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Word hashes with two begins before and an end after each text, their rows, words by row."""
+    data, offsets = arrays.text_bytes(batch.column("text"))
+    data = arrays.LOWER[data]
+    starts, ends, before = arrays.word_or_sign_bounds(data, offsets)
+    n = np.diff(before)
+    sizes = np.where(n > 0, n + 3, 0)
+    at = arrays.fill(sizes)
+    words = np.full(at[-1], _BEGIN, np.uint64)
+    row = np.repeat(np.arange(len(n)), n)
+    words[np.arange(len(starts)) - before[row] + at[row] + 2] = arrays.span_hashes(data, starts, ends)
+    words[at[1:][n > 0] - 1] = _END
+    return words, np.repeat(np.arange(len(n)), sizes), n
 
 
-SYMBOL = _symbols()
+def _key(*words: np.ndarray) -> np.ndarray:
+    key = np.uint64(len(words))
+    for word in words:
+        key = arrays.mix(word + key)
+    return key
 
 
-def _grams(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The number of every character's 3-gram; symbol 0 stands before each text."""
-    data, offsets = arrays.text_bytes(batch.column("text"))
-    last = SYMBOL[data]
-    first = offsets[:-1][np.diff(offsets) > 0]
-    grams = last.copy()
-    for back in (1, 2):
-        before = np.zeros_like(last)
-        before[back:] = last[:-back]
-        for k in range(back):
-            at = first + k
-            at = at[at < len(last)]
-            # A text shorter than two characters must not clear the next one's context.
-            before[at if k == 0 else at[~np.isin(at, first)]] = 0
-        grams += before * np.uint32(SYMBOLS ** back)
-    return grams, offsets
-
-
-def count_grams(docs: DataFrame) -> np.ndarray:
-    """Counts of all 3-grams of ``docs(text)``, shaped by first, second and last symbol."""
+def count_grams(docs: DataFrame) -> DataFrame:
+    """Counts n of all runs (a, b, c) of three words of ``docs(text)``."""
 
     def run(batches):
         for batch in arrays.chunks(batches):
-            counts = np.bincount(_grams(batch)[0], minlength=1)
-            found = np.flatnonzero(counts)
-            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], ["gram", "n"])
-
-    found = docs.select("text").mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(SYMBOLS ** 3, np.int64)
-    counts[found.gram.to_numpy(np.int64)] = found.n
-    return counts.reshape(SYMBOLS, SYMBOLS, SYMBOLS)
+            words, row, _ = _sequences(batch)
+            at = np.flatnonzero(row[2:] == row[:-2])
+            _, first, n = np.unique(_key(words[at], words[at + 1], words[at + 2]), return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([*[pa.array(words[at[first] + k].view(np.int64)) for k in range(3)], pa.array(n)],
+                                             ["a", "b", "c", "n"])
 
+    return docs.select("text").mapInArrow(run, "a long, b long, c long, n long").groupBy("a", "b", "c").agg(F.sum("n").alias("n"))
 
-def kneser_ney(counts: np.ndarray) -> np.ndarray:
-    """Probabilities of the last symbol after the others, interpolated with shorter contexts.
 
-    Shorter contexts count in how many different longer ones a symbol occurs. Each order has
-    its own discounts for counts of one, two, and three or more.
-    """
-    lower = np.full(SYMBOLS, 1 / SYMBOLS) if counts.ndim == 1 else kneser_ney((counts > 0).sum(axis=0))
-    once, twice, thrice, four = (max(1, int((counts == k).sum())) for k in (1, 2, 3, 4))
+def _discounted(grams: DataFrame, context: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Grams with their discounted count ``left``, and by context the total and the share set free."""
+    found = {r.n: r["count"] for r in grams.where("n <= 4").groupBy("n").count().collect()}
+    once, twice, thrice, four = (max(1, found.get(k, 0)) for k in (1, 2, 3, 4))
     y = once / (once + 2 * twice)
-    discounts = np.array([0, 1 - 2 * y * twice / once, 2 - 3 * y * thrice / twice, 3 - 4 * y * four / thrice])
-    taken = np.clip(discounts, [0, 0.1, 0.1, 0.1], [0, 1, 2, 3])[np.minimum(counts, 3)]
-    total = counts.sum(axis=-1, keepdims=True)
-    return np.where(total > 0, (counts - taken + taken.sum(axis=-1, keepdims=True) * lower) / np.maximum(total, 1), lower)
-
-
-def _entropies(batch: pa.RecordBatch, costs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Characters and mean cost (the logarithm of the perplexity) of every text."""
-    grams, offsets = _grams(batch)
-    total = np.append(0, np.cumsum(costs[grams], dtype=np.float64))[offsets]
-    return np.diff(offsets), np.diff(total) / np.maximum(1, np.diff(offsets))
+    two, three = (min(max(x, 0.1), k) for k, x in ((2, 2 - 3 * y * thrice / twice), (3, 3 - 4 * y * four / thrice)))
+    grams = grams.withColumn("left", F.expr(f"CASE n WHEN 1 THEN 0D WHEN 2 THEN 2 - {two!r}D ELSE n - {three!r}D END"))
+    total = grams.groupBy(*context).agg(F.sum("n").alias("total"), (1 - F.sum("left") / F.sum("n")).alias("free"))
+    return grams, total
 
 
-@dataclass
-class QualityModel:
-    """Costs of all 3-grams, and (median, interquartile range) of trusted text by language."""
+def kneser_ney(threes: DataFrame) -> tuple[DataFrame, float]:
+    """Values of n-grams (key, value, weight), and the log probability of an unknown word.
 
-    costs: np.ndarray
-    usual: dict[str | None, tuple[float, float]]
-    overall: tuple[float, float]
-
-    def judge(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        """Perplexity of every text, and whether it is accepted."""
-        size, entropy = _entropies(batch, self.costs)
-        median, spread = np.array([self.usual.get(x, self.overall) for x in batch.column("lang").to_pylist()]).reshape(-1, 2).T
-        entropy = np.where(size > 0, entropy, median)
-        shrunk = (entropy * size + median * PRIOR_CHARS) / (size + PRIOR_CHARS)
-        return np.exp(entropy), shrunk <= median + FENCE * np.maximum(spread, 0.01)
-
-
-def train(docs: DataFrame, trusted: DataFrame) -> QualityModel | None:
-    """Fit the model to the documents named in ``trusted(doc_id)``; None if these have no text."""
-    texts = join_keys(docs.select("doc_id", "lang", "text"), trusted.where("doc_id is not null").distinct(), "doc_id", "left_semi")
-    counts = count_grams(texts)
-    if not counts.any():
-        return None
-    costs = -np.log(kneser_ney(counts)).astype(np.float32).reshape(-1)
-    sent = docs.sparkSession.sparkContext.broadcast(costs)
+    The log probability of a text is that of as many unknown words, plus the values of all its
+    runs of one, two and three words. Shorter runs count in how many longer ones they occur.
+    A value says how much likelier a run makes its last word, and, as a context, what share it
+    leaves to shorter ones. Runs of value 0 are left out.
+    """
+    twos = written(threes.groupBy("b", "c").agg(F.count("*").alias("n")), "two_words")
+    ones = written(twos.groupBy("c").agg(F.count("*").alias("n")), "words")
+    threes, after_two = _discounted(threes, ["a", "b"])
+    twos, after_one = _discounted(twos, ["b"])
+    ones, after_none = _discounted(ones, [])
+    total, free = after_none.first()
+    unknown = free / (ones.count() + 1)
+    ones = ones.select("c", (F.col("left") / total + unknown).alias("p"))
+    after_one, after_two = written(after_one, "after_one"), written(after_two, "after_two")
+    twos = written(twos.join(ones, "c").join(after_one, "b").select(
+        "b", "c", F.col("p").alias("lower"), "free", (F.col("left") / F.col("total") + F.col("free") * F.col("p")).alias("p")), "two_word_odds")
+
+    gain = lambda p, lower: F.log(F.col(p) / F.col(lower))
+    context = lambda t, *names: t.select(*[F.col(x).alias(y) for x, y in names], F.log("free").alias("value"), F.col("total").alias("weight"))
+    three = (threes.where("left > 0").join(after_two, ["a", "b"]).join(twos.select("b", "c", "p"), ["b", "c"])
+             .select("a", "b", "c", F.log1p(F.col("left") / F.col("total") / F.col("free") / F.col("p")).alias("value"), F.col("n").alias("weight")))
+    two = twos.select("b", "c", (gain("p", "lower") - F.log("free")).alias("value"), F.lit(0).cast("long").alias("weight")).union(
+        context(after_two, ("a", "b"), ("b", "c")))
+    one = ones.select("c", F.log(F.col("p") / unknown).alias("value"), F.lit(0).cast("long").alias("weight")).union(
+        context(after_one, ("b", "c")))
+
+    def keyed(table, names):
+        def run(batches):
+            for batch in batches:
+                words = [batch.column(x).to_numpy(zero_copy_only=False).view(np.uint64) for x in names]
+                yield pa.RecordBatch.from_arrays([pa.array(_key(*words).view(np.int64)), batch.column("value"), batch.column("weight")],
+                                                 ["key", "value", "weight"])
+        return table.where("abs(value) > 1e-9").mapInArrow(run, "key long, value double, weight long")
+
+    values = keyed(three, "abc").union(keyed(two, "bc")).union(keyed(one, "c"))
+    return written(values.groupBy("key").agg(F.sum("value").alias("value"), F.max("weight").alias("weight")), "model"), math.log(unknown)
+
+
+def text_entropies(docs: DataFrame, model: DataFrame, unknown: float) -> DataFrame:
+    """Words and mean cost (the logarithm of the perplexity) of each distinct text, by its hash."""
+    bits = model.groupBy(F.expr(f"key & {FILTER_WORDS - 1}").alias("at")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(shiftrightunsigned(key, 58) as int))")).alias("bits")).toArrow()
+    known = np.zeros(FILTER_WORDS, np.uint64)
+    known[bits["at"].to_numpy()] = bits["bits"].to_numpy().view(np.uint64)
+    top = model.orderBy(F.desc("weight"), "key").limit(FREQUENT).select("key", "value").toArrow()
+    keys, values = top["key"].to_numpy().view(np.uint64), top["value"].to_numpy()
+    order = np.argsort(keys)
+    sent = to_tasks(docs.sparkSession, (known, keys[order], values[order]))
 
     def run(batches):
+        known, keys, values = pickle.loads(sent.value)
         for batch in arrays.chunks(batches):
-            size, entropy = _entropies(batch, sent.value)
-            yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(entropy)], ["lang", "entropy"]).filter(pa.array(size > 0))
-
-    scored = written(texts.select("lang", "text").mapInArrow(run, "lang string, entropy double"), "trusted_entropies")
+            words, row, n = _sequences(batch)
+            texts = batch.column("hash").to_numpy(zero_copy_only=False)
+            # One row for each text with its length and the sum of its frequent n-grams.
+            sums = np.where(n > 0, (n + 1) * unknown, 0)
+            rows, grams = [], []
+            for size in (1, 2, 3):
+                at = np.flatnonzero(row[size - 1:] == row[:len(row) - size + 1])
+                if size == 1:
+                    at = at[np.append(False, row[1:] == row[:-1])[at]]
+                key, r = _key(*[words[at + k] for k in range(size)]), row[at]
+                here = (known[(key & np.uint64(FILTER_WORDS - 1)).astype(np.int64)] >> (key >> np.uint64(58))) & np.uint64(1) > 0
+                key, r = key[here], r[here]
+                place = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
+                often = keys[place] == key
+                sums += np.bincount(r[often], values[place[often]], len(n))
+                rows.append(r[~often])
+                grams.append(key[~often])
+            rows, grams = np.concatenate(rows), np.concatenate(grams)
+            _, first, times = np.unique(arrays.mix(grams + rows.astype(np.uint64)), return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.append(texts, texts[rows[first]])), pa.array(np.append(np.zeros(len(n), np.int64), grams[first].view(np.int64)),
+                                                                         mask=np.arange(len(n) + len(first)) < len(n)),
+                 pa.array(np.append(sums, times.astype(float))), pa.array(np.append(np.where(n > 0, n + 1, 0), np.zeros(len(first), np.int64)))],
+                ["hash", "key", "amount", "words"])
+
+    found = written(docs.select("text", F.xxhash64("text").alias("hash")).mapInArrow(
+        run, "hash long, key long, amount double, words long"), "text_grams")
+    joined = found.where("key is not null").join(model, "key").select("hash", (F.col("amount") * F.col("value")).alias("amount"), F.lit(0).alias("words"))
+    return written(found.where("key is null").select("hash", "amount", "words").union(joined).groupBy("hash").agg(
+        F.sum("words").alias("words"), (-F.sum("amount") / F.nullif(F.sum("words"), F.lit(0))).alias("entropy")), "entropies")
+
+
+def _judged(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """The columns of :func:`judge_quality` and the hash of each text."""
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "lang", F.xxhash64("text").alias("hash"))
+    trusted = trusted.where("doc_id is not null").distinct()
+    grams = written(count_grams(join_keys(docs.select("doc_id", "text"), trusted, "doc_id", "left_semi")), "three_words")
+    if grams.isEmpty():
+        return rows.select("doc_id", "lang", "hash", F.lit(None).cast("double").alias("perplexity"), F.lit(True).alias("accepted"))
+    model, unknown = kneser_ney(grams)
+    scored = written(rows.join(text_entropies(docs, model, unknown), "hash"), "scored")
+
+    usual = join_keys(scored, trusted, "doc_id", "left_semi").where("entropy is not null")
     quarters = F.percentile_approx("entropy", [0.25, 0.5, 0.75], 10_000).alias("q")
-    usual = {r.lang: (r.q[1], r.q[2] - r.q[0])
-             for r in scored.groupBy("lang").agg(quarters, F.count("*").alias("n")).where(F.col("n") >= LEAST_DOCS).collect()}
-    q = scored.agg(quarters).first().q
-    return QualityModel(costs, usual, (q[1], q[2] - q[0]))
+    q = usual.agg(quarters).first().q
+    langs = usual.groupBy("lang").agg(quarters, F.count("*").alias("n")).where(F.col("n") >= LEAST_DOCS).select(
+        F.col("lang").alias("of"), F.col("q")[1].alias("median"), (F.col("q")[2] - F.col("q")[0]).alias("spread"))
+    judged = scored.join(F.broadcast(langs), F.col("lang").eqNullSafe(F.col("of")), "left").withColumns({
+        "median": F.coalesce("median", F.lit(q[1])), "spread": F.greatest(F.coalesce("spread", F.lit(q[2] - q[0])), F.lit(0.01))})
+    judged = judged.withColumn("entropy", F.coalesce("entropy", "median"))
+    shrunk = (F.col("entropy") * F.col("words") + F.col("median") * PRIOR_WORDS) / (F.col("words") + PRIOR_WORDS)
+    return judged.select("doc_id", "lang", "hash", F.exp("entropy").alias("perplexity"),
+                         (shrunk <= F.col("median") + FENCE * F.col("spread")).alias("accepted"))
 
 
 def judge_quality(docs: DataFrame, trusted: DataFrame) -> DataFrame:
@@ -145,37 +201,14 @@ def judge_quality(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     language's median and is accepted. A null language is one of its own. Without trusted text
     perplexities are null and all documents are accepted. Repeated rows get equal results.
     """
-    model = train(docs, trusted)
-    if model is None:
-        return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "lang", F.lit(None).cast("double").alias("perplexity"),
-                           F.lit(True).alias("accepted"))
-    sent = to_tasks(docs.sparkSession, model)
-
-    def run(batches):
-        model = pickle.loads(sent.value)
-        for batch in arrays.chunks(batches):
-            perplexity, accepted = model.judge(batch)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("lang"), pa.array(perplexity), pa.array(accepted)],
-                ["doc_id", "lang", "perplexity", "accepted"])
-
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "lang", "text").mapInArrow(
-        run, "doc_id long, lang string, perplexity double, accepted boolean")
+    return _judged(docs, trusted).drop("hash")
 
 
 def drop_poor_documents(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """The accepted documents, with all columns; see :func:`judge_quality`."""
-    model = train(docs, trusted)
-    if model is None:
-        return docs
-    sent = to_tasks(docs.sparkSession, model)
-
-    def run(batches):
-        model = pickle.loads(sent.value)
-        for batch in arrays.chunks(batches):
-            yield batch.filter(pa.array(model.judge(batch)[1]))
-
-    return docs.mapInArrow(run, docs.schema)
+    poor = _judged(docs, trusted).where("not accepted").select(F.xxhash64("hash", "lang").alias("_text")).distinct()
+    named = docs.withColumn("_text", F.xxhash64(F.xxhash64("text"), "lang"))
+    return join_keys(named, written(poor, "poor_texts"), "_text", "left_anti").select(*docs.columns)
 
 
 def trusted_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

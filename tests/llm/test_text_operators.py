@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -87,10 +88,45 @@ def test_leaks_need_question_and_answer(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 7), (4, 0)}
 
 
-def test_probabilities_sum_to_one():
-    counts = np.zeros((quality.SYMBOLS,) * 3, np.int64)
-    counts[tuple(np.random.default_rng(1).integers(0, 40, (3, 5000)))] += 3
-    assert np.allclose(quality.kneser_ney(counts).sum(axis=-1), 1)
+def _brute_force_odds(texts):
+    """p(word, context) of a Kneser-Ney model in which an n-gram that occurs once is discounted in full."""
+    runs = [("<", "<", *t.split(), ">") for t in texts]
+    counts = [Counter(r[i:i + 3] for r in runs for i in range(len(r) - 2))]
+    counts = [Counter(g[1:] for g in counts[0]), *counts]
+    counts = [Counter(g[1:] for g in counts[0]), *counts]
+
+    def left(grams, n):
+        c1, c2, c3, c4 = (max(1, sum(x == k for x in grams.values())) for k in (1, 2, 3, 4))
+        y = c1 / (c1 + 2 * c2)
+        return n - [0, 1, min(2, max(0.1, 2 - 3 * y * c3 / c2)), min(3, max(0.1, 3 - 4 * y * c4 / c3))][min(n, 3)]
+
+    tables = [{g: left(grams, n) for g, n in grams.items()} for grams in counts]
+    totals = [Counter() for _ in counts]
+    kept = [Counter() for _ in counts]
+    for k, grams in enumerate(counts):
+        for g, n in grams.items():
+            totals[k][g[:-1]] += n
+            kept[k][g[:-1]] += tables[k][g]
+
+    def odds(word, context):
+        k = len(context)
+        lower = odds(word, context[1:]) if k else 1 / (len(counts[0]) + 1)
+        total = totals[k][context]
+        return (tables[k].get((*context, word), 0) + (total - kept[k][context]) * lower) / total if total else lower
+
+    return odds, [g[0] for g in counts[0]]
+
+
+def test_perplexity_is_that_of_a_word_model(spark):
+    texts = [" ".join(RNG.choices(WORDS[:12], range(1, 13), k=RNG.randint(1, 60))) for _ in range(60)]
+    odds, known = _brute_force_odds(texts[:40])
+    for context in ((), (WORDS[3],), (WORDS[11], WORDS[10]), ("<", "<")):
+        assert np.isclose(sum(odds(w, context) for w in [*known, "unknown"]), 1)
+    texts += ["unknown words " + texts[0], WORDS[11]]
+    docs = spark.createDataFrame([(i, "en", t) for i, t in enumerate(texts)], "doc_id long, lang string, text string")
+    for r in quality.judge_quality(docs, docs.where("doc_id < 40").select("doc_id")).collect():
+        run = ("<", "<", *texts[r.doc_id].split(), ">")
+        assert np.isclose(np.log(r.perplexity), -np.mean([np.log(odds(run[i], run[i - 2:i])) for i in range(2, len(run))]))
 
 
 def test_seats_go_to_the_highest_quotients():
