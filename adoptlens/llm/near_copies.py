@@ -145,7 +145,7 @@ def near_copy_groups(docs: DataFrame, words: int = 4) -> DataFrame:
     """
     found = written(fingerprints(docs, words), "fingerprints")
     classes = written(found.where("n_shingles > 0").groupBy(*_KEYS).agg(
-        F.min(F.struct("doc_id", "bands")).alias("least")).select(
+        F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "bands")).alias("least")).select(
         *_KEYS, F.col("least.doc_id").alias("node"), F.col("least.bands").alias("bands")), "classes")
     buckets = classes.where("node is not null").select("node", F.posexplode("bands").alias("band", "value"))
     leaders = buckets.groupBy("band", "value").agg(F.min("node").alias("leader"), F.count("*").alias("n")).where("n > 1")

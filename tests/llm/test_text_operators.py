@@ -179,3 +179,11 @@ def test_near_copy_groups_are_those_of_all_pairs(spark):
                 group = [least if g == most else g for g in group]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert {r.doc_id: r.component_id for r in near_copies.near_copy_groups(docs, 4).collect()} == dict(enumerate(group))
+
+
+def test_copies_group_beside_a_row_without_id(spark):
+    text = _text(90)
+    docs = spark.createDataFrame([(None, text), (4, text), (2, text), (3, text + " more"), (5, _text(90))], "doc_id long, text string")
+    groups = near_copies.near_copy_groups(docs, 4).collect()
+    assert {r.doc_id: (r.component_id, r.kept) for r in groups} == {
+        None: (2, False), 4: (2, False), 2: (2, True), 3: (2, False), 5: (5, True)}
