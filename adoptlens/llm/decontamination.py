@@ -40,11 +40,13 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return arrays.span_hashes(data, starts, ends), before
 
 
-def _threes(words: np.ndarray) -> np.ndarray:
-    """Hashes of every three words in a row; fewer words give one hash."""
-    if len(words) < 3:
-        words = np.append(words, np.zeros(3 - len(words), np.uint64))
-    return arrays.mix(arrays.mix(arrays.mix(words[:-2]) + words[1:-1]) + words[2:])
+def _word_runs(words: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of every ``size`` words in a row."""
+    count = max(0, len(words) - size + 1)
+    runs = np.zeros(count, np.uint64)
+    for k in range(size):
+        runs = arrays.mix(runs + words[k:k + count])
+    return runs
 
 
 def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -64,7 +66,8 @@ class ItemIndex:
         common = {i: max((n[k], int(k)) for k in np.searchsorted(words, np.unique(np.concatenate(parts[i])))) for i in full}
         full.sort(key=lambda i: common[i])
         self.ids = ids[full]
-        self.parts = [tuple(_threes(x) if len(x) else None for x in parts[i]) for i in full]
+        runs = lambda x: (min(3, len(x)), _word_runs(x, min(3, len(x)))) if len(x) else None
+        self.parts = [tuple(map(runs, parts[i])) for i in full]
         lengths = np.array([sum(map(len, parts[i])) for i in full], np.int64)
         self.step = max([LEAST_STEP, *lengths])
 
@@ -120,11 +123,13 @@ class ItemIndex:
         for passage, item, score in zip(*self.retrieve(pairs // len(self.terms), pairs % len(self.terms), int(cells[-1]))):
             r = int(np.searchsorted(cells, passage, "right")) - 1
             start = int(passage - cells[r]) * self.step
-            threes = _threes(words[before[r] + start:min(before[r + 1], before[r] + start + 2 * self.step)])
-            overlaps = [1.0 if part is None else float(np.isin(part, threes).mean()) for part in self.parts[item]]
+            here = words[before[r] + start:min(before[r + 1], before[r] + start + 2 * self.step)]
+            runs = {size: _word_runs(here, size) for size, _ in filter(None, self.parts[item])}
+            overlaps = [1.0 if part is None else float(np.isin(part[1], runs[part[0]]).mean()) for part in self.parts[item]]
             if min(overlaps) >= LEAST_OVERLAP:
-                same = np.flatnonzero(np.isin(threes, np.concatenate([p for p in self.parts[item] if p is not None]))) + start
-                key, new = (r, int(self.ids[item])), (float(score), *overlaps, int(same[0]), int(same[-1]) + 2)
+                same = [(np.flatnonzero(np.isin(runs[size], part)) + start, size) for size, part in filter(None, self.parts[item])]
+                key, new = (r, int(self.ids[item])), (float(score), *overlaps, int(min(at[0] for at, _ in same)),
+                                                      int(max(at[-1] + size - 1 for at, size in same)))
                 best[key] = max(best.get(key, new), new)
         return [(*key, *value) for key, value in sorted(best.items())]
 
@@ -132,9 +137,10 @@ class ItemIndex:
 def _indexes(items: DataFrame) -> list[ItemIndex]:
     """Indexes of bounded size that together hold all items."""
     if "question" not in items.columns:
-        # A single text counts as a question in its first half and the answer in the second.
+        # A single text counts as a question in its first half and the answer in the second; one
+        # too short for a run of three words in each is not divided.
         words = F.split(F.trim(F.regexp_replace("text", r"\s+", " ")), " ")
-        half = F.ceil(F.size(words) / 2).cast("int")
+        half = F.when(F.size(words) < 6, F.size(words)).otherwise(F.ceil(F.size(words) / 2).cast("int"))
         items = items.where("text is not null").select(
             "item_id", F.array_join(F.slice(words, F.lit(1), half), " ").alias("question"),
             F.array_join(F.slice(words, half + 1, F.size(words)), " ").alias("answer"))
@@ -155,7 +161,8 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
 
     ``items`` has item_id and either text or question and answer. Returns doc_id, item_id,
     score (the passage's BM25 score as a share of the item's own), question_overlap and
-    answer_overlap (shares of their three-word runs) and the first and last word of the
+    answer_overlap (shares of their three-word runs; a part of one or two words
+    is looked for as a whole) and the first and last word of the
     repeated part. Words are runs of letters and digits, lower-cased over A-Z. Null, empty and
     clean texts give no row, nor do items without words or id; repeated rows give equal rows.
     """

@@ -59,6 +59,17 @@ def test_licenses_with_span_and_coverage(spark):
     assert [tuple(r) for r in licenses.find_licenses(docs).collect()] == [(1, "MIT", 1.0, 3, 33)]
 
 
+def test_short_answers_are_found(spark):
+    question = _text(12)
+    docs = [(1, _text(80) + " " + question + " avalon " + _text(80)), (2, _text(80) + " " + question + " " + _text(80)),
+            (3, _text(70) + " red kite over oslo " + _text(70)), (4, "red " + _text(20) + " kite over " + _text(20) + " oslo")]
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    items = spark.createDataFrame([(7, question, "Avalon"), (8, _text(12), "new york")], "item_id long, question string, answer string")
+    assert [(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, items).collect()] == [(1, 7)]
+    single = spark.createDataFrame([(9, "Red kite over Oslo")], "item_id long, text string")
+    assert [(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, single).collect()] == [(3, 9)]
+
+
 def test_any_fifty_repeated_words_hold_a_common_run():
     for gap in (0, 20):
         words = lambda n: [RNG.choice(WORDS) + "." * (gap > 0 and RNG.randrange(gap) == 0) for _ in range(n)]
