@@ -139,7 +139,7 @@ def _by_trees(rows: DataFrame, by: str | None = None) -> DataFrame:
 def _in_order(rows: DataFrame) -> DataFrame:
     """Deal sets to tasks by family, those with the same least shingle side by side."""
     rows = rows.withColumn("least", F.col("shingles")[0])
-    return rows.repartitionByRange("family", "least").sortWithinPartitions("family", "least", "node").drop("least")
+    return rows.repartitionByRange("family", "least", "node").sortWithinPartitions("family", "least", "node").drop("least")
 
 
 def linked_sets(members: DataFrame) -> DataFrame:
