@@ -97,87 +97,98 @@ def document_check(archive: DataFrame) -> DataFrame:
     bad_entry, and its entry count (for ok and bad_entry)."""
     docs = snapshots.parse_snapshot_documents(
         archive.where(F.col("path") == SNAPSHOT_FILE).select("sha", "content"))
-    entries = F.when(F.col("status").isin(snapshots.OK, snapshots.BAD_ENTRY), F.col("n_entries"))
-    return docs.select("sha", "status", entries.alias("entries"))
+    return docs.select("sha", "status", F.col("n_entries").alias("entries"))
 
 
-def snapshot_entries(archive: DataFrame) -> DataFrame:
-    """One row per entry of every usable snapshot file (any revision), 1-based position.
+def archived_entries(archive: DataFrame) -> DataFrame:
+    """Every entry of every archived snapshot file, with its file's status and last update.
 
-    Files that are not usable give no rows; see :func:`document_check` for the reason.
+    A file without entries gives one row without a position. Store the result where several tables
+    are made from it, so that each file is parsed once.
     """
-    docs = snapshots.parse_snapshot_documents(
-        archive.where(F.col("path") == SNAPSHOT_FILE).select("sha", "content"))
-    ok = docs.where(F.col("status") == snapshots.OK)
-    ent = snapshots.explode_entries(ok.select("sha", "doc", "entries"))
-    return ent.select("sha", "position", "project", "download_count",
-                      F.try_variant_get("doc", "$.last_update", "string").alias("last_update"))
+    docs = snapshots.parse_snapshot_documents(archive.where(F.col("path") == SNAPSHOT_FILE).select("sha", "content"))
+    docs = docs.withColumn("last_update", F.try_variant_get("doc", "$.last_update", "string"))
+    return snapshots.explode_entries(docs).drop("doc")
+
+
+def snapshot_entries(entries: DataFrame) -> DataFrame:
+    """The entries of the usable files among :func:`archived_entries`, in which every project is a string."""
+    return entries.where((F.col("status") == snapshots.OK) & F.col("named") & F.col("position").isNotNull()).select(
+        "sha", "position", "project", "download_count", "last_update")
+
+
+def skipped_files(entries: DataFrame) -> DataFrame:
+    """Why files among :func:`archived_entries` give no entries: sha and reason."""
+    reason = (F.when(F.col("status") != snapshots.OK, F.col("status")).when(~F.col("named"), F.lit("project_not_text"))
+              .when(F.col("position").isNull(), F.lit("empty_list")))
+    return entries.select("sha", reason.alias("reason")).where(F.col("reason").isNotNull()).distinct()
 
 
-def _chosen_documents(log: DataFrame, archive: DataFrame) -> DataFrame:
-    picks = download_picks(log)
-    files = chosen_download_files(picks, archive).where(F.col("content").isNotNull())
-    return snapshots.parse_snapshot_documents(files)
+def chosen_entries(picks: DataFrame, archive: DataFrame) -> DataFrame:
+    """Every entry of the snapshot file chosen for each month: month, sha, status, n_entries, position,
+    project, download_count.
+
+    A file without entries gives one row without a position, and a pick without a file one without
+    a status. Store the result where several tables are made from it, so that each file is parsed once.
+    """
+    docs = snapshots.parse_snapshot_documents(chosen_download_files(picks, archive).select("month", "sha", "content"))
+    docs = docs.withColumn("status", F.when(F.col("content").isNotNull(), F.col("status")))
+    return snapshots.explode_entries(docs).drop("doc", "named")
 
 
-def check_chosen_documents(docs: DataFrame) -> None:
-    """Fail when any chosen snapshot is unusable (an action over at most one file per month)."""
-    bad = docs.where(F.col("status") != snapshots.OK).select("month", "sha", "status")
+def check_entries(entries: DataFrame) -> None:
+    """Stop with an error if any chosen snapshot file is unusable."""
+    bad = entries.where(F.col("status") != snapshots.OK).select("month", "sha", "status").distinct()
     rows = bad.orderBy("month").limit(20).collect()
     if rows:
         detail = ", ".join(f"{r.month} {r.sha[:10]} {r.status}" for r in rows)
         raise SnapshotError(f"unusable snapshot files: {detail}")
 
 
-def replay_downloads(log: DataFrame, archive: DataFrame, cohort: DataFrame,
-                     strict: bool = True) -> DataFrame:
-    """Monthly downloads per cohort package from the chosen snapshot of each month.
-
-    One row per listed entry of a cohort package (entries are not deduplicated).  With
-    ``strict`` the chosen files are validated first and any unusable one raises
-    :class:`SnapshotError`, so nothing downstream is written.
-    """
-    docs = _chosen_documents(log, archive)
-    if strict:
-        check_chosen_documents(docs)
-    ent = snapshots.explode_entries(docs.where(F.col("status") == snapshots.OK)
-                                        .select("month", "doc", "entries"))
+def replay_downloads(entries: DataFrame, cohort: DataFrame) -> DataFrame:
+    """Monthly downloads per cohort package: one row per listed entry, repeated ones included."""
     members = cohort.select(F.col("package").alias("project")).distinct()
-    return (ent.join(members, "project", "left_semi")
-               .select("month", F.col("project").alias("package"),
-                       F.col("download_count").alias("downloads")))
+    return (entries.where(F.col("status") == snapshots.OK).join(members, "project", "left_semi")
+                   .select("month", F.col("project").alias("package"), F.col("download_count").alias("downloads")))
 
 
-def ingest_audit(log: DataFrame, archive: DataFrame, cohort: DataFrame) -> DataFrame:
+def ingest_audit(entries: DataFrame, cohort: DataFrame) -> DataFrame:
     """Per labelled month: chosen sha, loaded/skipped, list length and cohort hits."""
-    picks = download_picks(log)
-    files = chosen_download_files(picks, archive)
-    docs = snapshots.parse_snapshot_documents(files.where(F.col("content").isNotNull()))
-    members = (cohort.select(F.col("package").alias("project")).distinct()
-                                .withColumn("member", F.lit(1)))
-    ent = snapshots.explode_entries(docs.select("month", "doc", "entries"))
-    matched = (ent.join(members, "project", "left")
-                  .groupBy("month").agg(F.count("member").alias("matched")))
-    sizes = docs.select("month", "n_entries")
-    out = (picks.select("month", "sha")
-                .join(files.select("month", F.col("content").isNotNull().alias("loaded")), "month")
-                .join(sizes, "month", "left").join(matched, "month", "left"))
-    loaded = F.col("loaded")
-    return out.select(
-        "month", "sha",
-        F.when(loaded, F.lit("loaded")).otherwise(F.lit("skipped")).alias("status"),
-        F.when(loaded, F.col("n_entries")).cast("long").alias("snapshot_rows"),
-        F.when(loaded, F.coalesce("matched", F.lit(0))).cast("long").alias("matched"))
-
-
-def snapshot_cutoff(log: DataFrame, archive: DataFrame) -> DataFrame:
-    """Per label whose chosen file has entries: list length, smallest and largest count."""
-    docs = _chosen_documents(log, archive)
-    ent = snapshots.explode_entries(docs.select("month", "doc", "entries"))
-    return (ent.groupBy("month")
-               .agg(F.count(F.lit(1)).cast("long").alias("list_size"),
-                    F.min("download_count").alias("min_downloads"),
-                    F.max("download_count").alias("max_downloads")))
+    members = (cohort.select(F.col("package").alias("project")).where(F.col("package").isNotNull())
+                     .distinct().withColumn("member", F.lit(1)))
+    months = entries.join(members, "project", "left").groupBy("month").agg(
+        F.first("sha").alias("sha"), F.max("status").isNotNull().alias("loaded"),
+        F.max("n_entries").alias("n_entries"), F.count("member").alias("matched"))
+    return months.select(
+        "month", "sha", F.when(F.col("loaded"), F.lit("loaded")).otherwise(F.lit("skipped")).alias("status"),
+        F.when(F.col("loaded"), F.col("n_entries")).alias("snapshot_rows"),
+        F.when(F.col("loaded"), F.col("matched")).alias("matched"))
+
+
+def snapshot_cutoff(entries: DataFrame) -> DataFrame:
+    """Per month whose chosen file has entries: list length, smallest and largest count."""
+    return (entries.where(F.col("position").isNotNull()).groupBy("month")
+                   .agg(F.count(F.lit(1)).alias("list_size"), F.min("download_count").alias("min_downloads"),
+                        F.max("download_count").alias("max_downloads")))
+
+
+def censoring_bounds(entries: DataFrame, members: DataFrame) -> DataFrame:
+    """Least and greatest possible total downloads of ``members(package)`` in each month.
+
+    A package that the month's list leaves out had at most as many downloads as the last one on
+    it, so the month's total lies between the listed sum and that sum plus the cutoff for every unlisted
+    member. Months whose list is missing or empty have no bounds.
+    """
+    members = members.select(F.col("package").alias("project")).where(F.col("package").isNotNull()).distinct()
+    cutoff = snapshot_cutoff(entries).select("month", F.col("min_downloads").alias("cutoff"))
+    found = entries.where(F.col("position").isNotNull()).join(members, "project", "left_semi").groupBy("month", "project").agg(
+        F.sum("download_count").alias("downloads")).groupBy("month").agg(
+        F.count(F.lit(1)).alias("listed"), F.sum("downloads").alias("floor_downloads"))
+    out = cutoff.join(found, "month", "left").select(
+        "month", "cutoff", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("listed", "floor_downloads")])
+    out = out.withColumn("unlisted", F.lit(members.count()) - F.col("listed"))
+    return out.select("month", "cutoff", "listed", "unlisted", "floor_downloads",
+                      (F.col("floor_downloads") + F.col("unlisted") * F.col("cutoff")).alias("ceiling_downloads"))
 
 
 def ranking_records(archive: DataFrame) -> DataFrame:

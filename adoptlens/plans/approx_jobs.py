@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adoptlens.operators import approx, quality, renames, rollups, shapes
-from adoptlens.plans.common import as_series, stored_monthly_downloads, table
-from adoptlens.session import new_run_dir
+from adoptlens.plans.common import as_series, keep, stored_monthly_downloads, table
 
 
 def approx_top_packages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,12 +42,10 @@ def rename_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cohort_dimension_check(spark: SparkSession, tables_dir: str,
-                           out_path: str | None = None) -> DataFrame:
-    """Problems of the cohort dimension; the checked dimension is kept as Parquet."""
+                           out_dir: str | None = None) -> DataFrame:
+    """Problems of the cohort dimension; the checked dimension is kept as ``cohort``."""
     cohort = table(spark, tables_dir, "cohort")
-    out_path = out_path or new_run_dir(spark, "cohort_checked")
-    cohort.write.mode("overwrite").parquet(out_path)
-    return quality.cohort_problems(spark.read.parquet(out_path))
+    return quality.cohort_problems(keep(spark, tables_dir, "cohort_dimension_check", {"cohort": cohort}, out_dir)["cohort"])
 
 
 def trajectory_clusters(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFrame:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from adoptlens.operators import rollups
-from adoptlens.session import new_run_dir
+from adoptlens.session import lasting_dir, new_run_dir
 from adoptlens.sources import read_table
+from adoptlens.sources.editions import Editions
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -32,6 +35,26 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def kept(spark: SparkSession, tables_dir: str, job: str) -> Editions:
+    """The tables that ``job`` keeps for this tables folder, where later runs and other jobs find them."""
+    return Editions(spark, lasting_dir(spark, job, tables_dir))
+
+
+def keep(spark: SparkSession, tables_dir: str, job: str, tables: Mapping[str, DataFrame | Callable[[str], None]],
+         out_dir: str | None = None) -> dict[str, DataFrame]:
+    """Write the tables of a job, replacing those of its last run, and read them back.
+
+    They are written below ``out_dir`` if that is given. Otherwise they are kept where :func:`kept`
+    finds them, and replaced together once all are written.
+    """
+    if out_dir is None:
+        return kept(spark, tables_dir, job).publish(tables)
+    for name, table in tables.items():
+        path = f"{out_dir}/{name}"
+        table(path) if callable(table) else table.write.mode("overwrite").parquet(path)
+    return {name: spark.read.parquet(f"{out_dir}/{name}") for name in tables}
+
+
 def stored_monthly_downloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """:func:`monthly_downloads` for reports that use the table several times."""
     return stored(monthly_downloads(spark, tables_dir), "monthly_downloads")

@@ -7,11 +7,22 @@ from pyspark.sql import functions as F
 
 from adoptlens import schemas
 from adoptlens.operators import replay, report, series
-from adoptlens.plans.common import as_series, monthly_downloads, monthly_stars, table
-from adoptlens.session import new_run_dir
+from adoptlens.plans.common import as_series, keep, monthly_downloads, monthly_stars, stored, table
 from adoptlens.sources import sinks
 
 
+def chosen_entries(spark: SparkSession, tables_dir: str, strict: bool = True) -> DataFrame:
+    """The entries of each month's chosen download snapshot, parsed once and stored.
+
+    With ``strict`` an unusable chosen file is an error.
+    """
+    picks = replay.download_picks(table(spark, tables_dir, "revision_log"))
+    entries = stored(replay.chosen_entries(picks, table(spark, tables_dir, "pkg_archive")), "chosen_entries")
+    if strict:
+        replay.check_entries(entries)
+    return entries
+
+
 def revision_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refresh flag and period month of every revision of both archives."""
     return replay.revision_manifest(table(spark, tables_dir, "revision_log"))
@@ -28,63 +39,56 @@ def star_snapshot_picks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return replay.resolve_star_files(picks, table(spark, tables_dir, "rank_archive"))
 
 
-def snapshot_document_check(spark: SparkSession, tables_dir: str,
-                            quarantine_path: str | None = None) -> DataFrame:
+def snapshot_document_check(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Classify every archived download snapshot as usable or broken, without stopping.
 
-    Broken files are written, with their status, to a quarantine table.
+    Keeps the check as ``documents`` and the broken files, with their status, as ``quarantine``.
     """
     archive = table(spark, tables_dir, "pkg_archive")
-    checked = replay.document_check(archive)
-    quarantine_path = quarantine_path or new_run_dir(spark, "snapshot_quarantine")
+    checked = stored(replay.document_check(archive), "document_check")
     broken = checked.where(F.col("status") != "ok").select("sha", "status")
-    (archive.where(F.col("path") == replay.SNAPSHOT_FILE).join(broken, "sha")
-            .write.mode("overwrite").parquet(quarantine_path))
-    return checked
+    files = archive.where(F.col("path") == replay.SNAPSHOT_FILE).join(broken, "sha")
+    return keep(spark, tables_dir, "snapshot_document_check", {"documents": checked, "quarantine": files}, out_dir)["documents"]
 
 
-def snapshot_entries(spark: SparkSession, tables_dir: str,
-                     skipped_path: str | None = None) -> DataFrame:
-    """Every entry of every usable download snapshot; skipped files are listed with reason."""
-    archive = table(spark, tables_dir, "pkg_archive")
-    skipped_path = skipped_path or new_run_dir(spark, "snapshot_skipped")
-    (replay.document_check(archive).where(F.col("status") != "ok")
-           .write.mode("overwrite").parquet(skipped_path))
-    return replay.snapshot_entries(archive)
+def snapshot_entries(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every entry of every usable download snapshot.
+
+    Keeps them as ``entries``, and the files that give none, with the reason, as ``skipped``.
+    """
+    entries = stored(replay.archived_entries(table(spark, tables_dir, "pkg_archive")), "archived_entries")
+    return keep(spark, tables_dir, "snapshot_entries", {
+        "entries": replay.snapshot_entries(entries), "skipped": replay.skipped_files(entries)}, out_dir)["entries"]
 
 
 def replay_downloads(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Monthly downloads per cohort package rebuilt from the chosen snapshot of each month.
 
-    Steps: mirror the cohort dimension to Parquet, replay (failing on an unusable chosen
-    file before anything is written), write the table sorted by month and package
-    (replacing the previous one), and write the per-month audit of loaded and skipped
-    months.  Returns the written table.
+    An unusable chosen file stops the job before anything is replaced. It keeps three tables
+    together: ``monthly_downloads`` sorted by month and package, the ``cohort`` used, and
+    ``audit``, which tells the loaded and skipped months.
     """
-    out_dir = out_dir or new_run_dir(spark, "replay_downloads")
-    log = table(spark, tables_dir, "revision_log")
-    archive = table(spark, tables_dir, "pkg_archive")
+    entries = chosen_entries(spark, tables_dir)
     cohort = table(spark, tables_dir, "cohort")
-    cohort.write.mode("overwrite").parquet(f"{out_dir}/cohort")
-    cohort = spark.read.parquet(f"{out_dir}/cohort")
-    facts = replay.replay_downloads(log, archive, cohort, strict=True)
-    sinks.write_sorted_parquet(facts, f"{out_dir}/monthly_downloads", ["month", "package"],
-                               schemas.MONTHLY_DOWNLOADS)
-    replay.ingest_audit(log, archive, cohort).write.mode("overwrite").parquet(f"{out_dir}/audit")
-    return spark.read.parquet(f"{out_dir}/monthly_downloads")
+    facts = sinks.sorted_table(replay.replay_downloads(entries, cohort), ["month", "package"], schemas.MONTHLY_DOWNLOADS)
+    return keep(spark, tables_dir, "replay_downloads", {
+        "monthly_downloads": facts, "cohort": cohort, "audit": replay.ingest_audit(entries, cohort)}, out_dir)["monthly_downloads"]
+
+
+def censoring_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bounds of each month's non-baseline downloads, as packages below the list's cutoff are missing, not zero."""
+    members = table(spark, tables_dir, "cohort").where(report.is_ai())
+    return replay.censoring_bounds(chosen_entries(spark, tables_dir), members)
 
 
 def snapshot_ingest_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per labelled month: whether its chosen snapshot loaded, list length and cohort hits."""
-    return replay.ingest_audit(table(spark, tables_dir, "revision_log"),
-                               table(spark, tables_dir, "pkg_archive"),
-                               table(spark, tables_dir, "cohort"))
+    return replay.ingest_audit(chosen_entries(spark, tables_dir, strict=False), table(spark, tables_dir, "cohort"))
 
 
 def snapshot_cutoff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """List length and smallest listed count of each loaded download snapshot."""
-    return replay.snapshot_cutoff(table(spark, tables_dir, "revision_log"),
-                                  table(spark, tables_dir, "pkg_archive"))
+    return replay.snapshot_cutoff(chosen_entries(spark, tables_dir, strict=False))
 
 
 def ranking_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,25 +99,20 @@ def ranking_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def replay_stars(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Monthly star levels of tracked repositories from the first ranking of each month.
 
-    Writes the per-month file choice (with the fallback flag) and the table sorted by
-    month and repo, replacing the previous one; fails on a bad tracked star count.
+    Keeps the per-month file choice (with the fallback flag) as ``picks`` and the table, sorted by
+    month and repo, as ``monthly_stars``; a bad tracked star count stops it before that.
     """
-    out_dir = out_dir or new_run_dir(spark, "replay_stars")
     log = table(spark, tables_dir, "revision_log")
     archive = table(spark, tables_dir, "rank_archive")
     picks = replay.resolve_star_files(replay.star_picks(log), archive)
-    picks.write.mode("overwrite").parquet(f"{out_dir}/picks")
     levels = replay.replay_stars(log, archive, table(spark, tables_dir, "aliases"))
-    sinks.write_sorted_parquet(levels.select("month", "repo", "cumulative_stars", "new_stars"),
-                               f"{out_dir}/monthly_stars", ["month", "repo"])
-    return spark.read.parquet(f"{out_dir}/monthly_stars")
+    levels = sinks.sorted_table(levels.select("month", "repo", "cumulative_stars", "new_stars"), ["month", "repo"])
+    return keep(spark, tables_dir, "replay_stars", {"picks": picks, "monthly_stars": levels}, out_dir)["monthly_stars"]
 
 
 def download_route_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Snapshot-based against log-based monthly downloads, per month and package."""
-    facts = replay.replay_downloads(table(spark, tables_dir, "revision_log"),
-                                    table(spark, tables_dir, "pkg_archive"),
-                                    table(spark, tables_dir, "cohort"))
+    facts = replay.replay_downloads(chosen_entries(spark, tables_dir), table(spark, tables_dir, "cohort"))
     snap = facts.groupBy("month", "package").agg(F.sum("downloads").alias("snapshot_downloads"))
     logm = monthly_downloads(spark, tables_dir).withColumnRenamed("downloads", "log_downloads")
     return report.route_reconciliation(snap, logm, ["month", "package"], "snapshot_downloads",
@@ -134,9 +133,7 @@ def star_route_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Months missing from each package's snapshot series: no snapshot, or below the cutoff."""
-    log = table(spark, tables_dir, "revision_log")
-    archive = table(spark, tables_dir, "pkg_archive")
-    cohort = table(spark, tables_dir, "cohort")
-    facts = replay.replay_downloads(log, archive, cohort)
-    loaded = replay.ingest_audit(log, archive, cohort).where(F.col("status") == "loaded")
+    entries = chosen_entries(spark, tables_dir)
+    facts = replay.replay_downloads(entries, table(spark, tables_dir, "cohort"))
+    loaded = entries.where(F.col("status").isNotNull()).select("month").distinct()
     return series.coverage_gaps(as_series(facts), loaded.select("month"))

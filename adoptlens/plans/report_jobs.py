@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adoptlens.operators import report
+from adoptlens.operators import growth, report, rollups
 from adoptlens.plans.common import monthly_downloads, monthly_stars, stored_monthly_downloads, table
 
 
@@ -88,3 +88,9 @@ def run_rate(spark: SparkSession, tables_dir: str, target: float = 1e10) -> Data
     """Non-baseline share and months to add ``target`` downloads at the latest rate."""
     return report.run_rate(stored_monthly_downloads(spark, tables_dir),
                            table(spark, tables_dir, "cohort"), target)
+
+
+def star_install_lag(spark: SparkSession, tables_dir: str, max_lag: int = 12) -> DataFrame:
+    """Whether a repository's star growth runs ahead of its package's install growth, and by how long."""
+    stars = rollups.canonical_monthly_stars(table(spark, tables_dir, "repo_events"), table(spark, tables_dir, "aliases"))
+    return growth.star_install_lag(stars, table(spark, tables_dir, "bridge"), monthly_downloads(spark, tables_dir), max_lag)

@@ -6,48 +6,43 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adoptlens import schemas
-from adoptlens.operators import rollups
-from adoptlens.plans.common import monthly_downloads, monthly_stars, stored, table
-from adoptlens.session import new_run_dir
+from adoptlens.operators import growth, rollups
+from adoptlens.plans.common import keep, monthly_downloads, monthly_stars, stored, table
 from adoptlens.sources import sinks
 
 
 def rollup_monthly_downloads(spark: SparkSession, tables_dir: str,
-                             out_path: str | None = None) -> DataFrame:
+                             out_dir: str | None = None) -> DataFrame:
     """Monthly downloads per cohort package from the raw log, mirrors excluded.
 
-    Writes the table as Parquet sorted by month, package (to ``out_path``, or a fresh
-    folder under the shared work folder) and returns it ordered by month, package.
+    Keeps the table as ``monthly_downloads``, sorted by month, package, and returns it in that order.
     """
-    out_path = out_path or new_run_dir(spark, "monthly_downloads")
-    sinks.write_sorted_parquet(monthly_downloads(spark, tables_dir), out_path,
-                               ["month", "package"], schemas.MONTHLY_DOWNLOADS)
-    return spark.read.parquet(out_path).orderBy("month", "package")
+    monthly = sinks.sorted_table(monthly_downloads(spark, tables_dir), ["month", "package"], schemas.MONTHLY_DOWNLOADS)
+    tables = keep(spark, tables_dir, "rollup_monthly_downloads", {"monthly_downloads": monthly}, out_dir)
+    return tables["monthly_downloads"].orderBy("month", "package")
 
 
 def rollup_installer_breakdown(spark: SparkSession, tables_dir: str,
-                               out_path: str | None = None) -> DataFrame:
+                               out_dir: str | None = None) -> DataFrame:
     """All-time downloads per cohort package and installer, mirrors included.
 
-    Writes the breakdown as Parquet and returns it ordered by package, downloads desc.
+    Keeps the table as ``installer_breakdown`` and returns it ordered by package, downloads desc.
     """
-    out_path = out_path or new_run_dir(spark, "installer_breakdown")
     df = rollups.installer_breakdown(table(spark, tables_dir, "download_log"),
                                      table(spark, tables_dir, "cohort"))
-    df.write.mode("overwrite").parquet(out_path)
-    return spark.read.parquet(out_path).orderBy(F.asc("package"), F.desc("downloads"))
+    tables = keep(spark, tables_dir, "rollup_installer_breakdown", {"installer_breakdown": df}, out_dir)
+    return tables["installer_breakdown"].orderBy(F.asc("package"), F.desc("downloads"))
 
 
 def rollup_monthly_stars(spark: SparkSession, tables_dir: str,
-                         out_path: str | None = None) -> DataFrame:
+                         out_dir: str | None = None) -> DataFrame:
     """Monthly new stars and running totals per tracked repo (current names only).
 
-    Writes the table sorted by month, repo and returns it in that order.
+    Keeps the table as ``monthly_stars``, sorted by month, repo, and returns it in that order.
     """
-    out_path = out_path or new_run_dir(spark, "monthly_stars")
-    sinks.write_sorted_parquet(monthly_stars(spark, tables_dir), out_path, ["month", "repo"],
-                               schemas.MONTHLY_STARS)
-    return spark.read.parquet(out_path).orderBy("month", "repo")
+    monthly = sinks.sorted_table(monthly_stars(spark, tables_dir), ["month", "repo"], schemas.MONTHLY_STARS)
+    tables = keep(spark, tables_dir, "rollup_monthly_stars", {"monthly_stars": monthly}, out_dir)
+    return tables["monthly_stars"].orderBy("month", "repo")
 
 
 def mirror_traffic_share(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,6 +86,11 @@ def version_adoption(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rollups.version_adoption(table(spark, tables_dir, "download_log"))
 
 
+def surge_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each package's gain over the latest three months, split over client profiles."""
+    return growth.surge_attribution(table(spark, tables_dir, "download_log"), table(spark, tables_dir, "cohort"))
+
+
 def repo_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly stars, pushes and forks of each tracked repository, old names folded in."""
     return rollups.repo_activity(table(spark, tables_dir, "repo_events"),
@@ -116,16 +116,15 @@ def first_sighting(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_download_cube(spark: SparkSession, tables_dir: str,
-                        out_path: str | None = None) -> DataFrame:
+                        out_dir: str | None = None) -> DataFrame:
     """Daily counts by project, version, installer, Python, country and file type.
 
-    Written as Parquet partitioned by month; the returned frame reads it back.
+    Keeps them as ``daily_counts``, partitioned by month; the returned frame reads them back.
     """
-    out_path = out_path or new_run_dir(spark, "daily_download_cube")
-    cube = rollups.daily_download_cube(table(spark, tables_dir, "download_log"))
-    sinks.write_partitioned_parquet(cube.withColumn("month", F.trunc("date", "month")),
-                                    out_path, ["month"], cluster_by=["date", "project"])
-    return spark.read.parquet(out_path).select(
+    cube = rollups.daily_download_cube(table(spark, tables_dir, "download_log")).withColumn("month", F.trunc("date", "month"))
+    tables = keep(spark, tables_dir, "daily_download_cube", {
+        "daily_counts": lambda path: sinks.write_partitioned_parquet(cube, path, ["month"], ["date", "project"])}, out_dir)
+    return tables["daily_counts"].select(
         "date", "project", "version", "installer", "python", "country_code", "file_type",
         "downloads")
 
@@ -134,31 +133,27 @@ def rollup_from_daily_counts(spark: SparkSession, tables_dir: str,
                              out_dir: str | None = None) -> DataFrame:
     """Monthly downloads per cohort package and installer from stored daily counts.
 
-    Under ``out_dir`` (or a fresh folder of the shared work folder) it writes ``daily_counts``
-    for later runs and, from these, ``monthly_downloads`` (from 2019, mirrors excluded) and
+    It keeps ``daily_counts`` and, from these, ``monthly_downloads`` (from 2019, mirrors excluded) and
     ``installer_breakdown`` (all time, mirrors included), without rereading the raw log.
     """
-    out_dir = out_dir or new_run_dir(spark, "from_daily_counts")
-    daily = daily_download_cube(spark, tables_dir, f"{out_dir}/daily_counts")
+    daily = daily_download_cube(spark, tables_dir, out_dir)
     counts = stored(rollups.monthly_installer_counts(daily, table(spark, tables_dir, "cohort")),
                     "monthly_installer_counts")
     counted = counts.where(F.col("month") >= F.lit(rollups.HISTORY_START)).where(
         F.col("installer").isNull() | ~F.col("installer").isin(*rollups.MIRROR_INSTALLERS))
-    sinks.write_sorted_parquet(
-        counted.groupBy("month", "package").agg(F.sum("downloads").alias("downloads")),
-        f"{out_dir}/monthly_downloads", ["month", "package"], schemas.MONTHLY_DOWNLOADS)
-    (counts.groupBy("package", "installer").agg(F.sum("downloads").alias("downloads"))
-           .write.mode("overwrite").parquet(f"{out_dir}/installer_breakdown"))
+    keep(spark, tables_dir, "rollup_from_daily_counts", {
+        "monthly_downloads": sinks.sorted_table(counted.groupBy("month", "package").agg(F.sum("downloads").alias("downloads")),
+                                                ["month", "package"], schemas.MONTHLY_DOWNLOADS),
+        "installer_breakdown": counts.groupBy("package", "installer").agg(F.sum("downloads").alias("downloads"))}, out_dir)
     return counts
 
 
 def rollup_all_projects(spark: SparkSession, tables_dir: str,
-                        out_path: str | None = None) -> DataFrame:
-    """Monthly downloads of every project in the log, mirrors excluded; written as Parquet."""
-    out_path = out_path or new_run_dir(spark, "all_projects")
+                        out_dir: str | None = None) -> DataFrame:
+    """Monthly downloads of every project in the log, mirrors excluded; kept as ``project_months``."""
     df = rollups.all_project_monthly(table(spark, tables_dir, "download_log"))
-    sinks.write_sorted_parquet(df, out_path, ["month", "project"])
-    return spark.read.parquet(out_path)
+    return keep(spark, tables_dir, "rollup_all_projects",
+                {"project_months": sinks.sorted_table(df, ["month", "project"])}, out_dir)["project_months"]
 
 
 def normalized_project_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -179,12 +174,10 @@ def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dedupe_repo_events(spark: SparkSession, tables_dir: str,
-                       out_path: str | None = None) -> DataFrame:
-    """Drop redelivered events (one row per event id) and write the clean table."""
-    out_path = out_path or new_run_dir(spark, "repo_events_clean")
-    rollups.dedupe_events(table(spark, tables_dir, "repo_events")).write.mode(
-        "overwrite").parquet(out_path)
-    return spark.read.schema(schemas.REPO_EVENTS).parquet(out_path)
+                       out_dir: str | None = None) -> DataFrame:
+    """Drop redelivered events (one row per event id) and keep the clean table as ``repo_events``."""
+    clean = rollups.dedupe_events(table(spark, tables_dir, "repo_events"))
+    return keep(spark, tables_dir, "dedupe_repo_events", {"repo_events": clean}, out_dir)["repo_events"]
 
 
 def canonical_monthly_stars(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,16 +1,19 @@
-"""Streaming and incremental jobs: each runs its stream over the table folder until all
-input is processed, in a fresh state folder under the shared work folder, and returns
-the resulting table.  Call the functions in :mod:`adoptlens.streaming.jobs` with a
-fixed ``state_dir`` to keep a table current across runs instead."""
+"""Streaming and incremental jobs over a tables folder.
+
+``stream_*`` jobs run their stream in a fresh state folder until all input is processed.
+``refresh_*`` and ``incremental_*`` jobs find the state of their last run, so each run takes only
+what is new and a stopped run is resumed.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from adoptlens.plans.common import table
-from adoptlens.session import new_run_dir
+from adoptlens.session import lasting_dir, new_run_dir
 from adoptlens.streaming import incremental
 from adoptlens.streaming import jobs as streams
+from adoptlens.streaming.state import fingerprint, state_of
 
 
 def stream_monthly_downloads(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -22,9 +25,9 @@ def stream_monthly_downloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def refresh_monthly_downloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incremental refresh of the monthly download table: new log files only."""
-    state = new_run_dir(spark, "refresh_monthly_downloads")
-    return streams.monthly_downloads_stream(spark, tables_dir, table(spark, tables_dir, "cohort"),
-                                            state, available_now=True).read()
+    cohort = table(spark, tables_dir, "cohort")
+    state = state_of(spark, "refresh_monthly_downloads", tables_dir, "download_log", cohort)
+    return streams.monthly_downloads_stream(spark, tables_dir, cohort, state).read()
 
 
 def stream_installer_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,9 +53,9 @@ def stream_monthly_stars(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def refresh_monthly_stars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incremental refresh of the monthly star table: new event files only."""
-    state = new_run_dir(spark, "refresh_monthly_stars")
-    return streams.monthly_stars_stream(spark, tables_dir, table(spark, tables_dir, "aliases"),
-                                        state, available_now=True).read()
+    aliases = table(spark, tables_dir, "aliases")
+    state = state_of(spark, "refresh_monthly_stars", tables_dir, "repo_events", aliases)
+    return streams.monthly_stars_stream(spark, tables_dir, aliases, state).read()
 
 
 def stream_unique_star_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,7 +74,8 @@ def stream_top_n_from_log(spark: SparkSession, tables_dir: str, n: int = 100) ->
 
 def incremental_replay_downloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay of the download archive extended with the revisions not yet processed."""
-    state = new_run_dir(spark, "incremental_replay_downloads")
+    cohort = table(spark, tables_dir, "cohort")
+    state = lasting_dir(spark, "incremental_replay_downloads", tables_dir, fingerprint(cohort))
     return incremental.replay_downloads_incremental(
         spark, table(spark, tables_dir, "revision_log"), table(spark, tables_dir, "pkg_archive"),
-        table(spark, tables_dir, "cohort"), state).read()
+        cohort, state).read()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -66,3 +67,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, uniquely named folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/adoptlens/{job}/{uuid.uuid4().hex}"
+
+
+def lasting_dir(spark: SparkSession, job: str, *inputs: str) -> str:
+    """The folder under the shared folder in which every run of ``job`` over ``inputs`` keeps its tables."""
+    key = hashlib.sha256("\n".join(text.rstrip("/") for text in inputs).encode()).hexdigest()[:16]
+    return f"{shared_dir(spark)}/adoptlens/{job}/{key}"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import types as T
@@ -26,6 +26,11 @@ def write_sorted_parquet(df: DataFrame, path: str, keys: Sequence[str],
        .write.mode("overwrite").parquet(path))
 
 
+def sorted_table(df: DataFrame, keys: Sequence[str], schema: T.StructType | None = None) -> Callable[[str], None]:
+    """A function that writes ``df`` to a path as :func:`write_sorted_parquet` does."""
+    return lambda path: write_sorted_parquet(df, path, keys, schema)
+
+
 def write_partitioned_parquet(df: DataFrame, path: str, partition_by: Sequence[str],
                               cluster_by: Sequence[str] = ()) -> None:
     """Replace the table at ``path``, one folder per value of ``partition_by``.

@@ -26,9 +26,8 @@ MALFORMED = "malformed"
 MISSING_ROWS = "missing_rows"
 BAD_ENTRY = "bad_entry"
 
-# Declared schema of one snapshot entry after validation.
+# Declared schema of a listed entry.
 SNAPSHOT_ENTRY = T.StructType([
-    T.StructField("position", T.LongType()),
     T.StructField("project", T.StringType()),
     T.StructField("download_count", T.LongType()),
 ])
@@ -36,51 +35,47 @@ SNAPSHOT_ENTRY = T.StructType([
 _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 
-def _entry_ok(entry: Column) -> Column:
-    """An entry is usable when it has a string project and an integral download_count."""
-    project_type = F.schema_of_variant(F.try_variant_get(entry, "$.project", "variant"))
-    count_type = F.schema_of_variant(F.try_variant_get(entry, "$.download_count", "variant"))
-    count_value = F.try_variant_get(entry, "$.download_count", "bigint")
-    return ((project_type == F.lit("STRING"))
-            & count_type.isin(*_INTEGER_TYPES)
-            & count_value.isNotNull())
+def _type_of(entry: Column, key: str) -> Column:
+    """Type of an entry's field as JSON holds it; NULL where the entry lacks the key."""
+    return F.schema_of_variant(F.try_variant_get(entry, f"$.{key}", "variant"))
 
 
 def parse_snapshot_documents(files: DataFrame) -> DataFrame:
     """Classify each snapshot document and keep its parsed entry array.
 
     Input columns: ``sha``, ``content`` (others pass through).  Adds ``doc`` (VARIANT),
-    ``entries`` (array<variant>), ``status`` and ``n_entries``:
+    ``entries`` (array<variant>), ``status``, ``n_entries`` and ``named``:
 
     * ``malformed``     the text is not valid JSON
     * ``missing_rows``  valid JSON without a ``rows`` array
-    * ``bad_entry``     an element lacks a string project or an integral download_count
+    * ``bad_entry``     an element lacks a project or an integral download_count
     * ``ok``            otherwise
+
+    ``named`` tells whether every project is a string; a number counts as present.
     """
-    doc = F.try_parse_json("content")
-    parsed = files.withColumn("doc", doc).withColumn(
+    parsed = files.withColumn("doc", F.try_parse_json("content")).withColumn(
         "entries", F.try_variant_get("doc", "$.rows", "array<variant>"))
-    all_ok = F.forall("entries", lambda entry: F.coalesce(_entry_ok(entry), F.lit(False)))
+    usable = F.forall("entries", lambda entry: F.coalesce(
+        _type_of(entry, "project").isNotNull() & _type_of(entry, "download_count").isin(*_INTEGER_TYPES), F.lit(False)))
+    named = F.forall("entries", lambda entry: F.coalesce(_type_of(entry, "project") == "STRING", F.lit(False)))
     status = (F.when(F.col("doc").isNull(), F.lit(MALFORMED))
               .when(F.col("entries").isNull(), F.lit(MISSING_ROWS))
-              .when(~all_ok, F.lit(BAD_ENTRY))
+              .when(~usable, F.lit(BAD_ENTRY))
               .otherwise(F.lit(OK)))
-    n_entries = F.when(F.col("entries").isNotNull(), F.size("entries").cast("long"))
-    return parsed.withColumn("status", status).withColumn("n_entries", n_entries)
+    return parsed.withColumns({"status": status, "named": named, "n_entries": F.size("entries").cast("long")})
 
 
 def explode_entries(documents: DataFrame) -> DataFrame:
     """One row per element of ``entries``: ``position`` (1-based), ``project``, ``download_count``.
 
-    Expects the output of :func:`parse_snapshot_documents`; other columns pass through.
+    Expects the output of :func:`parse_snapshot_documents`; other columns pass through. A document
+    without entries gives one row without a position.
     """
     keep = [c for c in documents.columns if c not in ("doc", "entries", "content")]
-    exploded = documents.select(*keep, "doc", F.posexplode("entries").alias("pos", "entry"))
-    return exploded.select(
-        *keep, "doc",
-        (F.col("pos") + 1).cast("long").alias("position"),
-        F.try_variant_get("entry", "$.project", "string").alias("project"),
-        F.try_variant_get("entry", "$.download_count", "bigint").alias("download_count"))
+    exploded = documents.select(*keep, "doc", F.posexplode_outer("entries").alias("pos", "entry"))
+    typed = F.try_variant_get("entry", "$", SNAPSHOT_ENTRY.simpleString())
+    return exploded.select(*keep, "doc", (F.col("pos") + 1).cast("long").alias("position"), typed.alias("typed")).select(
+        *keep, "doc", "position", "typed.*")
 
 
 # ---------------------------------------------------------------- ranking CSV files

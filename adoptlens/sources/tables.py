@@ -14,8 +14,8 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read ``<tables_dir>/<name>.parquet`` with its declared schema.
+def read_table(spark: SparkSession, tables_dir: str, name: str, path: str | None = None) -> DataFrame:
+    """Read ``<tables_dir>/<name>.parquet``, or ``path``, with the schema declared for ``name``, if any.
 
     Column pruning and filters in later steps are pushed into the Parquet scan.
     """
@@ -23,7 +23,53 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     schema = schemas.TABLES.get(name)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(tables_dir, name))
+    return reader.parquet(path or table_path(tables_dir, name))
+
+
+def _listed(spark: SparkSession, folder: str):
+    """The entries of a folder in whatever store holds it, without hidden ones."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    store = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return [e for e in store.listStatus(path) if e.getPath().getName()[0] not in "._"]
+
+
+def _holds_parquet(spark: SparkSession, folder: str) -> bool:
+    entries = _listed(spark, folder)
+    return any(e.isFile() and e.getPath().getName().endswith(".parquet") for e in entries) or any(
+        _holds_parquet(spark, e.getPath().toString()) for e in entries if e.isDirectory())
+
+
+def find_tables(spark: SparkSession, tables_dir: str) -> dict[str, str]:
+    """Every table of a folder, by name, with its path.
+
+    A table is a Parquet file, or a folder that holds some; ``.parquet`` is not part of its name.
+    """
+    found = {}
+    for entry in _listed(spark, tables_dir):
+        name, path = entry.getPath().getName(), entry.getPath().toString()
+        if name.endswith(".parquet") if entry.isFile() else _holds_parquet(spark, path):
+            found[name.removesuffix(".parquet")] = path
+    return found
+
+
+def log_source(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
+    """The folder that holds the files of a log, and the pattern of their names.
+
+    A log that grows is a folder ``<name>.parquet``, or files ``<name>-<suffix>.parquet`` side by side.
+    A single file ``<name>.parquet`` is the whole log.
+    """
+    entries = {e.getPath().getName(): e for e in _listed(spark, tables_dir)}
+    whole = entries.get(f"{name}.parquet")
+    if whole is None:
+        return tables_dir, f"{name}-*.parquet"
+    return (whole.getPath().toString(), "*.parquet") if whole.isDirectory() else (tables_dir, f"{name}.parquet")
+
+
+def log_files(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """The files of a log (path, modificationTime, length), which are listed but not read."""
+    folder, pattern = log_source(spark, tables_dir, name)
+    return (spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
+            .select("path", "modificationTime", "length"))
 
 
 def read_dimension_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -85,10 +131,13 @@ def read_revision_log_text(spark: SparkSession, path: str) -> DataFrame:
 
 def register_tables(spark: SparkSession, tables_dir: str,
                     names: Iterable[str] | None = None) -> dict[str, DataFrame]:
-    """Expose each table as a temporary view so that ``spark.sql`` can query it by name."""
+    """Expose each table as a temporary view so that ``spark.sql`` can query it by name.
+
+    By default these are all tables found in the folder, known or not.
+    """
     frames = {}
-    for name in names or schemas.TABLES:
-        df = read_table(spark, tables_dir, name)
+    for name, path in (dict.fromkeys(names) if names else find_tables(spark, tables_dir)).items():
+        df = read_table(spark, tables_dir, name, path)
         df.createOrReplaceTempView(name)
         frames[name] = df
     return frames

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adoptlens.operators import replay
-from adoptlens.sources import snapshots
+from adoptlens.session import new_run_dir
 from adoptlens.streaming.versioned import VersionedTable
 
 
@@ -41,16 +41,14 @@ def replay_downloads_incremental(spark: SparkSession, revision_log: DataFrame,
     else:
         same = (current.join(previous.select("month", "sha"), ["month", "sha"], "left_semi"))
         changed = current.join(same.select("month"), "month", "left_anti")
-    changed = changed
+        if changed.isEmpty():
+            return _Result(table)
 
-    files = replay.chosen_download_files(changed, archive).where(F.col("content").isNotNull())
-    docs = snapshots.parse_snapshot_documents(files)
-    replay.check_chosen_documents(docs)
-    entries = snapshots.explode_entries(docs.select("month", "sha", "doc", "entries"))
-    members = cohort.select(F.col("package").alias("project")).distinct()
-    fresh = (entries.join(members, "project", "left_semi")
-                    .select("month", F.col("project").alias("package"),
-                            F.col("download_count").alias("downloads"), "sha"))
+    entries_dir = new_run_dir(spark, "chosen_entries")
+    replay.chosen_entries(changed, archive).write.parquet(entries_dir)
+    entries = spark.read.parquet(entries_dir)
+    replay.check_entries(entries)
+    fresh = replay.replay_downloads(entries, cohort).join(changed.select("month", "sha"), "month")
 
     stored = table.read(before=version)
     if stored is None:

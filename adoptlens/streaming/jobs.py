@@ -23,26 +23,22 @@ from pyspark.sql.streaming import StreamingQuery
 from adoptlens import schemas
 from adoptlens.functions import utc_instant, utc_month
 from adoptlens.operators import report, rollups
+from adoptlens.sources.tables import log_source
 from adoptlens.streaming.versioned import VersionedTable, upsert
 
+#: The first run of a stream takes a long log in several batches.
+FILES_PER_BATCH = 2000
+
 
 def read_stream(spark: SparkSession, source_dir: str, name: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the table ``<source_dir>/<name>.parquet`` with its declared schema.
+    """Stream a log of ``source_dir`` with its declared schema; see :func:`log_source` for its files.
 
-    A large table is a folder of that name, and files added to it are picked up. Where the table
-    is a single file, files ``<name>-<suffix>.parquet`` beside it extend it.
+    A batch takes at most ``FILES_PER_BATCH`` files unless told otherwise.
     """
-    reader = spark.readStream.schema(schemas.TABLES[name])
-    path = spark._jvm.org.apache.hadoop.fs.Path(f"{source_dir}/{name}.parquet")
-    files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    if files.exists(path) and files.getFileStatus(path).isDirectory():
-        source_dir = path.toString()
-    else:
-        reader = reader.option("pathGlobFilter", f"{name}{{,-*}}.parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(source_dir)
+    folder, pattern = log_source(spark, source_dir, name)
+    return (spark.readStream.schema(schemas.TABLES[name]).option("pathGlobFilter", pattern)
+            .option("maxFilesPerTrigger", str(max_files_per_trigger or FILES_PER_BATCH)).parquet(folder))
 
 
 def run_upsert_stream(totals: DataFrame, keys: list[str], state_dir: str,

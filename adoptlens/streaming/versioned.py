@@ -1,46 +1,28 @@
-"""A Parquet table kept as numbered versions plus a commit log.
+"""A Parquet table that a stream or an incremental job replaces update by update.
 
-Each update writes a complete new version folder (``data/v=<n>``) and then appends
-``n`` to the commit log; readers take the highest committed version.  A version is
-derived only from versions committed *before* it, so re-running update ``n`` after a
-failure (a replayed micro-batch, a restarted job) rewrites the same folder with the
-same rows: updates are idempotent and a half-written version is never read.
+Update ``n`` is derived only from updates committed before it, so running it again after a
+failure (a replayed micro-batch, a restarted job) stores the same rows, and a half-written update is
+never read.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from adoptlens.sources.editions import Editions
 
-class VersionedTable:
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.commits = f"{self.root}/commits"
 
-    def _data(self, version: int) -> str:
-        return f"{self.root}/data/v={version:012d}"
+class VersionedTable(Editions):
+    """One table of which each update writes a complete new version."""
 
     def committed_version(self, before: int | None = None) -> int | None:
-        """Highest committed version (optionally only those below ``before``)."""
-        try:
-            log = self.spark.read.parquet(self.commits)
-        except AnalysisException:
-            return None
-        if before is not None:
-            log = log.where(F.col("version") < before)
-        return log.agg(F.max("version")).first()[0]
+        return self.latest(before)
 
     def read(self, before: int | None = None) -> DataFrame | None:
-        version = self.committed_version(before)
-        return None if version is None else self.spark.read.parquet(self._data(version))
+        return self.table("data", before)
 
     def write(self, version: int, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(self._data(version))
-        (self.spark.createDataFrame([(int(version),)], "version bigint")
-             .write.mode("append").parquet(self.commits))
+        self.publish({"data": df}, version)
 
 
 def upsert(previous: DataFrame | None, changes: DataFrame, keys: list[str]) -> DataFrame:
