@@ -6,10 +6,10 @@ These answer questions about every project in the index, where the number of
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adoptlens.functions import utc_month
+from adoptlens.functions import utc_month, value_ranks
 
 
 def month_project_counts(log: DataFrame) -> DataFrame:
@@ -59,14 +59,10 @@ def package_rank(log: DataFrame, cohort: DataFrame) -> DataFrame:
     """Rank of each cohort package among all projects per month (1 + projects with more rows),
     with the month's number of distinct projects."""
     counts = month_project_counts(log).where(F.col("project").isNotNull())
-    by_month = Window.partitionBy("month")
-    ranked = counts.select(
-        "month", "project",
-        F.rank().over(by_month.orderBy(F.desc("downloads"))).cast("long").alias("est_rank"),
-        F.count(F.lit(1)).over(by_month).cast("long").alias("projects"))
     members = cohort.select(F.col("package").alias("project")).distinct()
-    return (ranked.join(members, "project", "left_semi")
-                  .select("month", F.col("project").alias("package"), "est_rank", "projects"))
+    return (counts.join(members, "project", "left_semi").join(value_ranks(counts, "downloads", ["month"]), ["month", "downloads"])
+                  .select("month", F.col("project").alias("package"), F.col("value_rank").alias("est_rank"),
+                          F.col("keys").alias("projects")))
 
 
 def project_size_quantiles(log: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adoptlens.functions import month_index, utc_instant, utc_month
+from adoptlens.functions import correlation, month_index, utc_instant, utc_month
 from adoptlens.operators import rollups
 
 #: What tells one kind of client from another.
@@ -63,7 +63,6 @@ def star_install_lag(stars: DataFrame, bridge: DataFrame, monthly: DataFrame, ma
     both = pairs.join(attention, "repo").withColumn("later", F.col("t") + F.col("lag")).join(use, ["package", "later"])
     found = both.groupBy("repo", "package", "lag").agg(
         F.count(F.lit(1)).alias("months"),
-        F.when((F.count(F.lit(1)) >= 3) & (F.min("x") < F.max("x")) & (F.min("y") < F.max("y")),
-               F.greatest(F.least(F.corr("x", "y"), F.lit(1.0)), F.lit(-1.0))).alias("correlation"))
+        F.when(F.count(F.lit(1)) >= 3, correlation("x", "y")).alias("correlation"))
     return pairs.join(found, ["repo", "package", "lag"], "left").select(
         "repo", "package", "lag", F.coalesce("months", F.lit(0)).alias("months"), "correlation")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adoptlens.functions import (normalize_name, utc_date, utc_instant,
-                                 utc_month)
+                                 utc_month, value_ranks)
 
 # Installers that mirror whole indexes rather than install packages.
 MIRROR_INSTALLERS = ("bandersnatch", "devpi")
@@ -239,13 +239,12 @@ def fastest_growing(monthly: DataFrame, min_end: int = 1000, months: int = 12) -
                     .withColumn("base_downloads", F.coalesce("base_downloads", F.lit(0)).cast("long"))
                     .withColumn("multiple", F.try_divide(F.col("end_downloads"),
                                                          F.col("base_downloads").cast("double"))))
-    # One row per qualifying project: a global rank over this bounded set.
-    ranked = joined.withColumn(
-        "growth_rank",
-        F.when(F.col("multiple").isNotNull(),
-               F.rank().over(Window.orderBy(F.desc_nulls_last("multiple"))))
-         .otherwise(F.count("multiple").over(Window.partitionBy(F.lit(1))) + 1).cast("int"))
-    return ranked.select("project", "end_downloads", "base_downloads", "multiple", "growth_rank")
+    known = joined.where(F.col("multiple").isNotNull())
+    ranks = value_ranks(known, "multiple").select("multiple", "value_rank")
+    # Without a multiple, a project comes after all that have one.
+    last = F.lit(known.count() + 1)
+    return joined.join(ranks, "multiple", "left").select(
+        "project", "end_downloads", "base_downloads", "multiple", F.coalesce("value_rank", last).cast("int").alias("growth_rank"))
 
 
 # ------------------------------------------------------------------- repository events

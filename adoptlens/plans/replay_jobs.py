@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adoptlens import schemas
-from adoptlens.operators import replay, report, series
+from adoptlens.operators import history, replay, report, series
 from adoptlens.plans.common import as_series, keep, monthly_downloads, monthly_stars, stored, table
 from adoptlens.sources import sinks
 
@@ -75,6 +75,31 @@ def replay_downloads(spark: SparkSession, tables_dir: str, out_dir: str | None =
         "monthly_downloads": facts, "cohort": cohort, "audit": replay.ingest_audit(entries, cohort)}, out_dir)["monthly_downloads"]
 
 
+def downloads_table_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The monthly download table as it stood after every refresh.
+
+    Keeps it as ``history``, and the refreshes whose file is unusable as ``set_aside``.
+    """
+    log = table(spark, tables_dir, "revision_log")
+    entries = stored(replay.archived_entries(table(spark, tables_dir, "pkg_archive")), "archived_entries")
+    return keep(spark, tables_dir, "downloads_table_history", {
+        "history": history.downloads_table_history(log, entries, table(spark, tables_dir, "cohort")),
+        "set_aside": history.refresh_files(log, entries).where(F.col("status") != "ok")}, out_dir)["history"]
+
+
+def complete_downloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The replayed monthly downloads with marked estimates in their holes."""
+    entries = chosen_entries(spark, tables_dir)
+    return history.complete_downloads(replay.replay_downloads(entries, table(spark, tables_dir, "cohort")), replay.snapshot_cutoff(entries))
+
+
+def extended_star_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Star levels of every repository ever ranked, carried on by star events to the months without a ranking."""
+    aliases = table(spark, tables_dir, "aliases")
+    levels = replay.replay_stars(table(spark, tables_dir, "revision_log"), table(spark, tables_dir, "rank_archive"), aliases)
+    return history.extended_star_history(levels, table(spark, tables_dir, "repo_events"), aliases)
+
+
 def censoring_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bounds of each month's non-baseline downloads, as packages below the list's cutoff are missing, not zero."""
     members = table(spark, tables_dir, "cohort").where(report.is_ai())

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adoptlens import schemas
-from adoptlens.operators import growth, rollups
+from adoptlens.operators import growth, history, projects, rollups
 from adoptlens.plans.common import keep, monthly_downloads, monthly_stars, stored, table
 from adoptlens.sources import sinks
 
@@ -91,6 +91,27 @@ def surge_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return growth.surge_attribution(table(spark, tables_dir, "download_log"), table(spark, tables_dir, "cohort"))
 
 
+def installed_version_age(spark: SparkSession, tables_dir: str, old_days: int = 365) -> DataFrame:
+    """Per month and project, how old the versions are that clients install."""
+    return projects.installed_version_age(table(spark, tables_dir, "download_log"), old_days)
+
+
+def typosquat_candidates(spark: SparkSession, tables_dir: str, ratio: int = 100) -> DataFrame:
+    """Projects whose name is one typo away from a far busier project's."""
+    return projects.typosquat_candidates(table(spark, tables_dir, "download_log"), ratio)
+
+
+def cohort_candidates(spark: SparkSession, tables_dir: str, min_months: int = 12) -> DataFrame:
+    """Projects outside the cohort whose adoption follows one of its categories."""
+    monthly = stored(rollups.all_project_monthly(table(spark, tables_dir, "download_log")), "project_months")
+    return projects.cohort_candidates(monthly, table(spark, tables_dir, "cohort"), min_months)
+
+
+def stargazer_engagement(spark: SparkSession, tables_dir: str, window: int = 90) -> DataFrame:
+    """Per repository and month, how many new stargazers go on to take part."""
+    return history.stargazer_engagement(table(spark, tables_dir, "repo_events"), table(spark, tables_dir, "aliases"), window)
+
+
 def repo_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly stars, pushes and forks of each tracked repository, old names folded in."""
     return rollups.repo_activity(table(spark, tables_dir, "repo_events"),

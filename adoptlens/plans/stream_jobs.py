@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adoptlens.plans.common import table
 from adoptlens.session import lasting_dir, new_run_dir
-from adoptlens.streaming import incremental
+from adoptlens.streaming import alerts, incremental
 from adoptlens.streaming import jobs as streams
 from adoptlens.streaming.state import fingerprint, state_of
 
@@ -79,3 +79,8 @@ def incremental_replay_downloads(spark: SparkSession, tables_dir: str) -> DataFr
     return incremental.replay_downloads_incremental(
         spark, table(spark, tables_dir, "revision_log"), table(spark, tables_dir, "pkg_archive"),
         cohort, state).read()
+
+
+def stream_surge_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which a project's downloads leapt above their recent level, from the log read as a stream."""
+    return alerts.surge_alert_stream(spark, tables_dir, new_run_dir(spark, "stream_surge_alerts")).read()

@@ -17,6 +17,8 @@ from pyspark import cloudpickle
 # Fields taken from each record, by header name.
 RANKING_FIELDS = ["rank", "item", "repo_name", "repo_url", "stars", "language", "description"]
 COLUMNS = ["sha", "path", "record"] + RANKING_FIELDS
+#: Records handed on at once, so that long files take no more memory than their own text.
+RECORDS_PER_BATCH = 10_000
 
 
 def file_records(content: str) -> Iterator[list]:
@@ -40,14 +42,17 @@ def file_records(content: str) -> Iterator[list]:
 def parse_ranking_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """``mapInPandas`` body: (sha, path, content) rows in, one row per record out."""
     csv.field_size_limit(sys.maxsize)  # a description may be of any length
+    out = []
     for batch in batches:
-        out = []
         for sha, path, content in zip(batch["sha"], batch["path"], batch["content"]):
             if content is None:
                 continue
             for ordinal, fields in enumerate(file_records(content), start=1):
                 out.append([sha, path, ordinal, *fields])
-        yield pd.DataFrame(out, columns=COLUMNS)
+                if len(out) == RECORDS_PER_BATCH:
+                    yield pd.DataFrame(out, columns=COLUMNS)
+                    out = []
+    yield pd.DataFrame(out, columns=COLUMNS)
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -27,7 +27,10 @@ def test_matches_reference_sql(spark, sf001, name):
 @pytest.mark.parametrize("name", ["hype_gap", "category_leaders",
                                   "rollup_monthly_stars", "near_miss_project_names",
                                   "python_version_mix", "wheel_share", "repo_activity",
-                                  "country_mix"])
+                                  "country_mix", "censoring_bounds", "surge_attribution",
+                                  "star_install_lag", "downloads_table_history", "complete_downloads",
+                                  "installed_version_age", "typosquat_candidates", "cohort_candidates",
+                                  "stargazer_engagement", "stream_surge_alerts"])
 def test_dirty_tables(spark, data_root, name):
     odd = data_root + "/odd"
     assert_same(_job(name)(spark, odd), odd, oracle.sql_for(name))
