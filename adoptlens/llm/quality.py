@@ -21,23 +21,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adoptlens.llm import arrays
-from adoptlens.llm.tables import join_keys, read_documents, to_tasks, written
+from adoptlens.llm.tables import join_keys, read_documents, release, to_tasks, written
 
 #: A document is poor beyond the language's median by this many times its interquartile range.
 FENCE = 2.0
 #: The median counts as this many words of every document, so that short texts vary less.
 PRIOR_WORDS = 20
-#: A language with fewer trusted documents is judged by the quantiles of all languages.
-LEAST_DOCS = 100
+#: The quantiles of all languages count as this many trusted documents of each language.
+PRIOR_DOCS = 100
 #: N-grams whose values every task holds, the most frequent ones: no key is left to weigh on one task.
 FREQUENT = 1 << 18
 #: Size of the filter that keeps most n-grams unknown to the model from being sent, in words of 64 bits.
 FILTER_WORDS = 1 << 21
 _BEGIN, _END = np.uint64(1), np.uint64(2)
+#: The pair of begins, which stands for the number of texts.
+_START = _BEGIN << np.uint64(32) | _BEGIN
 
 
 def _sequences(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word hashes with two begins before and an end after each text, their rows, words by row."""
+    """Word hashes of 32 bits, two begins before and an end after each text, their rows, words by row."""
     data, offsets = arrays.text_bytes(batch.column("text"))
     data = arrays.LOWER[data]
     starts, ends, before = arrays.word_or_sign_bounds(data, offsets)
@@ -46,7 +48,7 @@ def _sequences(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarra
     at = arrays.fill(sizes)
     words = np.full(at[-1], _BEGIN, np.uint64)
     row = np.repeat(np.arange(len(n)), n)
-    words[np.arange(len(starts)) - before[row] + at[row] + 2] = arrays.span_hashes(data, starts, ends)
+    words[np.arange(len(starts)) - before[row] + at[row] + 2] = arrays.span_hashes(data, starts, ends) >> np.uint64(32)
     words[at[1:][n > 0] - 1] = _END
     return words, np.repeat(np.arange(len(n)), sizes), n
 
@@ -58,59 +60,135 @@ def _key(*words: np.ndarray) -> np.ndarray:
     return key
 
 
-def count_grams(docs: DataFrame) -> DataFrame:
-    """Counts n of all runs (a, b, c) of three words of ``docs(text)``."""
+def _runs(batches):
+    """Runs (a, b, c) of three words with their number, ``bc`` in one column; and the number of texts."""
+    for batch in arrays.chunks(batches):
+        words, row, n = _sequences(batch)
+        at = np.flatnonzero(row[2:] == row[:-2])
+        _, first, times = np.unique(_key(words[at], words[at + 1], words[at + 2]), return_index=True, return_counts=True)
+        at = at[first]
+        bc = np.append(words[at + 1] << np.uint64(32) | words[at + 2], _START)
+        yield pa.RecordBatch.from_arrays([pa.array(bc.view(np.int64)), pa.array(np.append(words[at], np.uint64(0)).view(np.int64)),
+                                          pa.array(np.append(times, np.count_nonzero(n)))], ["bc", "a", "n"])
 
-    def run(batches):
-        for batch in arrays.chunks(batches):
-            words, row, _ = _sequences(batch)
-            at = np.flatnonzero(row[2:] == row[:-2])
-            _, first, n = np.unique(_key(words[at], words[at + 1], words[at + 2]), return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays([*[pa.array(words[at[first] + k].view(np.int64)) for k in range(3)], pa.array(n)],
-                                             ["a", "b", "c", "n"])
-
-    return docs.select("text").mapInArrow(run, "a long, b long, c long, n long").groupBy("a", "b", "c").agg(F.sum("n").alias("n"))
 
+def _tallied(batches):
+    """Tally runs sorted by ``bc`` and ``a``: rows (a, b, c, n, m) for runs, pairs and words.
 
-def _discounted(grams: DataFrame, context: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Grams with their discounted count ``left``, and by context the total and the share set free."""
-    found = {r.n: r["count"] for r in grams.where("n <= 4").groupBy("n").count().collect()}
+    A run seen more than once gives (a, b, c, its number, null). A pair seen more than once gives (null,
+    b, c, the words seen before it, its number). Each word gives, in parts, (null, word, null, the words
+    seen before it, the runs it is the middle of). What is seen once needs no row of its own.
+    """
+    u = np.uint64
+    held = [np.zeros(0, np.int64)] * 3
+    pair = np.zeros((3, 1), np.int64)  # the last pair: itself, the words before it, its number
+    words, size = [], 0
+
+    def rows(*columns):
+        kinds = [np.zeros(0, np.int64) if c is None else c for c in columns]
+        length = max(map(len, kinds))
+        return pa.RecordBatch.from_arrays([pa.nulls(length, pa.int64()) if c is None else pa.array(c.astype(np.int64)) for c in columns],
+                                          ["a", "b", "c", "n", "m"])
+
+    def by_word():
+        bc, before = map(np.concatenate, zip(*words))
+        bc, before = bc[bc.view(u) != _START], before[bc.view(u) != _START]
+        b, c = bc.view(u) >> u(32), bc.view(u) & u(0xFFFFFFFF)
+        word, place = np.unique(np.concatenate([b, c]), return_inverse=True)
+        return rows(None, word, None, np.bincount(place[len(b):], minlength=len(word)), np.bincount(place[:len(b)], before, len(word)))
+
+    def tally(last):
+        """Split what is held into whole runs and pairs; the last of each waits for more, unless it is the end."""
+        nonlocal held, pair, size
+        bc, a, n = held
+        new = np.flatnonzero(np.append(True, (bc[1:] != bc[:-1]) | (a[1:] != a[:-1])))
+        bc, a, n = bc[new], a[new], np.add.reduceat(n, new)
+        keep = len(bc) if last else len(bc) - 1
+        held = [bc[keep:], a[keep:], n[keep:]]
+        bc, a, n = bc[:keep], a[:keep], n[:keep]
+        often = (n > 1) & (bc.view(u) != _START)
+        yield rows(a[often], bc[often].view(u) >> u(32), bc[often].view(u) & u(0xFFFFFFFF), n[often], None)
+        bc, before, n = (np.append(p, x) for p, x in zip(pair, (bc, np.ones(len(bc), np.int64), n)))
+        new = np.flatnonzero(np.append(True, bc[1:] != bc[:-1]))
+        bc, before, n = bc[new], np.add.reduceat(before, new), np.add.reduceat(n, new)
+        keep = len(bc) if last else len(bc) - 1
+        pair = np.array([bc[keep:], before[keep:], n[keep:]])
+        real = n[:keep] > 0
+        bc, before, n = bc[:keep][real], before[:keep][real], n[:keep][real]
+        often = n > 1
+        yield rows(None, bc[often].view(u) >> u(32), bc[often].view(u) & u(0xFFFFFFFF), before[often], n[often])
+        words.append((bc, before))
+        size += len(bc)
+        if last or size > 1 << 20:
+            yield by_word()
+            words.clear()
+            size = 0
+
+    for batch in batches:
+        held = [np.append(h, batch.column(k).to_numpy()) for k, h in enumerate(held)]
+        if len(held[0]):
+            yield from tally(False)
+    if len(held[0]):
+        yield from tally(True)
+
+
+def _discounts(found: dict[int, int]) -> tuple[float, float]:
+    """What is taken off counts of two, and of three and more, from how many n-grams have each count."""
     once, twice, thrice, four = (max(1, found.get(k, 0)) for k in (1, 2, 3, 4))
     y = once / (once + 2 * twice)
-    two, three = (min(max(x, 0.1), k) for k, x in ((2, 2 - 3 * y * thrice / twice), (3, 3 - 4 * y * four / thrice)))
-    grams = grams.withColumn("left", F.expr(f"CASE n WHEN 1 THEN 0D WHEN 2 THEN 2 - {two!r}D ELSE n - {three!r}D END"))
-    total = grams.groupBy(*context).agg(F.sum("n").alias("total"), (1 - F.sum("left") / F.sum("n")).alias("free"))
-    return grams, total
+    return tuple(min(max(x, 0.1), k) for k, x in ((2, 2 - 3 * y * thrice / twice), (3, 3 - 4 * y * four / thrice)))
 
 
-def kneser_ney(threes: DataFrame) -> tuple[DataFrame, float]:
-    """Values of n-grams (key, value, weight), and the log probability of an unknown word.
+def _left(grams: DataFrame, singles: int) -> DataFrame:
+    """Add ``left``, the discounted count ``n``; ``singles`` more n-grams have a count of one."""
+    found = {r.n: r["count"] for r in grams.where("n <= 4").groupBy("n").count().collect()}
+    two, three = _discounts(found | {1: found.get(1, 0) + singles})
+    return grams.withColumn("left", F.expr(f"CASE n WHEN 1 THEN 0D WHEN 2 THEN 2 - {two!r}D ELSE n - {three!r}D END"))
+
+
+def kneser_ney(docs: DataFrame) -> tuple[DataFrame, float] | None:
+    """Learn from ``docs(text)``: values of n-grams (key, value, weight), and the log probability of an unknown word.
 
     The log probability of a text is that of as many unknown words, plus the values of all its
     runs of one, two and three words. Shorter runs count in how many longer ones they occur.
     A value says how much likelier a run makes its last word, and, as a context, what share it
-    leaves to shorter ones. Runs of value 0 are left out.
+    leaves to shorter ones. Runs of value 0 are left out; all that occur once are among them. Without
+    words there is no model.
+
+    Runs are dealt by their last two words, so one shuffle serves the counts of all three lengths.
     """
-    twos = written(threes.groupBy("b", "c").agg(F.count("*").alias("n")), "two_words")
-    ones = written(twos.groupBy("c").agg(F.count("*").alias("n")), "words")
-    threes, after_two = _discounted(threes, ["a", "b"])
-    twos, after_one = _discounted(twos, ["b"])
-    ones, after_none = _discounted(ones, [])
-    total, free = after_none.first()
-    unknown = free / (ones.count() + 1)
-    ones = ones.select("c", (F.col("left") / total + unknown).alias("p"))
-    after_one, after_two = written(after_one, "after_one"), written(after_two, "after_two")
-    twos = written(twos.join(ones, "c").join(after_one, "b").select(
-        "b", "c", F.col("p").alias("lower"), "free", (F.col("left") / F.col("total") + F.col("free") * F.col("p")).alias("p")), "two_word_odds")
-
-    gain = lambda p, lower: F.log(F.col(p) / F.col(lower))
-    context = lambda t, *names: t.select(*[F.col(x).alias(y) for x, y in names], F.log("free").alias("value"), F.col("total").alias("weight"))
-    three = (threes.where("left > 0").join(after_two, ["a", "b"]).join(twos.select("b", "c", "p"), ["b", "c"])
-             .select("a", "b", "c", F.log1p(F.col("left") / F.col("total") / F.col("free") / F.col("p")).alias("value"), F.col("n").alias("weight")))
-    two = twos.select("b", "c", (gain("p", "lower") - F.log("free")).alias("value"), F.lit(0).cast("long").alias("weight")).union(
-        context(after_two, ("a", "b"), ("b", "c")))
-    one = ones.select("c", F.log(F.col("p") / unknown).alias("value"), F.lit(0).cast("long").alias("weight")).union(
-        context(after_one, ("b", "c")))
+    counts = written(docs.select("text").mapInArrow(_runs, "bc long, a long, n long").repartition("bc")
+                     .sortWithinPartitions("bc", "a").mapInArrow(_tallied, "a long, b long, c long, n long, m long"), "word_counts")
+    words = written(counts.where("c is null").groupBy("b").agg(F.sum("n").alias("n"), F.sum("m").alias("middle")), "words")
+    total, middle, known = words.agg(F.sum("n"), F.sum("middle"), F.count(F.when(F.col("n") > 0, 1))).first()
+    if not total:
+        return None
+    threes = counts.where("a is not null")
+    pairs = counts.where("a is null and c is not null")
+    threes = _left(threes, middle - threes.count())
+    twos = _left(pairs.where("n > 0"), total - pairs.where(f"b <> {_BEGIN} or c <> {_BEGIN}").count())
+
+    ones = _left(words.where("n > 0"), 0)
+    unknown = (1 - ones.agg(F.sum("left")).first()[0] / total) / (known + 1)
+    ones = ones.select(F.col("b").alias("c"), (F.col("left") / total + unknown).alias("p"))
+    after_one = written(twos.where("left > 0").groupBy("b").agg(F.sum("left").alias("left")).join(words, "b").select(
+        "b", "middle", (1 - F.col("left") / F.col("middle")).alias("free")), "after_one")
+    # Of a word that is followed by no frequent pair, all is free.
+    twos = twos.join(ones, "c").join(after_one, "b", "left").select(
+        "b", "c", F.coalesce(F.col("left") / F.col("middle"), F.lit(0.0)).alias("own"), (F.coalesce("free", F.lit(1.0)) * F.col("p")).alias("rest"))
+    twos = written(twos, "two_word_odds")
+    after_two = threes.groupBy("a", "b").agg(F.sum("left").alias("left")).join(
+        pairs.select(F.col("b").alias("a"), F.col("c").alias("b"), F.col("m").alias("total")), ["a", "b"])
+    after_two = written(after_two.select("a", "b", "total", (1 - F.col("left") / F.col("total")).alias("free")), "after_two")
+
+    weight = F.col("n").alias("weight")
+    three = threes.join(after_two, ["a", "b"]).join(twos, ["b", "c"]).select(
+        "a", "b", "c", F.log1p(F.col("left") / F.col("total") / F.col("free") / (F.col("own") + F.col("rest"))).alias("value"), weight)
+    none = F.lit(0).cast("long").alias("weight")
+    context = lambda t, total, *names: t.select(*[F.col(x).alias(y) for x, y in names], F.log("free").alias("value"), F.col(total).alias("weight"))
+    two = twos.select("b", "c", F.log1p(F.col("own") / F.col("rest")).alias("value"), none).union(
+        context(after_two, "total", ("a", "b"), ("b", "c")))
+    one = ones.select("c", F.log(F.col("p") / unknown).alias("value"), none).union(context(after_one, "middle", ("b", "c")))
 
     def keyed(table, names):
         def run(batches):
@@ -121,7 +199,9 @@ def kneser_ney(threes: DataFrame) -> tuple[DataFrame, float]:
         return table.where("abs(value) > 1e-9").mapInArrow(run, "key long, value double, weight long")
 
     values = keyed(three, "abc").union(keyed(two, "bc")).union(keyed(one, "c"))
-    return written(values.groupBy("key").agg(F.sum("value").alias("value"), F.max("weight").alias("weight")), "model"), math.log(unknown)
+    model = written(values.groupBy("key").agg(F.sum("value").alias("value"), F.max("weight").alias("weight")), "model")
+    release(counts, words, after_one, twos, after_two)
+    return model, math.log(unknown)
 
 
 def text_entropies(docs: DataFrame, model: DataFrame, unknown: float) -> DataFrame:
@@ -166,25 +246,31 @@ def text_entropies(docs: DataFrame, model: DataFrame, unknown: float) -> DataFra
     found = written(docs.select("text", F.xxhash64("text").alias("hash")).mapInArrow(
         run, "hash long, key long, amount double, words long"), "text_grams")
     joined = found.where("key is not null").join(model, "key").select("hash", (F.col("amount") * F.col("value")).alias("amount"), F.lit(0).alias("words"))
-    return written(found.where("key is null").select("hash", "amount", "words").union(joined).groupBy("hash").agg(
-        F.sum("words").alias("words"), (-F.sum("amount") / F.nullif(F.sum("words"), F.lit(0))).alias("entropy")), "entropies")
+    # Copies of a text add up in both sums alike; its length is that of one.
+    out = written(found.where("key is null").select("hash", "amount", "words").union(joined).groupBy("hash").agg(
+        F.max("words").alias("words"), (-F.sum("amount") / F.nullif(F.sum("words"), F.lit(0))).alias("entropy")), "entropies")
+    release(found)
+    return out
 
 
 def _judged(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """The columns of :func:`judge_quality` and the hash of each text."""
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "lang", F.xxhash64("text").alias("hash"))
     trusted = trusted.where("doc_id is not null").distinct()
-    grams = written(count_grams(join_keys(docs.select("doc_id", "text"), trusted, "doc_id", "left_semi")), "three_words")
-    if grams.isEmpty():
+    learned = kneser_ney(join_keys(docs.select("doc_id", "text"), trusted, "doc_id", "left_semi"))
+    if learned is None:
         return rows.select("doc_id", "lang", "hash", F.lit(None).cast("double").alias("perplexity"), F.lit(True).alias("accepted"))
-    model, unknown = kneser_ney(grams)
-    scored = written(rows.join(text_entropies(docs, model, unknown), "hash"), "scored")
+    entropies = text_entropies(docs, *learned)
+    scored = written(rows.join(entropies, "hash"), "scored")
+    release(learned[0], entropies)
 
     usual = join_keys(scored, trusted, "doc_id", "left_semi").where("entropy is not null")
     quarters = F.percentile_approx("entropy", [0.25, 0.5, 0.75], 10_000).alias("q")
     q = usual.agg(quarters).first().q
-    langs = usual.groupBy("lang").agg(quarters, F.count("*").alias("n")).where(F.col("n") >= LEAST_DOCS).select(
-        F.col("lang").alias("of"), F.col("q")[1].alias("median"), (F.col("q")[2] - F.col("q")[0]).alias("spread"))
+    weight = F.col("n") / (F.col("n") + PRIOR_DOCS)
+    langs = usual.groupBy("lang").agg(quarters, F.count("*").alias("n")).select(
+        F.col("lang").alias("of"), (weight * F.col("q")[1] + (1 - weight) * q[1]).alias("median"),
+        (weight * (F.col("q")[2] - F.col("q")[0]) + (1 - weight) * (q[2] - q[0])).alias("spread"))
     judged = scored.join(F.broadcast(langs), F.col("lang").eqNullSafe(F.col("of")), "left").withColumns({
         "median": F.coalesce("median", F.lit(q[1])), "spread": F.greatest(F.coalesce("spread", F.lit(q[2] - q[0])), F.lit(0.01))})
     judged = judged.withColumn("entropy", F.coalesce("entropy", "median"))

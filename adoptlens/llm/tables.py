@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from weakref import WeakKeyDictionary
 
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,8 @@ from adoptlens.session import new_run_dir
 
 #: A key table of up to this many rows (about 50 MB) is sent to every task.
 BROADCAST_ROWS = 2_000_000
+#: Where this process stored the tables that :func:`written` returned.
+_STORED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,7 +38,21 @@ def written(df: DataFrame, name: str) -> DataFrame:
     prepare(spark)
     path = new_run_dir(spark, name)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    out = spark.read.schema(df.schema).parquet(path)
+    _STORED[out] = path
+    return out
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete tables that :func:`written` returned in this run and that nothing will read again.
+
+    Spark deletes the shuffle files behind a table when the driver's garbage collector finds its
+    plan unused, which may be long after, so it is asked to look now.
+    """
+    for table in tables:
+        path = table.sparkSession._jvm.org.apache.hadoop.fs.Path(_STORED.pop(table))
+        path.getFileSystem(table.sparkSession._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+    tables[0].sparkSession._jvm.java.lang.System.gc()
 
 
 def to_tasks(spark: SparkSession, value) -> Broadcast:
