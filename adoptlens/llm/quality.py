@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adoptlens.llm import arrays
-from adoptlens.llm.tables import join_keys, read_documents, release, to_tasks, written
+from adoptlens.llm.tables import free_shuffles, join_keys, read_documents, release, to_tasks, written
 
 #: A document is poor beyond the language's median by this many times its interquartile range.
 FENCE = 2.0
@@ -30,7 +30,7 @@ PRIOR_WORDS = 20
 #: The quantiles of all languages count as this many trusted documents of each language.
 PRIOR_DOCS = 100
 #: N-grams whose values every task holds, the most frequent ones: no key is left to weigh on one task.
-FREQUENT = 1 << 18
+FREQUENT = 1 << 21
 #: Size of the filter that keeps most n-grams unknown to the model from being sent, in words of 64 bits.
 FILTER_WORDS = 1 << 21
 _BEGIN, _END = np.uint64(1), np.uint64(2)
@@ -159,6 +159,7 @@ def kneser_ney(docs: DataFrame) -> tuple[DataFrame, float] | None:
     """
     counts = written(docs.select("text").mapInArrow(_runs, "bc long, a long, n long").repartition("bc")
                      .sortWithinPartitions("bc", "a").mapInArrow(_tallied, "a long, b long, c long, n long, m long"), "word_counts")
+    free_shuffles(docs.sparkSession)
     words = written(counts.where("c is null").groupBy("b").agg(F.sum("n").alias("n"), F.sum("m").alias("middle")), "words")
     total, middle, known = words.agg(F.sum("n"), F.sum("middle"), F.count(F.when(F.col("n") > 0, 1))).first()
     if not total:
@@ -170,25 +171,23 @@ def kneser_ney(docs: DataFrame) -> tuple[DataFrame, float] | None:
 
     ones = _left(words.where("n > 0"), 0)
     unknown = (1 - ones.agg(F.sum("left")).first()[0] / total) / (known + 1)
-    ones = ones.select(F.col("b").alias("c"), (F.col("left") / total + unknown).alias("p"))
+    ones = ones.select(F.col("b").alias("c"), (F.col("left") / total + unknown).alias("p"), F.col("n").alias("weight"))
     after_one = written(twos.where("left > 0").groupBy("b").agg(F.sum("left").alias("left")).join(words, "b").select(
         "b", "middle", (1 - F.col("left") / F.col("middle")).alias("free")), "after_one")
     # Of a word that is followed by no frequent pair, all is free.
-    twos = twos.join(ones, "c").join(after_one, "b", "left").select(
-        "b", "c", F.coalesce(F.col("left") / F.col("middle"), F.lit(0.0)).alias("own"), (F.coalesce("free", F.lit(1.0)) * F.col("p")).alias("rest"))
+    twos = twos.join(ones.drop("weight"), "c").join(after_one, "b", "left").select(
+        "b", "c", F.col("m").alias("weight"), F.coalesce(F.col("left") / F.col("middle"), F.lit(0.0)).alias("own"), (F.coalesce("free", F.lit(1.0)) * F.col("p")).alias("rest"))
     twos = written(twos, "two_word_odds")
     after_two = threes.groupBy("a", "b").agg(F.sum("left").alias("left")).join(
         pairs.select(F.col("b").alias("a"), F.col("c").alias("b"), F.col("m").alias("total")), ["a", "b"])
     after_two = written(after_two.select("a", "b", "total", (1 - F.col("left") / F.col("total")).alias("free")), "after_two")
 
-    weight = F.col("n").alias("weight")
     three = threes.join(after_two, ["a", "b"]).join(twos, ["b", "c"]).select(
-        "a", "b", "c", F.log1p(F.col("left") / F.col("total") / F.col("free") / (F.col("own") + F.col("rest"))).alias("value"), weight)
-    none = F.lit(0).cast("long").alias("weight")
+        "a", "b", "c", F.log1p(F.col("left") / F.col("total") / F.col("free") / (F.col("own") + F.col("rest"))).alias("value"), F.col("n").alias("weight"))
     context = lambda t, total, *names: t.select(*[F.col(x).alias(y) for x, y in names], F.log("free").alias("value"), F.col(total).alias("weight"))
-    two = twos.select("b", "c", F.log1p(F.col("own") / F.col("rest")).alias("value"), none).union(
+    two = twos.select("b", "c", F.log1p(F.col("own") / F.col("rest")).alias("value"), "weight").union(
         context(after_two, "total", ("a", "b"), ("b", "c")))
-    one = ones.select("c", F.log(F.col("p") / unknown).alias("value"), none).union(context(after_one, "middle", ("b", "c")))
+    one = ones.select("c", F.log(F.col("p") / unknown).alias("value"), "weight").union(context(after_one, "middle", ("b", "c")))
 
     def keyed(table, names):
         def run(batches):
@@ -206,11 +205,12 @@ def kneser_ney(docs: DataFrame) -> tuple[DataFrame, float] | None:
 
 def text_entropies(docs: DataFrame, model: DataFrame, unknown: float) -> DataFrame:
     """Words and mean cost (the logarithm of the perplexity) of each distinct text, by its hash."""
-    bits = model.groupBy(F.expr(f"key & {FILTER_WORDS - 1}").alias("at")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(shiftrightunsigned(key, 58) as int))")).alias("bits")).toArrow()
+    bits = model.groupBy(F.expr(f"key & {FILTER_WORDS - 1}").alias("at")).agg(F.bit_or(F.expr(
+        "shiftleft(1L, cast(shiftrightunsigned(key, 58) as int)) | shiftleft(1L, cast(shiftrightunsigned(key, 52) & 63 as int))"
+    )).alias("bits")).toArrow()
     known = np.zeros(FILTER_WORDS, np.uint64)
     known[bits["at"].to_numpy()] = bits["bits"].to_numpy().view(np.uint64)
-    top = model.orderBy(F.desc("weight"), "key").limit(FREQUENT).select("key", "value").toArrow()
+    top = model.orderBy(F.desc("weight"), "key").limit(FREQUENT).select("key", F.col("value").cast("float")).toArrow()
     keys, values = top["key"].to_numpy().view(np.uint64), top["value"].to_numpy()
     order = np.argsort(keys)
     sent = to_tasks(docs.sparkSession, (known, keys[order], values[order]))
@@ -228,7 +228,8 @@ def text_entropies(docs: DataFrame, model: DataFrame, unknown: float) -> DataFra
                 if size == 1:
                     at = at[np.append(False, row[1:] == row[:-1])[at]]
                 key, r = _key(*[words[at + k] for k in range(size)]), row[at]
-                here = (known[(key & np.uint64(FILTER_WORDS - 1)).astype(np.int64)] >> (key >> np.uint64(58))) & np.uint64(1) > 0
+                bits = np.uint64(1) << (key >> np.uint64(58)) | np.uint64(1) << (key >> np.uint64(52) & np.uint64(63))
+                here = known[(key & np.uint64(FILTER_WORDS - 1)).astype(np.int64)] & bits == bits
                 key, r = key[here], r[here]
                 place = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
                 often = keys[place] == key
@@ -237,20 +238,19 @@ def text_entropies(docs: DataFrame, model: DataFrame, unknown: float) -> DataFra
                 grams.append(key[~often])
             rows, grams = np.concatenate(rows), np.concatenate(grams)
             _, first, times = np.unique(arrays.mix(grams + rows.astype(np.uint64)), return_index=True, return_counts=True)
+            # The row of a text itself has the text's hash as key, which spreads these rows; it is marked by its words.
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.append(texts, texts[rows[first]])), pa.array(np.append(np.zeros(len(n), np.int64), grams[first].view(np.int64)),
-                                                                         mask=np.arange(len(n) + len(first)) < len(n)),
-                 pa.array(np.append(sums, times.astype(float))), pa.array(np.append(np.where(n > 0, n + 1, 0), np.zeros(len(first), np.int64)))],
+                [pa.array(np.append(texts, texts[rows[first]])), pa.array(np.append(texts, grams[first].view(np.int64))),
+                 pa.array(np.append(sums, times).astype(np.float32)), pa.array(np.append(n + (n > 0), np.full(len(first), -1)).astype(np.int32))],
                 ["hash", "key", "amount", "words"])
 
-    found = written(docs.select("text", F.xxhash64("text").alias("hash")).mapInArrow(
-        run, "hash long, key long, amount double, words long"), "text_grams")
-    joined = found.where("key is not null").join(model, "key").select("hash", (F.col("amount") * F.col("value")).alias("amount"), F.lit(0).alias("words"))
+    found = docs.select("text", F.xxhash64("text").alias("hash")).mapInArrow(run, "hash long, key long, amount float, words int")
+    cost = F.when(F.col("words") >= 0, -F.col("amount")).otherwise(-F.col("amount") * F.coalesce("value", F.lit(0.0))).cast("float")
+    each = found.join(model.select("key", F.col("value").cast("float")), "key", "left").select("hash", "words", cost.alias("cost"))
     # Copies of a text add up in both sums alike; its length is that of one.
-    out = written(found.where("key is null").select("hash", "amount", "words").union(joined).groupBy("hash").agg(
-        F.max("words").alias("words"), (-F.sum("amount") / F.nullif(F.sum("words"), F.lit(0))).alias("entropy")), "entropies")
-    release(found)
-    return out
+    words = F.greatest("words", F.lit(0))
+    return written(each.groupBy("hash").agg(
+        F.max(words).alias("words"), (F.sum("cost") / F.nullif(F.sum(words), F.lit(0))).alias("entropy")), "entropies")
 
 
 def _judged(docs: DataFrame, trusted: DataFrame) -> DataFrame:

@@ -44,15 +44,19 @@ def written(df: DataFrame, name: str) -> DataFrame:
 
 
 def release(*tables: DataFrame) -> None:
-    """Delete tables that :func:`written` returned in this run and that nothing will read again.
-
-    Spark deletes the shuffle files behind a table when the driver's garbage collector finds its
-    plan unused, which may be long after, so it is asked to look now.
-    """
+    """Delete tables that :func:`written` returned in this run and that nothing will read again."""
     for table in tables:
         path = table.sparkSession._jvm.org.apache.hadoop.fs.Path(_STORED.pop(table))
         path.getFileSystem(table.sparkSession._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
-    tables[0].sparkSession._jvm.java.lang.System.gc()
+    free_shuffles(tables[0].sparkSession)
+
+
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of tables that are stored by now.
+
+    It does so when the driver's garbage collector finds their plans unused, which may be long after.
+    """
+    spark._jvm.java.lang.System.gc()
 
 
 def to_tasks(spark: SparkSession, value) -> Broadcast:
