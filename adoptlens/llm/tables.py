@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import tempfile
 from weakref import WeakKeyDictionary
 
@@ -55,7 +56,9 @@ def free_shuffles(spark: SparkSession) -> None:
     """Let Spark delete the shuffle files of tables that are stored by now.
 
     It does so when the driver's garbage collector finds their plans unused, which may be long after.
+    Python's own collector has to let go of them first.
     """
+    gc.collect()
     spark._jvm.java.lang.System.gc()
 
 
