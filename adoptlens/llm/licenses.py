@@ -4,6 +4,9 @@ Runs of three words are hashed and winnowed: of every three neighbouring hashes
 a fingerprint, so five words in common share one. An inverted index of the templates'
 fingerprints picks candidates and the place where the template would begin. Aligning the two
 word sequences in a band around that place tells how much of the template is there, and where.
+
+Notices of different licenses often differ in a name or a number only. Templates mark these words with
+asterisks, and a document must hold each marked phrase word for word.
 """
 
 from __future__ import annotations
@@ -30,7 +33,7 @@ _NEVER = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
 def license_templates() -> list[tuple[str, str]]:
-    """(license, text) of the notices and licenses in ``license_texts.txt``."""
+    """(license, text) of the notices and licenses in ``license_texts.txt``, with phrases marked by asterisks."""
     parts = Path(__file__).with_name("license_texts.txt").read_text("utf-8").split("== ")[1:]
     return [tuple(x.strip() for x in part.split("\n", 1)) for part in parts]
 
@@ -84,11 +87,20 @@ def align(template: tuple, words: tuple, place: int, band: int) -> tuple[int, in
     return n, first, last
 
 
+def _holds(words: list, phrase: tuple) -> bool:
+    """Whether ``phrase`` stands in ``words`` without a gap."""
+    return any(tuple(words[k:k + len(phrase)]) == phrase for k, word in enumerate(words) if word == phrase[0])
+
+
 class LicenseIndex:
     """Inverted index of the templates' fingerprints."""
 
     def __init__(self, templates: list[tuple[str, str]]):
-        _, _, _, _, before, words = _words(pa.array([text for _, text in templates], pa.string()))
+        _, _, _, _, before, words = _words(pa.array([text.replace("*", "") for _, text in templates], pa.string()))
+        marked = [text.split("*")[1::2] for _, text in templates]
+        _, _, _, _, at, phrases = _words(pa.array([phrase for each in marked for phrase in each], pa.string()))
+        phrases = iter([tuple(phrases[a:b].tolist()) for a, b in zip(at, at[1:])])
+        self.phrases = [[next(phrases) for _ in each] for each in marked]
         self.names = [name for name, _ in templates]
         self.words = [tuple(words[a:b].tolist()) for a, b in zip(before, before[1:])]
         hashes, at = _fingerprints(words, before)
@@ -115,7 +127,8 @@ class LicenseIndex:
             end = place * (BAND // 2) + len(self.words[t]) + 2 * BAND
             here = words[before[r] + start:min(before[r + 1], before[r] + end)]
             n, first, last = aligned(self.words[t], tuple(here.tolist()), place * (BAND // 2) - start, BAND)
-            if n >= LEAST_COVERAGE * len(self.words[t]):
+            if n >= LEAST_COVERAGE * len(self.words[t]) and all(
+                    _holds(here[first:last + 1].tolist(), phrase) for phrase in self.phrases[t]):
                 found.setdefault(r, []).append((n / len(self.words[t]), n, self.names[t], start + first, start + last))
         out = []
         for r, each in found.items():
@@ -133,7 +146,8 @@ class LicenseIndex:
 def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] | None = None) -> DataFrame:
     """Licenses named or quoted in documents: one row for each place.
 
-    ``templates`` are pairs of license and text, by default common notices and licenses. Returns
+    ``templates`` are pairs of license and text, by default common notices and licenses; phrases between
+    asterisks must match exactly. Returns
     doc_id, license, coverage (matched share of the template's words) and begin and end of the
     matched span in code points. Words are runs of letters and digits, lower-cased over A-Z. Of
     overlapping finds the best is returned. Null, empty and clean texts give no row; repeated
