@@ -2,10 +2,11 @@
 
 Every passage of every document is a query against an inverted index of the items. A BM25
 score is taken relative to the score that the item gives itself. Postings lie in blocks of
-items with the largest weight of each term (block-max WAND): a passage whose terms cannot reach
-the threshold anywhere is passed over, then each block that it cannot reach, and only then are
-items scored. All items above the threshold are retrieved, and count if the passage repeats
-both their question and their answer.
+items with the largest weight of each term (block-max WAND). A passage whose terms cannot reach
+the threshold anywhere is passed over. Its commonest terms, which can add little but have the longest
+postings, are set aside; the others must reach what is then missing, first in a block and then for an item.
+Only scores of such items are completed. All items above the threshold are retrieved, and count if
+the passage repeats both their question and their answer.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ K1, B = 1.2, 0.75
 #: Least score of a passage, as a share of the item's own score, and least share of the
 #: three-word runs of the question and of the answer that the passage repeats.
 LEAST_SCORE, LEAST_OVERLAP = 0.5, 0.5
+#: The most that the terms set aside can add to any item's score.
+SET_ASIDE = 0.25
 BLOCK_ITEMS = 16
 #: An index holds about this many bytes of items; a larger benchmark takes several in turn.
 INDEX_BYTES = 8 << 20
@@ -76,6 +79,7 @@ class ItemIndex:
         item = np.repeat(np.arange(len(full)), lengths)
         term = np.searchsorted(words, np.concatenate([np.concatenate(parts[i]) for i in full] or [q]))
         pair, times = np.unique(term * max(1, len(full)) + item, return_counts=True)
+        self.pair = pair
         term, self.item = pair // max(1, len(full)), pair % max(1, len(full))
         rarity = np.log(1 + (len(full) - n + 0.5) / (n + 0.5))
         weight = rarity[term] * times * (K1 + 1) / (times + K1 * (1 - B + B * lengths[self.item] / max(1, lengths.mean() if full else 1)))
@@ -93,16 +97,33 @@ class ItemIndex:
         """All (passage, item, score) of at least LEAST_SCORE, from distinct (passage, term)."""
         live = np.bincount(passage, self.term_most[term], passages)[passage] >= LEAST_SCORE
         passage, term = passage[live], term[live]
+        order = np.lexsort((self.term_most[term], passage))
+        passage, term = passage[order], term[order]
+        most = np.append(0, np.cumsum(self.term_most[term]))
+        aside = most[1:] - most[np.searchsorted(passage, passage)] <= SET_ASIDE
+        rest_passage, rest = passage[aside], term[aside]
+        # A little less than needed, as sums are rounded.
+        least = LEAST_SCORE - np.bincount(rest_passage, self.term_most[rest], passages) - 1e-9
+        passage, term = passage[~aside], term[~aside]
         counts = self.term_entry[term + 1] - self.term_entry[term]
         entry, passage = _ranges(self.term_entry[term], counts), np.repeat(passage, counts)
         place = passage * self.blocks + self.entry_block[entry]
-        live = np.bincount(place, self.entry_most[entry], passages * self.blocks)[place] >= LEAST_SCORE
+        live = np.bincount(place, self.entry_most[entry], passages * self.blocks)[place] >= least[passage]
         entry, passage = entry[live], passage[live]
         posting = _ranges(self.entry[entry], self.entry_size[entry])
         pair, which = np.unique(np.repeat(passage, self.entry_size[entry]) * len(self.ids) + self.item[posting], return_inverse=True)
         score = np.bincount(which, self.weight[posting], len(pair))
+        passage, item = pair // len(self.ids), pair % len(self.ids)
+        near = score >= least[passage]
+        passage, item, score = passage[near], item[near], score[near]
+        first = np.searchsorted(rest_passage, passage)
+        counts = np.searchsorted(rest_passage, passage, "right") - first
+        which = np.repeat(np.arange(len(passage)), counts)
+        wanted = rest[_ranges(first, counts)] * len(self.ids) + item[which]
+        at = np.minimum(np.searchsorted(self.pair, wanted), len(self.pair) - 1)
+        score += np.bincount(which, np.where(self.pair[at] == wanted, self.weight[at], 0), len(passage))
         found = score >= LEAST_SCORE
-        return pair[found] // len(self.ids), pair[found] % len(self.ids), score[found]
+        return passage[found], item[found], score[found]
 
     def leaks(self, texts: pa.Array) -> list[tuple]:
         """(row, item_id, score, question overlap, answer overlap, first word, last word)."""

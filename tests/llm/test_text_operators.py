@@ -54,6 +54,28 @@ def test_odd_rows_give_one_row_each(spark, odd, name):
     assert ONE_ROW_EACH[name](spark, odd).count() == odd.count()
 
 
+GNU_NOTICE = ("This library is free software; you can redistribute it and/or modify it under the terms of the {} as published by "
+              "the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+NOTICES = {
+    GNU_NOTICE.format("GNU General Public License", "2"): "GPL-2.0-or-later",
+    GNU_NOTICE.format("GNU General Public License", "3"): "GPL-3.0-or-later",
+    GNU_NOTICE.format("GNU Lesser General Public License", "2.1"): "LGPL-2.1-or-later",
+    GNU_NOTICE.format("GNU Lesser General Public License", "3"): "LGPL-3.0-or-later",
+    GNU_NOTICE.format("GNU Affero General Public License", "3"): "AGPL-3.0-or-later",
+    "This work is licensed under the GNU General Public License, version 3": "GPL-3.0",
+    "Licensed under the Boost Software License": "BSL-1.0", "Licensed under the Eclipse Public License 2.0": "EPL-2.0",
+    "Licensed under the EUPL, Version 1.2": "EUPL-1.2", "Licensed under the Apache License, Version 1.1": None,
+    "Licensed under CC BY-NC-SA 4.0": "CC-BY-NC-SA-4.0", "Licensed under CC BY-NC 4.0": "CC-BY-NC-4.0", "Licensed under CC BY 3.0": None,
+    "Licensed under the Quiet License": None, "licensed under the mit license": "MIT",
+}
+
+
+def test_notices_that_differ_in_a_name_or_number(spark):
+    docs = [(k, f"Some words before. {text} And some after.") for k, text in enumerate(NOTICES)]
+    found = {r.doc_id: r.license for r in licenses.find_licenses(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert [found.get(k) for k in range(len(docs))] == list(NOTICES.values())
+
+
 def test_licenses_with_span_and_coverage(spark):
     docs = spark.createDataFrame([(1, "é. Released under the MIT License."), (2, "under the License"), (3, None)], "doc_id long, text string")
     assert [tuple(r) for r in licenses.find_licenses(docs).collect()] == [(1, "MIT", 1.0, 3, 33)]
@@ -198,3 +220,25 @@ def test_copies_group_beside_a_row_without_id(spark):
     groups = near_copies.near_copy_groups(docs, 4).collect()
     assert {r.doc_id: (r.component_id, r.kept) for r in groups} == {
         None: (2, False), 4: (2, False), 2: (2, True), 3: (2, False), 5: (5, True)}
+
+
+def test_pruned_search_finds_what_a_full_search_finds():
+    rng = np.random.default_rng(2)
+    # Word k is about as frequent as 1 / k, so a few common words have long postings.
+    text = lambda n: " ".join(f"w{int(k)}" for k in np.minimum(rng.zipf(1.3, n), 3000))
+    items = [text(rng.integers(5, 60)) for _ in range(400)]
+    index = decontamination.ItemIndex(np.arange(400), pa.array(items), pa.array([""] * 400))
+    passages = [text(100) for _ in range(60)] + [" ".join([text(30), x, text(30)]) for x in items[::7]] + items[:20]
+    words, before = decontamination._words(pa.array(passages))
+    at = np.searchsorted(index.terms, words)
+    known = np.take(index.terms, at, mode="clip") == words
+    pairs = np.unique(np.stack([np.repeat(np.arange(len(passages)), np.diff(before))[known], at[known]]), axis=1)
+    scores = np.zeros((len(passages), 400))
+    weights = np.zeros((len(index.terms), 400))
+    weights.reshape(-1)[index.pair] = index.weight
+    for passage, term in pairs.T:
+        scores[passage] += weights[term]
+    found = {(p, i): s for p, i, s in zip(*index.retrieve(*pairs, len(passages)))}
+    assert set(found) == set(zip(*np.nonzero(scores >= decontamination.LEAST_SCORE)))
+    assert all(np.isclose(s, scores[key]) for key, s in found.items())
+    assert len(found) > 70
