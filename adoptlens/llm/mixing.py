@@ -140,4 +140,4 @@ def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), mos
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a 1 : 2 : 3 mix of the sources takes from each document."""
-    return mix_sources(read_documents(spark, tables_dir)).drop("place")
+    return mix_sources(read_documents(spark, tables_dir)).select("doc_id", "size", "source_size", "target", "taken", "source")
