@@ -30,7 +30,7 @@ PRIOR_WORDS = 20
 #: The quantiles of all languages count as this many trusted documents of each language.
 PRIOR_DOCS = 100
 #: N-grams whose values every task holds, the most frequent ones: no key is left to weigh on one task.
-FREQUENT = 1 << 21
+FREQUENT = 1 << 19
 #: Size of the filter that keeps most n-grams unknown to the model from being sent, in words of 64 bits.
 FILTER_WORDS = 1 << 21
 _BEGIN, _END = np.uint64(1), np.uint64(2)
@@ -215,6 +215,7 @@ def text_entropies(docs: DataFrame, model: DataFrame, unknown: float) -> DataFra
     keys, values = top["key"].to_numpy().view(np.uint64), top["value"].to_numpy()
     order = np.argsort(keys)
     sent = to_tasks(docs.sparkSession, (known, keys[order], values[order]))
+    del bits, top, known, keys, values
 
     def run(batches):
         known, keys, values = pickle.loads(sent.value)
