@@ -17,7 +17,16 @@ CHUNK_BYTES = 2 << 20
 _U = np.uint64
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
-_powers = {"up": np.ones(1, _U), "down": np.ones(1, _U)}
+
+
+class _Kept(dict):
+    """What this process has computed. It is not sent along with code that uses it."""
+
+    def __reduce__(self):
+        return _Kept, ()
+
+
+_powers = _Kept()
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -43,7 +52,7 @@ BYTE_CODES = mix(np.arange(1, 257, dtype=_U) * _U(_BASE))
 
 def powers(which: str, n: int) -> np.ndarray:
     """The first n powers, modulo 2**64, of the hash base ("up") or of its inverse ("down")."""
-    if len(_powers[which]) < n:
+    if len(_powers.get(which, "")) < n:
         step = np.full(max(n, CHUNK_BYTES + 1), _BASE if which == "up" else _INVERSE, _U)
         step[0] = 1
         _powers[which] = np.cumprod(step)
