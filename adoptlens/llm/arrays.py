@@ -52,7 +52,7 @@ BYTE_CODES = mix(np.arange(1, 257, dtype=_U) * _U(_BASE))
 
 def powers(which: str, n: int) -> np.ndarray:
     """The first n powers, modulo 2**64, of the hash base ("up") or of its inverse ("down")."""
-    if len(_powers.get(which, "")) < n:
+    if which not in _powers or len(_powers[which]) < n:
         step = np.full(max(n, CHUNK_BYTES + 1), _BASE if which == "up" else _INVERSE, _U)
         step[0] = 1
         _powers[which] = np.cumprod(step)

@@ -167,7 +167,8 @@ def kneser_ney(docs: DataFrame) -> tuple[DataFrame, float] | None:
     threes = counts.where("a is not null")
     pairs = counts.where("a is null and c is not null")
     threes = _left(threes, middle - threes.count())
-    twos = _left(pairs.where("n > 0"), total - pairs.where(f"b <> {_BEGIN} or c <> {_BEGIN}").count())
+    twos = pairs.where(f"b <> {_BEGIN} or c <> {_BEGIN}")
+    twos = _left(twos, total - twos.count())
 
     ones = _left(words.where("n > 0"), 0)
     unknown = (1 - ones.agg(F.sum("left")).first()[0] / total) / (known + 1)

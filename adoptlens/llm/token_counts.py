@@ -104,7 +104,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache_dir: str, context:
     text = F.coalesce("text", F.lit(""))
     docs = docs.select("doc_id", text.alias("text"), F.unhex(F.sha2(text, 256)).alias("text_digest"))
 
-    # One row per missing digest: the first row that has it, found without moving the texts.
+    # One row per missing digest. Its text moves once, so that copies are encoded once.
     missing = docs.select("text_digest", "text").join(stored(), "text_digest", "left_anti").dropDuplicates(["text_digest"])
     _encode(missing, definition).select("text_digest", F.lit(version).alias("tokenizer_digest"), "n_tokens").write.mode(
         "append").parquet(cache_dir)

@@ -8,6 +8,7 @@ import re
 from collections import defaultdict
 
 import pytest
+import tokenizers
 
 import corpus_pipeline
 from adoptlens.llm import mixing, sketches, token_counts, toxicity
@@ -105,3 +106,29 @@ def test_toxicity_is_learned(spark):
                                      spark.createDataFrame(labels, "doc_id long, toxic int")).collect()
     unseen = [(r.score >= 0.5) == (r.doc_id % 3 == 0) for r in scored if r.doc_id >= 300]
     assert sum(unseen) >= 0.95 * len(unseen)
+
+
+def test_tokens_are_counted_once_per_text(spark, tmp_path):
+    # A vocabulary made up for the test; a word outside it is one token.
+    tokenizer = tokenizers.Tokenizer(tokenizers.models.WordLevel({"?": 0, "one": 1, "two": 2, "[end]": 3}, unk_token="?"))
+    tokenizer.pre_tokenizer = tokenizers.pre_tokenizers.Whitespace()
+    tokenizer.add_special_tokens(["[end]"])
+    tokenizer.save(f"{tmp_path}/tokenizer.json")
+    texts = ["one two", "one two", None, "", " \n", "né, one[end]two!", "one " * 1025]
+
+    def counts(rows):
+        docs = spark.createDataFrame(rows, "doc_id long, text string")
+        found = token_counts.count_tokens(docs, f"{tmp_path}/tokenizer.json", f"{tmp_path}/cache").collect()
+        return sorted(map(tuple, found), key=str)
+
+    def plain(rows):
+        sizes = [(i, len((t or "").encode()), len(tokenizer.encode(t or "", add_special_tokens=False).ids)) for i, t in rows]
+        return sorted([(*r, r[2] > 1024) for r in sizes], key=str)
+
+    rows = list(enumerate(texts)) + [(None, "two")]
+    assert counts(rows) == plain(rows)
+    assert spark.read.parquet(f"{tmp_path}/cache").count() == 6
+    more = rows + [(50, "two two"), (51, "one two")]
+    assert counts(more) == plain(more)
+    assert spark.read.parquet(f"{tmp_path}/cache").count() == 7
+    assert counts([]) == []
