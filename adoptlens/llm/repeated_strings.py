@@ -1,12 +1,14 @@
 """Remove every long byte string that occurs more than once.
 
 Texts are split into phrases at places that the bytes around them decide, so equal passages have
-equal phrases. The phrase suffixes of all documents are merged into one order that is refined
-by a phrase a round: after round k, suffixes lie together if their first k phrases agree. A
-suffix that is alone is settled and takes no further part, and one whose common prefix reaches
-``LENGTH`` bytes marks a repeated interval. No round sorts whole suffixes again. What is left
-are the strings that begin or end inside a phrase at the edges of an interval, and those in text
-without places to split it; these are compared byte for byte, by their hashes.
+equal phrases. Each string of ``LENGTH`` bytes belongs to the first phrase start that its own
+bytes decide, and is looked for in steps that leave less and less to compare:
+
+* the span of all strings of a phrase start is compared as a whole, which settles the inner part
+  of repeated passages with one hash per phrase;
+* other strings can only repeat where the ``CORE`` bytes after their phrase start do;
+* strings that pass both, at the edges of repeated passages, are compared one by one. So are the
+  few in text without places to split it.
 """
 
 from __future__ import annotations
@@ -18,12 +20,14 @@ from pyspark.sql import functions as F
 
 from adoptlens.llm import arrays
 from adoptlens.llm.repeats import repeated_places
-from adoptlens.llm.tables import join_keys, read_documents, written
+from adoptlens.llm.tables import free_shuffles, join_keys, read_documents, release, written
 
 #: Length in bytes of the strings that must not repeat.
 LENGTH = 400
 #: A phrase begins where the next SEED bytes hash lower than at any place within RADIUS bytes.
-SEED, RADIUS = 8, 40
+SEED, RADIUS = 8, 32
+#: Bytes after the start of a phrase that all strings with this start have in common.
+CORE = 150
 _NEVER = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -46,191 +50,108 @@ def phrase_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero((here < least[at - RADIUS]) & (here <= least[np.minimum(at + 1, len(least) - 1)]) & (here < _NEVER))
 
 
-def _windows(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    return arrays.span_hashes(data, starts, starts + LENGTH)
+class _Groups:
+    """Phrase starts of a batch of texts, and the strings that belong to each.
 
+    The strings of ``cuts[k]`` start from ``begins[k]`` to ``lasts[k]``, in bytes of all texts together.
+    """
 
-def _decided(starts: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First and last phrase start that the bytes of the string at each place decide alone."""
-    return (np.searchsorted(starts, places + RADIUS),
-            np.searchsorted(starts, places + LENGTH - RADIUS - SEED, "right") - 1)
-
-
-def _lists(values: np.ndarray, sizes: np.ndarray, kind) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(arrays.fill(sizes).astype(np.int32)), pa.array(values, kind))
-
-
-def _split(docs: DataFrame) -> DataFrame:
-    """Phrases of every text, and all strings with fewer than two decided phrase starts."""
-
-    def run(batches):
-        for batch in arrays.chunks(batches):
-            data, offsets = arrays.text_bytes(batch.column("text"))
-            cuts = phrase_starts(data, offsets)
-            begins = np.unique(np.concatenate([cuts, offsets[:-1][np.diff(offsets) > 0]]))
-            row = np.searchsorted(offsets, begins, "right") - 1
-            phrases = arrays.span_hashes(data, begins, np.append(begins[1:], len(data))).view(np.int64)
-            sizes = np.bincount(row, minlength=batch.num_rows)
-            places = np.arange(max(0, len(data) - LENGTH + 1))
-            first, last = _decided(cuts, places)
-            places = places[last <= first]
-            owner = np.searchsorted(offsets, places, "right") - 1
-            whole = places + LENGTH <= offsets[owner + 1]
-            places, owner = places[whole], owner[whole]
-            n = np.bincount(owner, minlength=batch.num_rows)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(np.diff(offsets), pa.int32()),
-                 _lists((begins - offsets[row]).astype(np.int32), sizes, pa.int32()), _lists(phrases, sizes, pa.int64()),
-                 _lists((places - offsets[owner]).astype(np.int32), n, pa.int32()),
-                 _lists(_windows(data, places).view(np.int64), n, pa.int64())],
-                ["doc_id", "size", "begins", "phrases", "places", "hashes"])
-
-    return docs.mapInArrow(run, "doc_id long, size int, begins array<int>, phrases array<long>, places array<int>, hashes array<long>")
+    def __init__(self, column: pa.Array):
+        self.data, self.offsets = arrays.text_bytes(column)
+        cuts = phrase_starts(self.data, self.offsets)
+        row = np.searchsorted(self.offsets, cuts, "right") - 1
+        before = np.append(-LENGTH, cuts[:-1])[:len(cuts)] + 1 - RADIUS
+        begins = np.maximum(np.maximum(before, self.offsets[row]), cuts - (LENGTH - CORE))
+        lasts = np.minimum(cuts - RADIUS, self.offsets[row + 1] - LENGTH)
+        some = begins <= lasts
+        self.cuts, self.row, self.begins, self.lasts = cuts[some], row[some], begins[some], lasts[some]
+
+    def alone(self) -> np.ndarray:
+        """Where strings start that belong to no phrase start."""
+        free = np.zeros(len(self.data) + 1, np.int32)
+        long = np.diff(self.offsets) >= LENGTH
+        np.add.at(free, self.offsets[:-1][long], 1)
+        np.add.at(free, self.offsets[1:][long] - LENGTH + 1, -1)
+        np.add.at(free, self.begins, -1)
+        np.add.at(free, self.lasts + 1, 1)
+        return np.flatnonzero(np.cumsum(free) > 0)
+
+    def chosen(self, row: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Which phrase starts are among these places of texts."""
+        return np.isin(self.cuts, places + self.offsets[row])
+
+
+#: What a hash stands for; a place is given as 4 * place + kind, so texts may have 2**29 bytes.
+_STRING, _SPAN, _CORE = range(3)
+
+
+def _first_look(batch: pa.RecordBatch):
+    """Spans and cores of all phrase starts, and the strings that belong to none."""
+    here = _Groups(batch.column("text"))
+    alone = here.alone()
+    starts = np.concatenate([alone, here.begins, here.cuts])
+    ends = np.concatenate([alone + LENGTH, here.lasts + LENGTH, here.cuts + CORE])
+    kind = np.repeat([_STRING, _SPAN, _CORE], [len(alone), len(here.cuts), len(here.cuts)])
+    row = np.concatenate([np.searchsorted(here.offsets, alone, "right") - 1, here.row, here.row])
+    place = np.concatenate([alone, here.cuts, here.cuts]) - here.offsets[row]
+    return arrays.mix(arrays.span_hashes(here.data, starts, ends) + kind.astype(np.uint64)), row, 4 * place + kind
 
 
 def _flat(batch: pa.RecordBatch, name: str) -> tuple[np.ndarray, np.ndarray]:
+    """All entries of a list column, and the row of each."""
     column = batch.column(name)
     offsets = column.offsets.to_numpy()
-    return column.values.to_numpy(zero_copy_only=False)[offsets[0]:offsets[-1]], offsets - offsets[0]
-
-
-def _refine(state: DataFrame, k: int, expected: float) -> DataFrame:
-    """Suffixes whose first ``k`` phrases occur elsewhere: (doc_id, places), the first one marked."""
-
-    def hashes(batch):
-        begins, offsets = _flat(batch, "begins")
-        phrases, reach = _flat(batch, "phrases")[0].view(np.uint64), _flat(batch, "reach")[0]
-        row = np.repeat(np.arange(batch.num_rows), np.diff(offsets))
-        place = np.flatnonzero((reach == k - 1) & (offsets[1:][row] - np.arange(len(row)) > k))  # the last entry is the text's end
-        place = place[begins[place + k - 1] - begins[place] < LENGTH]
-        if k > 1:  # the next suffix agrees in one phrase less, or is settled as repeated
-            far = begins[place + 1 + np.maximum(reach[place + 1], 0)] - begins[place + 1] >= LENGTH
-            place = place[(reach[place + 1] >= k - 1) | far]
-        run = np.full(len(place), k, np.uint64)
-        for j in range(k):
-            run = arrays.mix(run + phrases[place + j])
-        return run, row[place], place - offsets[row[place]]
-
-    return repeated_places(state, hashes, expected, first="marked")
-
-
-def _repeated_intervals(docs: DataFrame, size: int) -> DataFrame:
-    """For every document with repeated phrases or strings: its phrases, how many phrases from
-    each on occur elsewhere, and the repeated strings among those without phrases."""
-    split = written(docs.transform(_split), "phrases")
-
-    def plain(batch):
-        hashes, offsets = _flat(batch, "hashes")
-        row = np.repeat(np.arange(batch.num_rows), np.diff(offsets))
-        return hashes.view(np.uint64), row, _flat(batch, "places")[0]
-
-    strings = written(repeated_places(split.where("size(places) > 0").select("doc_id", "places", "hashes"), plain, size / 50)
-                      .withColumnRenamed("places", "strings"), "strings")
-    state = split.select("doc_id", F.concat("begins", F.array("size")).alias("begins"), F.concat("phrases", F.array(F.lit(0).cast("long"))).alias("phrases"),
-                         *[F.array_repeat(F.lit(0), F.size("begins") + 1).alias(c) for c in ("reach", "leads")])
-    columns, done, none = state.columns, None, F.array().cast("array<int>")
-    for k in range(1, LENGTH // RADIUS + 2):
-        found = _refine(state, k, size / 80 / (1 if k == 1 else 3))
-
-        def update(batches, k=k):
-            for batch in batches:
-                reach, offsets = _flat(batch, "reach")
-                places, n = _flat(batch, "places")
-                leads = _flat(batch, "leads")[0].copy()
-                reach, at = reach.copy(), np.where(places < 0, -1 - places, places) + np.repeat(offsets[:-1], np.diff(n))
-                reach[at], leads[at] = k, places < 0
-                yield pa.RecordBatch.from_arrays(
-                    [*[batch.column(c) for c in ("doc_id", "begins", "phrases")],
-                     *[_lists(x, np.diff(offsets), pa.int32()) for x in (reach, leads)],
-                     pa.array(np.logical_or.reduceat(_open(_flat(batch, "begins")[0], offsets, reach, k), offsets[:-1]))],
-                    [*columns, "open"])
-
-        # Only the first round drops documents: those without a repeated phrase.
-        state = state.join(found, "doc_id", "inner" if k == 1 else "left").select(
-            *columns, F.coalesce("places", none).alias("places")).mapInArrow(
-            update, "doc_id long, begins array<int>, phrases array<long>, reach array<int>, leads array<int>, open boolean")
-        state = written(state, "suffixes")
-        settled = state.where("not open").select(*columns)
-        done = settled if done is None else done.union(settled)
-        state = state.where("open").select(*columns)
-        if state.isEmpty():
-            break
-    phrases = done.union(state).distinct()
-
-    def runs(batch):
-        here = _Intervals(batch)
-        _, run, first, last = here.edges()
-        _, one = np.unique(run, return_index=True)
-        run, first, last = run[one], first[one], last[one]
-        codes = _flat(batch, "phrases")[0].view(np.uint64)
-        total = np.append(np.uint64(0), np.cumsum(codes * arrays.powers("up", len(codes))))
-        hashes = arrays.mix((total[last] - total[first]) * arrays.powers("down", len(codes) + 1)[first] + (last - first).astype(np.uint64))
-        return hashes, run >> 32, run & 0x7FFFFFFF
-
-    edges = repeated_places(phrases, runs, size / 500).withColumnRenamed("places", "edges")
-    return phrases.drop("phrases").join(edges, "doc_id", "left").join(strings, "doc_id", "full").select(
-        "doc_id", *[F.coalesce(c, none).alias(c) for c in ("begins", "reach", "leads", "edges", "strings")]).where(
-        # A run of LENGTH bytes that occurs elsewhere, or strings that may.
-        F.expr(f"size(strings) + size(edges) > 0 or exists(sequence(0, size(reach) - 1), i -> begins[i + reach[i]] - begins[i] >= {LENGTH})"))
-
-
-def _open(begins: np.ndarray, offsets: np.ndarray, reach: np.ndarray, k: int) -> np.ndarray:
-    """Suffixes that agree with others in ``k`` phrases, and may do so in more before LENGTH bytes."""
-    at = np.flatnonzero((reach == k) & (np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(reach)) > k + 1))
-    out = np.zeros(len(reach), bool)
-    out[at[begins[at + k] - begins[at] < LENGTH]] = True
-    return out
-
-
-class _Intervals:
-    """Repeated intervals of a batch of texts, in bytes of all texts together."""
-
-    def __init__(self, batch: pa.RecordBatch):
-        begins, at = _flat(batch, "begins")
-        if "text" in batch.schema.names:
-            self.data, self.offsets = arrays.text_bytes(batch.column("text"))
-        else:
-            self.offsets = arrays.fill(begins[at[1:] - 1].astype(np.int64))
-        reach, self.row = _flat(batch, "reach")[0], np.repeat(np.arange(batch.num_rows), np.diff(at))
-        self.at, self.begins, self.reach = at, begins + self.offsets[self.row], reach
-        self.leads = _flat(batch, "leads")[0] > 0
-        self.end = self.begins[np.arange(len(reach)) + reach]
-        self.long = self.end - self.begins >= LENGTH
-
-    def edges(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Strings whose decided phrases occur elsewhere in this order, and that are not known to repeat.
-
-        Strings known to repeat are given where they occur first, for others to be compared with.
-        Returns the place of each, a number for its text and decided phrases, and the first of
-        these phrases and the one after the last.
-        """
-        size = int(self.offsets[-1])
-        places = np.arange(max(0, size - LENGTH + 1))
-        inner = np.setdiff1d(np.arange(len(self.begins)), self.at[1:] - 1)  # without the ends of texts
-        count = np.zeros(size + 1, np.int64)
-        count[self.begins[inner] + 1] = 1
-        count = np.cumsum(count)
-        first, last = count[places + RADIUS], count[places + LENGTH - RADIUS - SEED + 1] - 1
-        several = last > first
-        places, first, last = places[several], inner[first[several]], inner[last[several]]
-        inside = np.zeros(size + 1, np.int64)
-        again = self.long & ~self.leads
-        np.add.at(inside, self.begins[again], 1)
-        np.add.at(inside, self.end[again] - LENGTH + 1, -1)
-        open_ = (self.long[first] | (self.reach[first] >= last - first)) & (np.cumsum(inside)[places] == 0)
-        places, first, last = places[open_], first[open_], last[open_]
-        row = self.row[first]
-        whole = (places >= self.offsets[row]) & (places + LENGTH <= self.offsets[row + 1])
-        places, first, last, row = places[whole], first[whole], last[whole], row[whole]
-        return places, row << 32 | (first - self.at[row]) << 4 | (last - first), first, last
-
-    def removed(self, strings: np.ndarray) -> np.ndarray:
-        """Whether each byte lies in a repeated interval or in one of the ``strings``."""
-        change = np.zeros(len(self.data) + 1, np.int64)
-        for start, end in ((self.begins[self.long], self.end[self.long]), (strings, strings + LENGTH)):
-            np.add.at(change, start, 1)
-            np.add.at(change, end, -1)
-        return np.cumsum(change)[:-1] > 0
+    return (column.values.to_numpy(zero_copy_only=False)[offsets[0]:offsets[-1]],
+            np.repeat(np.arange(batch.num_rows), np.diff(offsets)))
+
+
+def _edges(batch: pa.RecordBatch):
+    """Repeated cores whose spans are not repeated, as odd places, and those to compare them with.
+
+    A repeated span stands for its strings where it occurs first; its other places are left out.
+    """
+    places, row = _flat(batch, "places")
+    first, places = places < 0, np.where(places < 0, -1 - places, places).astype(np.int64)
+    kind, key = places & 3, row << 32 | places >> 2
+    core = kind == _CORE
+    sought = core & ~np.isin(key, key[kind == _SPAN])
+    take = sought | core & np.isin(key, key[(kind == _SPAN) & first])
+    return _flat(batch, "hashes")[0].view(np.uint64)[take], row[take], (places[take] >> 2) * 2 + sought[take]
+
+
+def _strings(batch: pa.RecordBatch):
+    """All strings of the phrase starts in ``edges``."""
+    here = _Groups(batch.column("text"))
+    edges, row = _flat(batch, "edges")
+    take = here.chosen(row, edges >> 1)
+    begins, n = here.begins[take], (here.lasts - here.begins + 1)[take]
+    places = np.repeat(begins - arrays.fill(n)[:-1], n) + np.arange(n.sum())
+    row = np.repeat(here.row[take], n)
+    return arrays.span_hashes(here.data, places, places + LENGTH), row, places - here.offsets[row]
+
+
+def _cut(batches):
+    """Cut spans and strings: ``places`` as of the first look, and ``strings`` found later."""
+    span = pa.struct([("begin", pa.int32()), ("end", pa.int32())])
+    for batch in arrays.chunks(batches):
+        here = _Groups(batch.column("text"))
+        places, row = _flat(batch, "places")
+        places = np.where(places < 0, -1 - places, places)
+        whole = here.chosen(row[places & 3 == _SPAN], places[places & 3 == _SPAN] >> 2)
+        alone = (places >> 2)[places & 3 == _STRING] + here.offsets[row[places & 3 == _STRING]]
+        more, row = _flat(batch, "strings")
+        more = np.concatenate([alone, more + here.offsets[row]])
+        change = np.zeros(len(here.data) + 1, np.int64)
+        for starts, ends in ((here.begins[whole], here.lasts[whole] + LENGTH), (more, more + LENGTH)):
+            np.add.at(change, starts, 1)
+            np.add.at(change, ends, -1)
+        gone, out = np.cumsum(change)[:-1] > 0, []
+        for a, b in zip(here.offsets, here.offsets[1:]):
+            turns = np.flatnonzero(np.diff(np.concatenate([[0], gone[a:b], [0]]).astype(np.int8)))
+            out.append((here.data[a:b][~gone[a:b]].tobytes(), [{"begin": x, "end": y} for x, y in turns.reshape(-1, 2).tolist()]))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("id"), pa.array(np.diff(here.offsets)), pa.array([k for k, _ in out], pa.binary()),
+             pa.array([s for _, s in out], pa.list_(span))], ["doc_id", "n_bytes", "kept", "spans"])
 
 
 def cut_repeated_strings(docs: DataFrame) -> DataFrame:
@@ -246,37 +167,21 @@ def cut_repeated_strings(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("id"), F.xxhash64("doc_id", "text").alias("doc_id"),
                        F.coalesce("text", F.lit("")).alias("text"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    intervals = written(_repeated_intervals(docs.select("doc_id", "text"), size), "intervals")
-    found = written(docs.join(intervals, "doc_id"), "repeating_texts")
-
-    def edges(batch):
-        here = _Intervals(batch)
-        places, run, _, _ = here.edges()
-        wanted, n = _flat(batch, "edges")
-        places = places[np.isin(run, np.repeat(np.arange(batch.num_rows), np.diff(n)) << 32 | wanted)]
-        row = np.searchsorted(here.offsets, places, "right") - 1
-        return _windows(here.data, places), row, places - here.offsets[row]
-
-    more = repeated_places(found.where("size(edges) > 0").select("doc_id", "text", "begins", "reach", "leads", "edges"), edges, size / 50)
-
-    def cut(batches):
-        span = pa.struct([("begin", pa.int32()), ("end", pa.int32())])
-        for batch in arrays.chunks(batches):
-            here = _Intervals(batch)
-            places, n = _flat(batch, "places")
-            gone = here.removed(places + np.repeat(here.offsets[:-1], np.diff(n)))
-            out = []
-            for a, b in zip(here.offsets, here.offsets[1:]):
-                turns = np.flatnonzero(np.diff(np.concatenate([[0], gone[a:b], [0]]).astype(np.int8)))
-                out.append((here.data[a:b][~gone[a:b]].tobytes(), [{"begin": x, "end": y} for x, y in turns.reshape(-1, 2).tolist()]))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(np.diff(here.offsets)), pa.array([k for k, _ in out], pa.binary()),
-                 pa.array([s for _, s in out], pa.list_(span))], ["doc_id", "n_bytes", "kept", "spans"])
-
-    kind = "doc_id long, n_bytes long, kept binary, spans array<struct<begin: int, end: int>>"
-    changed = (found.drop("edges").join(more, "doc_id", "left")
-               .withColumn("places", F.concat("strings", F.coalesce("places", F.array().cast("array<int>")))).mapInArrow(cut, kind))
-    same = join_keys(docs, intervals.select("doc_id"), "doc_id", "left_anti").select(
+    texts = docs.select("doc_id", "text")
+    look = written(repeated_places(texts, _first_look, size / 30, first="marked", give_hashes=True), "repeated_phrases")
+    edges = written(repeated_places(look.select("doc_id", "places", "hashes"), _edges, size / 100, first="odd sought")
+                    .withColumnRenamed("places", "edges"), "edges")
+    free_shuffles(docs.sparkSession)
+    strings = repeated_places(texts.join(edges, "doc_id"), _strings, size / 50).withColumnRenamed("places", "strings")
+    none = F.array().cast("array<int>")
+    found = written(look.select("doc_id", F.filter("places", lambda p: F.when(p < 0, -1 - p).otherwise(p) % 4 != _CORE).alias("places"))
+                    .where("size(places) > 0").join(strings, "doc_id", "full")
+                    .select("doc_id", *[F.coalesce(c, none).alias(c) for c in ("places", "strings")]), "repeated_strings")
+    release(look, edges)
+
+    changed = docs.join(found, "doc_id").mapInArrow(
+        _cut, "doc_id long, n_bytes long, kept binary, spans array<struct<begin: int, end: int>>")
+    same = join_keys(docs, found.select("doc_id"), "doc_id", "left_anti").select(
         F.col("id").alias("doc_id"), F.octet_length("text").cast("long").alias("n_bytes"),
         F.encode("text", "UTF-8").alias("kept"), F.array().cast("array<struct<begin: int, end: int>>").alias("spans"))
     return same.union(changed)

@@ -41,16 +41,19 @@ def _packed(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
         None, pa.py_buffer((cuts * data.itemsize).astype(np.int32)), pa.py_buffer(data)])
 
 
-def repeated_places(docs: DataFrame, hashes: Callable, expected: float, first: str = "as others") -> DataFrame:
+def repeated_places(docs: DataFrame, hashes: Callable, expected: float, first: str = "as others",
+                    give_hashes: bool = False) -> DataFrame:
     """Places whose hash occurs elsewhere: (doc_id, places), one row per document.
 
     ``hashes(batch)`` gives the hash, document row and place in the document of every item of
     an Arrow batch of all columns of ``docs``; about ``expected`` items are expected in all. The
     ``first`` occurrence of each, by doc_id and place, is given "as others", or "left out", or
-    "marked" by the place -1 - place.
+    "marked" by the place -1 - place. With "odd sought", all occurrences of a hash are left out
+    unless one of its places is odd. ``give_hashes`` adds a list of the hashes of the places.
     """
     ranges = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(expected / RANGE_HASHES))
 
+    names, kinds = ["ids", "places", "hashes"][:2 + give_hashes], [np.int64, np.int32, np.int64][:2 + give_hashes]
     column = "text" if "text" in docs.columns else docs.columns[1]
 
     def send(batches):
@@ -82,7 +85,11 @@ def repeated_places(docs: DataFrame, hashes: Callable, expected: float, first: s
         several[1:] |= same
         order = order[several]
         values, ids, places = values[order], ids[order], places[order]
-        if first != "as others" and len(values):
+        if first == "odd sought" and len(values):
+            new = np.append(True, values[1:] != values[:-1])
+            sought = np.logical_or.reduceat(places % 2 == 1, np.flatnonzero(new))[np.cumsum(new) - 1]
+            values, ids, places = values[sought], ids[sought], places[sought]
+        elif first != "as others" and len(values):
             order = np.lexsort((places, ids, values))
             values, ids, places = values[order], ids[order], places[order]
             new = np.append(True, values[1:] != values[:-1])
@@ -91,29 +98,33 @@ def repeated_places(docs: DataFrame, hashes: Callable, expected: float, first: s
             if first == "marked":
                 places = np.where(later, places, -1 - places)
             else:
-                ids, places = ids[later], places[later]
+                values, ids, places = values[later], ids[later], places[later]
         part = (arrays.mix(ids.view(np.uint64)) % np.uint64(ranges)).astype(np.int64)
         order = np.argsort(part, kind="stable")
         cuts = np.searchsorted(part[order], np.arange(ranges + 1))
+        columns = [ids, places.astype(np.int32), values][:len(kinds)]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.arange(ranges, dtype=np.int32)), _packed(ids[order], cuts), _packed(places[order].astype(np.int32), cuts)],
-            ["part", "ids", "places"]).filter(pa.array(np.diff(cuts) > 0))
+            [pa.array(np.arange(ranges, dtype=np.int32)), *[_packed(c[order], cuts) for c in columns]],
+            ["part", *names]).filter(pa.array(np.diff(cuts) > 0))
 
     def gather(batches):
-        got = [(np.frombuffer(i.as_buffer(), np.int64), np.frombuffer(p.as_buffer(), np.int32))
-               for batch in batches for i, p in zip(batch.column("ids"), batch.column("places"))]
+        got = [[np.frombuffer(x.as_buffer(), kind) for x, kind in zip(row, kinds)]
+               for batch in batches for row in zip(*[batch.column(c) for c in names])]
         if not got:
             return
-        ids, places = map(np.concatenate, zip(*got))
+        ids, *lists = map(np.concatenate, zip(*got))
         order = np.argsort(ids, kind="stable")
-        ids, places = ids[order], places[order]
+        ids, lists = ids[order], [x[order] for x in lists]
         starts = np.append(np.flatnonzero(np.append(True, ids[1:] != ids[:-1])), len(ids))
         for k in range(0, len(starts) - 1, 10_000):
             cut = starts[k:k + 10_001]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids[cut[:-1]]), pa.ListArray.from_arrays(pa.array((cut - cut[0]).astype(np.int32)),
-                                                                   pa.array(places[cut[0]:cut[-1]]))], ["doc_id", "places"])
+                [pa.array(ids[cut[:-1]]), *[pa.ListArray.from_arrays(pa.array((cut - cut[0]).astype(np.int32)),
+                                                                     pa.array(x[cut[0]:cut[-1]])) for x in lists]],
+                ["doc_id", *names[1:]])
 
+    found = "part int, ids binary, places binary" + ", hashes binary" * give_hashes
+    listed = "doc_id long, places array<int>" + ", hashes array<long>" * give_hashes
     return (docs.mapInArrow(send, "part int, hashes binary, ids binary, places binary")
-            .repartitionById(ranges, F.col("part")).mapInArrow(find, "part int, ids binary, places binary")
-            .repartitionById(ranges, F.col("part")).mapInArrow(gather, "doc_id long, places array<int>"))
+            .repartitionById(ranges, F.col("part")).mapInArrow(find, found)
+            .repartitionById(ranges, F.col("part")).mapInArrow(gather, listed))
