@@ -11,8 +11,11 @@ are found and confirmed on the full shingle sets without comparing every pair:
   ``9 |Du| - |u| + 9 |Dv| - |v| <= 18 |Du & Dv|`` (a Jaccard similarity of 0.8 or more);
 * if the left side is at most 0, both are also linked to the member nearest to the centre, so
   one comparison with that member settles all such pairs;
-* any other linked pair shares one of the ``|u| // 4 + 1`` rarest elements of its differences,
-  and only documents that share one, with enough other elements left to share, are compared.
+* every other member is compared with the document that leads most of its buckets, which gathers
+  other large versions of a text with one comparison per member;
+* any linked pair that is not gathered by now shares one of the ``|u| // 4 + 1`` rarest elements of
+  its differences, and only documents that share one, with enough other elements left to share,
+  are compared.
 """
 
 from __future__ import annotations
@@ -90,11 +93,11 @@ def _shingle_sets(docs: DataFrame, words: int) -> DataFrame:
         run, "doc_id long, n_shingles long, set_a long, set_b long, shingles array<long>")
 
 
-def confirmed_links(members: DataFrame) -> DataFrame:
+def confirmed_links(members: DataFrame, likely: DataFrame) -> DataFrame:
     """Links (a, b) that join the same members as all links would.
 
     ``members(node, family, n_shingles, shingles)`` holds distinct sets; only members of one
-    family can be linked.
+    family can be linked. ``likely(a, b)`` names for each member at most one that may be like it.
     """
     sizes = members.groupBy("family").agg(F.count("*").alias("members"))
     centres = (members.select("family", F.explode("shingles").alias("x")).groupBy("family", "x").count()
@@ -110,43 +113,48 @@ def confirmed_links(members: DataFrame) -> DataFrame:
     apart = apart.join(nearest, "family").withColumn("tied", F.expr("excess + near.excess <= 0"))
     star = apart.where("tied and node != near.node").select(F.col("node").alias("a"), F.col("near.node").alias("b"))
 
-    each = apart.select("family", "node", "tied", "excess", "n_shingles", F.size("apart").alias("n_apart"),
-                        F.explode("apart").alias("x"))
-    shared = each.groupBy("family", "x").agg(F.count("*").alias("among"), F.min("tied").alias("all_tied")).where("among > 1")
+    side = lambda name: apart.select(F.col("node").alias(name), F.col("apart").alias(f"apart_{name}"),
+                                     F.col("excess").alias(f"excess_{name}"))
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        return (pairs.join(side("a"), "a").join(side("b"), "b")
+                .where(F.col("excess_a") + F.col("excess_b") <= 18 * F.size(F.array_intersect("apart_a", "apart_b")))
+                .select("a", "b"))
+
+    loose = apart.where("not tied").select(F.col("node").alias("a"))
+    gathered = written(components(star.union(confirmed(likely.join(loose, "a")))), "gathered")
+
+    each = apart.join(gathered, "node", "left").select(
+        "family", "node", F.coalesce("component", "node").alias("group"), "excess", "n_shingles",
+        F.size("apart").alias("n_apart"), F.explode("apart").alias("x"))
+    shared = (each.groupBy("family", "x", "group").agg(F.count("*").alias("n")).groupBy("family", "x")
+              .agg(F.sum("n").alias("among"), F.max(F.struct("n", "group")).alias("most"), F.count("*").alias("groups"))
+              .where("among > 1"))
     each = each.join(shared, ["family", "x"])
     mine = Window.partitionBy("node")
     rare = (each.withColumn("left", F.count("*").over(mine) - F.row_number().over(mine.orderBy("among", "x")) + 1)
-            .where("n_apart - left < floor(n_shingles / 4) + 1 and not all_tied"))
+            .where("n_apart - left < floor(n_shingles / 4) + 1 and groups > 1")
+            .withColumn("inner", F.expr("group = most.group")))
     holder = lambda name: rare.select("family", "x", F.col("node").alias(name), *[
-        F.col(c).alias(f"{c}_{name}") for c in ("tied", "excess", "left")])
-    # Where x is the rarest element that two members share, they share no more than either has left.
-    pairs = (holder("a").where("not tied_a").join(holder("b"), ["family", "x"])
-             .where("(tied_b or a < b) and excess_a + excess_b <= 18 * least(left_a, left_b)")
+        F.col(c).alias(f"{c}_{name}") for c in ("group", "inner", "excess", "left")])
+    # Members gathered in one group need no comparison, so one of each pair is outside the largest
+    # group that has x. Where x is the rarest element that two members share, they share no more
+    # than either has left.
+    pairs = (holder("a").where("not inner_a").join(holder("b"), ["family", "x"])
+             .where("group_a != group_b and (inner_b or a < b) and excess_a + excess_b <= 18 * least(left_a, left_b)")
              .select("a", "b").distinct())
-    side = lambda name: apart.select(F.col("node").alias(name), F.col("apart").alias(f"apart_{name}"),
-                                     F.col("excess").alias(f"excess_{name}"))
-    more = (pairs.join(side("a"), "a").join(side("b"), "b")
-            .where(F.col("excess_a") + F.col("excess_b") <= 18 * F.size(F.array_intersect("apart_a", "apart_b")))
-            .select("a", "b"))
-    return star.union(more)
+    return gathered.where("node != component").select(F.col("node").alias("a"), F.col("component").alias("b")).union(confirmed(pairs))
 
 
-def near_copy_groups(docs: DataFrame, words: int = 4) -> DataFrame:
-    """Group documents whose sets of ``words``-word shingles have a Jaccard similarity of 0.8.
+def equal_sets(found: DataFrame) -> DataFrame:
+    """One row per distinct shingle set, with the smallest document that has it."""
+    return found.where("n_shingles > 0").groupBy(*_KEYS).agg(
+        F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "bands")).alias("least")).select(
+        *_KEYS, F.col("least.doc_id").alias("node"), F.col("least.bands").alias("bands"))
 
-    Returns one row per document: doc_id, n_shingles, component_id (the smallest doc_id
-    reachable over links) and kept (whether the document is that one).
 
-    Words are lower-cased over A-Z. A text with fewer words than a shingle counts as one
-    shingle; a null text, or one without words, is linked with nothing and kept. Equal sets
-    are collapsed first, so copies cost one row each. Repeated rows get equal results. A null
-    doc_id joins the group of an equal text, but cannot stand for a group. Other columns are
-    ignored.
-    """
-    found = written(fingerprints(docs, words), "fingerprints")
-    classes = written(found.where("n_shingles > 0").groupBy(*_KEYS).agg(
-        F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "bands")).alias("least")).select(
-        *_KEYS, F.col("least.doc_id").alias("node"), F.col("least.bands").alias("bands")), "classes")
+def near_copy_links(docs: DataFrame, classes: DataFrame, words: int) -> DataFrame:
+    """Links (a, b) between documents that stand for the ``classes`` of equal shingle sets."""
     buckets = classes.where("node is not null").select("node", F.posexplode("bands").alias("band", "value"))
     leaders = buckets.groupBy("band", "value").agg(F.min("node").alias("leader"), F.count("*").alias("n")).where("n > 1")
     # A document and all leaders of its buckets are tied to the least of these: few edges, as
@@ -156,13 +164,34 @@ def near_copy_groups(docs: DataFrame, words: int = 4) -> DataFrame:
     families = written(components(led.select(F.col("node").alias("a"), F.col("least").alias("b")).distinct().union(
         led.select("leader", "least").distinct())), "families")
 
+    # Of the other documents that lead its buckets, each is most like the one that leads most of them.
+    likely = (led.where("node != leader").groupBy("node", "leader").count().groupBy("node")
+              .agg(F.max(F.struct("count", "leader")).alias("most")).select(F.col("node").alias("a"), F.col("most.leader").alias("b")))
+
     wanted = classes.join(families, "node").select(
         F.col("node").alias("doc_id"), F.col("component").alias("family"), *[F.col(k).alias(f"own_{k}") for k in _KEYS])
     texts = join_keys(docs.select("doc_id", "text"), wanted.select("doc_id").distinct(), "doc_id")
     members = (_shingle_sets(texts, words).join(wanted, "doc_id")
                .where(" and ".join(f"{k} = own_{k}" for k in _KEYS)).dropDuplicates(["doc_id", "family"])
                .select(F.col("doc_id").alias("node"), "family", "n_shingles", "shingles"))
-    groups = components(confirmed_links(written(members, "members")))
+    return confirmed_links(written(members, "members"), likely)
+
+
+def near_copy_groups(docs: DataFrame, words: int = 4) -> DataFrame:
+    """Group documents whose sets of ``words``-word shingles have a Jaccard similarity of 0.8.
+
+    Returns one row per document: doc_id, n_shingles, component_id (the smallest doc_id
+    reachable over links) and kept (whether the document is that one).
+
+    Words are lower-cased over A-Z. A text with fewer words than a shingle counts as one
+    shingle; a null text, or one without words, is linked with nothing and kept. Equal sets
+    are collapsed first, so copies cost one row each. Repeated rows get equal results. A null
+    doc_id joins the group of an equal text, but cannot stand for a group. Other columns are
+    ignored.
+    """
+    found = written(fingerprints(docs, words), "fingerprints")
+    classes = written(equal_sets(found), "classes")
+    groups = components(near_copy_links(docs, classes, words))
 
     named = classes.join(groups, "node", "left").select(
         *_KEYS, F.coalesce("component", "node").alias("component_id"))
