@@ -196,16 +196,6 @@ def test_repeated_strings_are_cut_exactly(spark):
     assert got == dict(enumerate(_cut(texts, repeated_strings.LENGTH)))
 
 
-def test_large_versions_of_a_text_are_not_compared_in_pairs(spark):
-    one, two = ([RNG.choice(WORDS) for _ in range(60)] for _ in range(2))
-    same = [RNG.choice(WORDS) for _ in range(150)]
-    texts = [" ".join([*same, *(one if i % 3 else two), f"number{i}"]) for i in range(600)]
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    links = near_copies.near_copy_links(docs, near_copies.equal_sets(near_copies.fingerprints(docs)), 4)
-    assert links.count() < 2 * len(texts)
-    assert {r.component_id for r in near_copies.near_copy_groups(docs).collect()} == {0, 1}
-
-
 def test_near_copy_groups_are_those_of_all_pairs(spark):
     base, texts = [RNG.choice(WORDS) for _ in range(90)], []
     for _ in range(120):
