@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adoptlens.llm import arrays
-from adoptlens.llm.tables import free_shuffles, join_keys, read_documents, release, to_tasks, written
+from adoptlens.llm.tables import free_shuffles, join_keys, read_documents, release, to_tasks, written, written_in_turns
 
 #: A document is poor beyond the language's median by this many times its interquartile range.
 FENCE = 2.0
@@ -33,6 +33,8 @@ PRIOR_DOCS = 100
 FREQUENT = 1 << 19
 #: Size of the filter that keeps most n-grams unknown to the model from being sent, in words of 64 bits.
 FILTER_WORDS = 1 << 21
+#: The model is learned, and texts are scored, in this many turns, as the n-grams of all texts take more room than the texts.
+LEARNING_TURNS, SCORING_TURNS = 2, 3
 _BEGIN, _END = np.uint64(1), np.uint64(2)
 #: The pair of begins, which stands for the number of texts.
 _START = _BEGIN << np.uint64(32) | _BEGIN
@@ -60,16 +62,39 @@ def _key(*words: np.ndarray) -> np.ndarray:
     return key
 
 
-def _runs(batches):
-    """Runs (a, b, c) of three words with their number, ``bc`` in one column; and the number of texts."""
-    for batch in arrays.chunks(batches):
-        words, row, n = _sequences(batch)
-        at = np.flatnonzero(row[2:] == row[:-2])
-        _, first, times = np.unique(_key(words[at], words[at + 1], words[at + 2]), return_index=True, return_counts=True)
-        at = at[first]
-        bc = np.append(words[at + 1] << np.uint64(32) | words[at + 2], _START)
-        yield pa.RecordBatch.from_arrays([pa.array(bc.view(np.int64)), pa.array(np.append(words[at], np.uint64(0)).view(np.int64)),
-                                          pa.array(np.append(times, np.count_nonzero(n)))], ["bc", "a", "n"])
+def _finder(keys: np.ndarray):
+    """As ``np.searchsorted(keys, sought)``, but faster: sorted hashes are looked up by their first 19 bits."""
+    first = lambda x: (x >> np.uint64(45)).astype(np.int64)
+    sizes = np.bincount(first(keys), minlength=1 << 19)
+    begins, most, keys = arrays.fill(sizes), sizes.max(), np.append(keys, np.uint64(0xFFFFFFFFFFFFFFFF))
+
+    def find(sought: np.ndarray) -> np.ndarray:
+        place = begins[first(sought)]
+        for _ in range(most):
+            place += keys[place] < sought
+        return place
+    return find
+
+
+def _runs(turn: int):
+    """Runs (a, b, c) of three words with their number, ``bc`` in one column; and the number of texts.
+
+    Each turn gives the runs of its own share of the pairs ``bc``; the number of texts has a pair too.
+    """
+    mine = lambda bc: arrays.mix(bc) % np.uint64(LEARNING_TURNS) == turn
+
+    def run(batches):
+        for batch in arrays.chunks(batches):
+            words, row, n = _sequences(batch)
+            at = np.flatnonzero(row[2:] == row[:-2])
+            bc = words[at + 1] << np.uint64(32) | words[at + 2]
+            here = mine(bc)
+            at, bc = at[here], bc[here]
+            _, first, times = np.unique(_key(words[at], bc), return_index=True, return_counts=True)
+            bc, a, times = np.append(bc[first], _START), np.append(words[at[first]], np.uint64(0)), np.append(times, np.count_nonzero(n))
+            here = mine(bc)
+            yield pa.RecordBatch.from_arrays([pa.array(x[here].astype(np.int64)) for x in (bc, a, times)], ["bc", "a", "n"])
+    return run
 
 
 def _tallied(batches):
@@ -157,8 +182,10 @@ def kneser_ney(docs: DataFrame) -> tuple[DataFrame, float] | None:
 
     Runs are dealt by their last two words, so one shuffle serves the counts of all three lengths.
     """
-    counts = written(docs.select("text").mapInArrow(_runs, "bc long, a long, n long").repartition("bc")
-                     .sortWithinPartitions("bc", "a").mapInArrow(_tallied, "a long, b long, c long, n long, m long"), "word_counts")
+    counts = written_in_turns(docs.sparkSession, (
+        docs.select("text").mapInArrow(_runs(turn), "bc long, a long, n long").repartition("bc")
+        .sortWithinPartitions("bc", "a").mapInArrow(_tallied, "a long, b long, c long, n long, m long")
+        for turn in range(LEARNING_TURNS)), "word_counts")
     words = written(counts.where("c is null").groupBy("b").agg(F.sum("n").alias("n"), F.sum("m").alias("middle")), "words")
     free_shuffles(docs.sparkSession)
     total, middle, known = words.agg(F.sum("n"), F.sum("middle"), F.count(F.when(F.col("n") > 0, 1))).first()
@@ -184,8 +211,13 @@ def kneser_ney(docs: DataFrame) -> tuple[DataFrame, float] | None:
     after_two = written(after_two.select("a", "b", "total", (1 - F.col("left") / F.col("total")).alias("free")), "after_two")
     free_shuffles(docs.sparkSession)
 
-    three = threes.join(after_two, ["a", "b"]).join(twos, ["b", "c"]).select(
-        "a", "b", "c", F.log1p(F.col("left") / F.col("total") / F.col("free") / (F.col("own") + F.col("rest"))).alias("value"), F.col("n").alias("weight"))
+    def three(turn: int) -> DataFrame:
+        here = threes.where(F.pmod(F.xxhash64("b", "c"), F.lit(LEARNING_TURNS)) == turn)
+        odds = twos.where(F.pmod(F.xxhash64("b", "c"), F.lit(LEARNING_TURNS)) == turn).select("b", "c", (F.col("own") + F.col("rest")).alias("shorter"))
+        return here.select("a", "b", "c", "n", "left").join(after_two.hint("shuffle_hash"), ["a", "b"]).select(
+            "a", "b", "c", "n", (F.col("left") / F.col("total") / F.col("free")).alias("odds")).join(odds.hint("shuffle_hash"), ["b", "c"]).select(
+            "a", "b", "c", F.log1p(F.col("odds") / F.col("shorter")).alias("value"), F.col("n").alias("weight"))
+
     context = lambda t, total, *names: t.select(*[F.col(x).alias(y) for x, y in names], F.log("free").alias("value"), F.col(total).alias("weight"))
     two = twos.select("b", "c", F.log1p(F.col("own") / F.col("rest")).alias("value"), "weight").union(
         context(after_two, "total", ("a", "b"), ("b", "c")))
@@ -199,8 +231,13 @@ def kneser_ney(docs: DataFrame) -> tuple[DataFrame, float] | None:
                                                  ["key", "value", "weight"])
         return table.where("abs(value) > 1e-9").mapInArrow(run, "key long, value double, weight long")
 
-    values = keyed(three, "abc").union(keyed(two, "bc")).union(keyed(one, "c"))
-    model = written(values.groupBy("key").agg(F.sum("value").alias("value"), F.max("weight").alias("weight")), "model")
+    def parts():
+        """Runs of three words have one value each; shorter ones may have a second one, as a context."""
+        yield keyed(two, "bc").union(keyed(one, "c")).groupBy("key").agg(F.sum("value").alias("value"), F.max("weight").alias("weight"))
+        for turn in range(LEARNING_TURNS):
+            yield keyed(three(turn), "abc")
+
+    model = written_in_turns(docs.sparkSession, parts(), "model")
     release(counts, words, after_one, twos, after_two)
     return model, math.log(unknown)
 
@@ -217,9 +254,11 @@ def text_entropies(docs: DataFrame, model: DataFrame, unknown: float) -> DataFra
     order = np.argsort(keys)
     sent = to_tasks(docs.sparkSession, (known, keys[order], values[order]))
     del bits, top, known, keys, values
+    free_shuffles(docs.sparkSession)
 
     def run(batches):
         known, keys, values = pickle.loads(sent.value)
+        find = _finder(keys)
         for batch in arrays.chunks(batches):
             words, row, n = _sequences(batch)
             texts = batch.column("hash").to_numpy(zero_copy_only=False)
@@ -234,7 +273,7 @@ def text_entropies(docs: DataFrame, model: DataFrame, unknown: float) -> DataFra
                 bits = np.uint64(1) << (key >> np.uint64(58)) | np.uint64(1) << (key >> np.uint64(52) & np.uint64(63))
                 here = known[(key & np.uint64(FILTER_WORDS - 1)).astype(np.int64)] & bits == bits
                 key, r = key[here], r[here]
-                place = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
+                place = np.minimum(find(key), len(keys) - 1)
                 often = keys[place] == key
                 sums += np.bincount(r[often], values[place[often]], len(n))
                 rows.append(r[~often])
@@ -247,13 +286,20 @@ def text_entropies(docs: DataFrame, model: DataFrame, unknown: float) -> DataFra
                  pa.array(np.append(sums, times).astype(np.float32)), pa.array(np.append(n + (n > 0), np.full(len(first), -1)).astype(np.int32))],
                 ["hash", "key", "amount", "words"])
 
-    found = docs.select("text", F.xxhash64("text").alias("hash")).mapInArrow(run, "hash long, key long, amount float, words int")
-    cost = F.when(F.col("words") >= 0, -F.col("amount")).otherwise(-F.col("amount") * F.coalesce("value", F.lit(0.0))).cast("float")
-    each = found.join(model.select("key", F.col("value").cast("float")), "key", "left").select("hash", "words", cost.alias("cost"))
-    # Copies of a text add up in both sums alike; its length is that of one.
-    words = F.greatest("words", F.lit(0))
-    return written(each.groupBy("hash").agg(
-        F.max(words).alias("words"), (F.sum("cost") / F.nullif(F.sum(words), F.lit(0))).alias("entropy")), "entropies")
+    def scored(texts: DataFrame) -> DataFrame:
+        found = texts.mapInArrow(run, "hash long, key long, amount float, words int")
+        cost = F.when(F.col("words") >= 0, -F.col("amount")).otherwise(-F.col("amount") * F.coalesce("value", F.lit(0.0))).cast("float")
+        # Keys of the model are unique, so its parts are even and small enough to look up without sorting.
+        values = model.select("key", F.col("value").cast("float")).hint("shuffle_hash")
+        each = found.join(values, "key", "left").select("hash", "words", cost.alias("cost"))
+        # Copies of a text add up in both sums alike; its length is that of one.
+        words = F.greatest("words", F.lit(0))
+        return each.groupBy("hash").agg(
+            F.max(words).alias("words"), (F.sum("cost") / F.nullif(F.sum(words), F.lit(0))).alias("entropy"))
+
+    texts = docs.select("text", F.xxhash64("text").alias("hash"))
+    return written_in_turns(docs.sparkSession, (
+        scored(texts.where(F.pmod("hash", F.lit(SCORING_TURNS)) == turn)) for turn in range(SCORING_TURNS)), "entropies")
 
 
 def _judged(docs: DataFrame, trusted: DataFrame) -> DataFrame:

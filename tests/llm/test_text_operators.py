@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -10,7 +11,7 @@ import pyarrow as pa
 import pytest
 
 from adoptlens.llm import (decontamination, licenses, mixing, near_copies, quality, repeated_sentences,
-                           repeated_strings, sketches, toxicity)
+                           repeated_strings, sketches, tables, toxicity)
 
 ROWS = "doc_id long, text string, lang string, source string, n_chars int, place string, size string, best string"
 RNG = random.Random(5)
@@ -242,3 +243,26 @@ def test_pruned_search_finds_what_a_full_search_finds():
     assert set(found) == set(zip(*np.nonzero(scores >= decontamination.LEAST_SCORE)))
     assert all(np.isclose(s, scores[key]) for key, s in found.items())
     assert len(found) > 70
+
+
+def test_hashes_are_found_where_a_search_finds_them():
+    made = np.random.default_rng(3).integers(0, 1 << 64, 4000, dtype=np.uint64)
+    for keys in (np.sort(made[:3000]), made[:1], made[:0]):
+        assert (quality._finder(keys)(made) == np.searchsorted(keys, made)).all()
+
+
+def test_shuffles_of_stored_tables_are_freed_at_once(spark):
+    """Disk has to hold the shuffles of one turn only."""
+    blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    held = lambda: sum(f.getName().endswith(".data") and f.getName().startswith("shuffle_") for f in
+                       map(blocks.getAllFiles().apply, range(blocks.getAllFiles().size())))
+    tables.free_shuffles(spark)
+    time.sleep(1)
+    before = held()
+    out = tables.written_in_turns(spark, (spark.range(k, k + 100).repartition("id") for k in (0, 100)), "numbers")
+    for _ in range(50):
+        if held() <= before:
+            break
+        time.sleep(0.1)
+    assert held() <= before
+    assert sorted(r.id for r in out.collect()) == list(range(200))
