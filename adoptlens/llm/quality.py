@@ -233,28 +233,41 @@ def kneser_ney(docs: DataFrame) -> tuple[DataFrame, float] | None:
 
     def parts():
         """Runs of three words have one value each; shorter ones may have a second one, as a context."""
-        yield keyed(two, "bc").union(keyed(one, "c")).groupBy("key").agg(F.sum("value").alias("value"), F.max("weight").alias("weight"))
+        yield keyed(two, "bc").union(keyed(one, "c")).groupBy("key").agg(F.sum("value").cast("float").alias("value"), F.max("weight").alias("weight"))
         for turn in range(LEARNING_TURNS):
-            yield keyed(three(turn), "abc")
+            yield keyed(three(turn), "abc").withColumn("value", F.col("value").cast("float"))
 
     model = written_in_turns(docs.sparkSession, parts(), "model")
     release(counts, words, after_one, twos, after_two)
     return model, math.log(unknown)
 
 
+def _most_frequent(model: DataFrame) -> DataFrame:
+    """About ``FREQUENT`` n-grams, those of the highest weight; hashes decide between equal weights.
+
+    They lie above a quantile, which takes no sorting and brings no n-grams together in one task.
+    """
+    n = model.count()
+    rank = F.expr("weight + shiftrightunsigned(key, 11) / 9007199254740992D")
+    least = model.agg(F.percentile_approx(rank, max(0.0, 1 - FREQUENT / max(n, 1)), max(10_000, 20 * n // FREQUENT))).first()[0]
+    return model.where(rank >= F.lit(least))
+
+
 def text_entropies(docs: DataFrame, model: DataFrame, unknown: float) -> DataFrame:
     """Words and mean cost (the logarithm of the perplexity) of each distinct text, by its hash."""
-    bits = model.groupBy(F.expr(f"key & {FILTER_WORDS - 1}").alias("at")).agg(F.bit_or(F.expr(
+    # Stored first: the shuffle files of a result that is sent to the driver may stay while texts are scored.
+    filled = written(model.groupBy(F.expr(f"key & {FILTER_WORDS - 1}").alias("at")).agg(F.bit_or(F.expr(
         "shiftleft(1L, cast(shiftrightunsigned(key, 58) as int)) | shiftleft(1L, cast(shiftrightunsigned(key, 52) & 63 as int))"
-    )).alias("bits")).toArrow()
+    )).alias("bits")), "known_ngrams")
+    bits = filled.toArrow()
     known = np.zeros(FILTER_WORDS, np.uint64)
     known[bits["at"].to_numpy()] = bits["bits"].to_numpy().view(np.uint64)
-    top = model.orderBy(F.desc("weight"), "key").limit(FREQUENT).select("key", F.col("value").cast("float")).toArrow()
+    top = _most_frequent(model).select("key", "value").toArrow()
     keys, values = top["key"].to_numpy().view(np.uint64), top["value"].to_numpy()
     order = np.argsort(keys)
     sent = to_tasks(docs.sparkSession, (known, keys[order], values[order]))
     del bits, top, known, keys, values
-    free_shuffles(docs.sparkSession)
+    release(filled)
 
     def run(batches):
         known, keys, values = pickle.loads(sent.value)
@@ -290,7 +303,7 @@ def text_entropies(docs: DataFrame, model: DataFrame, unknown: float) -> DataFra
         found = texts.mapInArrow(run, "hash long, key long, amount float, words int")
         cost = F.when(F.col("words") >= 0, -F.col("amount")).otherwise(-F.col("amount") * F.coalesce("value", F.lit(0.0))).cast("float")
         # Keys of the model are unique, so its parts are even and small enough to look up without sorting.
-        values = model.select("key", F.col("value").cast("float")).hint("shuffle_hash")
+        values = model.select("key", "value").hint("shuffle_hash")
         each = found.join(values, "key", "left").select("hash", "words", cost.alias("cost"))
         # Copies of a text add up in both sums alike; its length is that of one.
         words = F.greatest("words", F.lit(0))

@@ -266,3 +266,24 @@ def test_shuffles_of_stored_tables_are_freed_at_once(spark):
         time.sleep(0.1)
     assert held() <= before
     assert sorted(r.id for r in out.collect()) == list(range(200))
+
+
+def test_what_is_gathered_for_scoring_takes_no_shuffle(spark, monkeypatch):
+    """Its shuffle files would stay on disk while texts are scored."""
+    docs = spark.createDataFrame([(i, "en", _text(30)) for i in range(20)], "doc_id long, lang string, text string")
+    plans, gather = [], type(docs).toArrow
+    monkeypatch.setattr(type(docs), "toArrow", lambda df: plans.append(df._jdf.queryExecution().toString()) or gather(df))
+    assert quality.judge_quality(docs, docs.select("doc_id")).count() == 20
+    assert plans and not any(re.search("Exchange|TakeOrdered", plan) for plan in plans)
+
+
+def test_frequent_ngrams_are_those_of_the_highest_weights(spark, monkeypatch):
+    keys = np.random.default_rng(4).integers(0, 1 << 64, 1000, dtype=np.uint64)
+    rows = [(int(k), n % 7) for n, k in enumerate(keys.view(np.int64))]
+    model = spark.createDataFrame(rows, "key long, weight long")
+    ranked = [k for k, _ in sorted(rows, key=lambda r: (r[1], r[0] % (1 << 64)), reverse=True)]
+    for most in (200, 5000):
+        monkeypatch.setattr(quality, "FREQUENT", most)
+        found = {r.key for r in quality._most_frequent(model).collect()}
+        assert found in (set(ranked[:most]), set(ranked[:most + 1]))
+    assert quality._most_frequent(model.where("weight > 9")).count() == 0
