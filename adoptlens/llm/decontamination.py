@@ -193,7 +193,7 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
 
         def run(batches, sent=sent):
             index = pickle.loads(sent.value)
-            for batch in arrays.chunks(batches):
+            for batch in arrays.chunks(batches, limit=arrays.HASHED_BYTES):
                 ids = batch.column("doc_id").to_pylist()
                 found = [(ids[r], *rest) for r, *rest in index.leaks(batch.column("text"))]
                 yield pa.RecordBatch.from_arrays(
@@ -213,7 +213,7 @@ def drop_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
 
         def run(batches, sent=sent):
             index = pickle.loads(sent.value)
-            for batch in arrays.chunks(batches):
+            for batch in arrays.chunks(batches, limit=arrays.HASHED_BYTES):
                 clean = np.ones(batch.num_rows, bool)
                 clean[[r for r, *_ in index.leaks(batch.column("text"))]] = False
                 yield batch.filter(pa.array(clean))

@@ -56,7 +56,7 @@ def fingerprints(docs: DataFrame, words: int = 4) -> DataFrame:
     def run(batches):
         n = BANDS * BAND_VALUES // 2
         keys = arrays.mix(np.arange(2 * n, dtype=np.uint64) + np.uint64(7))
-        for batch in arrays.chunks(batches):
+        for batch in arrays.chunks(batches, limit=arrays.HASHED_BYTES):
             hashes, at, (a, b) = _sets(batch, words)
             sizes = np.diff(at)
             full = np.flatnonzero(sizes)
@@ -80,7 +80,7 @@ def fingerprints(docs: DataFrame, words: int = 4) -> DataFrame:
 
 def _shingle_sets(docs: DataFrame, words: int) -> DataFrame:
     def run(batches):
-        for batch in arrays.chunks(batches):
+        for batch in arrays.chunks(batches, limit=arrays.HASHED_BYTES):
             hashes, at, (a, b) = _sets(batch, words)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").cast(pa.int64()), pa.array(np.diff(at)), pa.array(a), pa.array(b),

@@ -272,7 +272,7 @@ def text_entropies(docs: DataFrame, model: DataFrame, unknown: float) -> DataFra
     def run(batches):
         known, keys, values = pickle.loads(sent.value)
         find = _finder(keys)
-        for batch in arrays.chunks(batches):
+        for batch in arrays.chunks(batches, limit=arrays.HASHED_BYTES):
             words, row, n = _sequences(batch)
             texts = batch.column("hash").to_numpy(zero_copy_only=False)
             # One row for each text with its length and the sum of its frequent n-grams.

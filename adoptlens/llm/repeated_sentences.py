@@ -102,7 +102,7 @@ def drop_repeated_sentences(docs: DataFrame) -> DataFrame:
     others = [c for c in docs.columns if c not in ("text", "n_removed")]
 
     def cut(batches):
-        for batch in arrays.chunks(batches):
+        for batch in arrays.chunks(batches, limit=arrays.HASHED_BYTES):
             data, offsets, begins, sentence, pieces, _, k, end = _runs(batch)
             runs = np.searchsorted(k, pieces)
             gone = np.zeros(len(begins) + 1, np.int64)

@@ -4,14 +4,15 @@ import hashlib
 import random
 import re
 import time
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from adoptlens.llm import (decontamination, licenses, mixing, near_copies, quality, repeated_sentences,
-                           repeated_strings, sketches, tables, toxicity)
+from adoptlens.llm import (arrays, decontamination, licenses, mixing, near_copies, quality, repeated_sentences,
+                           repeated_strings, repeats, sketches, tables, toxicity)
 
 ROWS = "doc_id long, text string, lang string, source string, n_chars int, place string, size string, best string"
 RNG = random.Random(5)
@@ -197,6 +198,36 @@ def test_repeated_strings_are_cut_exactly(spark):
     assert got == dict(enumerate(_cut(texts, repeated_strings.LENGTH)))
 
 
+def test_words_are_hashed_in_little_room():
+    """Workers keep the memory they once took, so it has to stay a small multiple of the text."""
+    rng = np.random.default_rng(5)
+    data = np.where(rng.random(3 << 20) < 0.1, 32, rng.integers(97, 123, 3 << 20)).astype(np.uint8)
+    data[1 << 20:2 << 20] = 120  # one word longer than what is hashed at once
+    starts, ends, _ = arrays.word_bounds(data, np.array([0, len(data)]))
+    arrays._powers.clear()
+    tracemalloc.start()
+    found = arrays.span_hashes(data, starts, ends)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 20 * len(data)
+    for k in (*range(0, len(starts), 5000), int(np.argmax(ends - starts))):
+        word = data[starts[k]:ends[k]]
+        assert found[k] == arrays.span_hashes(word, np.array([0]), np.array([len(word)]))[0]
+    turned = arrays.span_hashes(data, starts[::-1], ends[::-1])
+    assert (turned[::-1] == found).all()
+
+
+def test_repeats_are_sought_in_few_texts_at_a_time(spark):
+    def hashes(batch):
+        assert batch.num_rows <= 30
+        first = np.array([int(t[:4]) for t in batch.column("text").to_pylist()], np.uint64)
+        return arrays.mix(first), np.arange(batch.num_rows), np.zeros(batch.num_rows, np.int64)
+
+    docs = spark.range(0, 400, numPartitions=2).selectExpr("id as doc_id", "rpad(lpad(id % 390, 4, '0'), 10000, 'x') as text")
+    found = repeats.repeated_places(docs, hashes, 400).collect()
+    assert sorted(r.doc_id for r in found) == [*range(10), *range(390, 400)]
+
+
 def test_near_copy_groups_are_those_of_all_pairs(spark):
     base, texts = [RNG.choice(WORDS) for _ in range(90)], []
     for _ in range(120):
